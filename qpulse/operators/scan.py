@@ -255,3 +255,73 @@ def hysteresis(
     j = j.withColumn("level", F.coalesce(F.last("_mark", ignorenulls=True).over(upto), F.col("_lvl_in")))
     j = j.withColumn("prev_level", F.coalesce(F.lag("level").over(w), F.col("_lvl_in")))
     return j.drop("_b", "_rn", "_pb", "_st", "_ls", "_im", "_carry", "_lvl_in", "_mark")
+
+
+def last_non_null(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    value: str | Column,
+    out: str,
+    chunk: str = "_chunk",
+) -> DataFrame:
+    """The latest non-null ``value`` at or before each row of a key, across chunks.
+
+    This is the as-of lookup: union the facts (non-null ``value``) with the rows
+    that ask (null ``value``), order them, and read the last fact so far.
+    """
+    w = _win(keys, chunk, order)
+    d = df.withColumn("_v", col(value)).withColumn(
+        "_local", F.last("_v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    ordered = F.struct(*[col(o).alias(f"_o{i}") for i, o in enumerate(order)])
+    tails = d.groupBy(*keys, chunk).agg(
+        F.max(F.when(F.col("_v").isNotNull(), F.struct(ordered.alias("o"), F.col("_v").alias("v")))).alias("_t")
+    )
+    carried = tails.withColumn(
+        "_carry", F.last(F.col("_t.v"), ignorenulls=True).over(_chunk_win(keys, chunk).rowsBetween(Window.unboundedPreceding, -1))
+    ).drop("_t")
+    return (
+        d.join(carried, [*keys, chunk], "left")
+        .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
+        .drop("_v", "_local", "_carry")
+    )
+
+
+def running_max_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    value: str,
+    out: str,
+    chunk: str = "_chunk",
+) -> DataFrame:
+    """Maximum of ``value`` over all earlier rows of a key (null for the first), across chunks."""
+    w = _win(keys, chunk, order)
+    d = df.withColumn("_local", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    tops = d.groupBy(*keys, chunk).agg(F.max(value).alias("_top"))
+    carried = tops.withColumn(
+        "_carry", F.max("_top").over(_chunk_win(keys, chunk).rowsBetween(Window.unboundedPreceding, -1))
+    ).drop("_top")
+    return (
+        d.join(carried, [*keys, chunk], "left")
+        .withColumn(out, F.greatest(F.col("_local"), F.col("_carry")))
+        .drop("_local", "_carry")
+    )
+
+
+def global_position(df: DataFrame, order: Sequence[str | Column], out: str = "position") -> DataFrame:
+    """1-based position of each row in a total order over the whole table.
+
+    The table is range-partitioned on the order (sampled bounds, so partitions
+    are balanced), numbered within each range, and offset by the sizes of the
+    earlier ranges; only the per-range sizes meet in one place.
+    """
+    cols = [col(o) for o in order]
+    d = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id())
+    d = d.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
+    sizes = d.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).drop("_n")
+    return d.join(offsets, "_part").withColumn(out, (F.col("_off") + F.col("_rn")).cast("long")).drop("_part", "_rn", "_off")

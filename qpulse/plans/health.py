@@ -107,7 +107,7 @@ valid AS (
         THEN (CASE WHEN regexp_matches(timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN timestamp ELSE timestamp || 'Z' END)
         END AS TIMESTAMPTZ) AS time
     FROM probe_results) p
-  WHERE time IS NOT NULL AND shots > 0 AND error_rate IS NOT NULL AND NOT isnan(error_rate)
+  WHERE time IS NOT NULL AND shots > 0 AND error_rate IS NOT NULL AND NOT isnan(error_rate) AND lower(CAST(error_rate AS VARCHAR)) NOT LIKE '%nan%'
     AND error_rate >= 0 AND error_rate <= 1
 )"""
 
