@@ -288,28 +288,37 @@ def last_non_null(
     )
 
 
-def running_max_before(
+def running_max(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    value: str,
+    value: str | Column,
     out: str,
     chunk: str = "_chunk",
+    inclusive: bool = False,
 ) -> DataFrame:
-    """Maximum of ``value`` over all earlier rows of a key (null for the first), across chunks."""
+    """Maximum of ``value`` (any orderable type, structs included) over the
+    earlier rows of a key, or up to and including the row when ``inclusive``;
+    null when there is none. Carried across chunks."""
     w = _win(keys, chunk, order)
-    d = df.withColumn("_local", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-    tops = d.groupBy(*keys, chunk).agg(F.max(value).alias("_top"))
+    upper = 0 if inclusive else -1
+    d = df.withColumn("_v", col(value)).withColumn("_local", F.max("_v").over(w.rowsBetween(Window.unboundedPreceding, upper)))
+    tops = d.groupBy(*keys, chunk).agg(F.max("_v").alias("_top"))
     carried = tops.withColumn(
         "_carry", F.max("_top").over(_chunk_win(keys, chunk).rowsBetween(Window.unboundedPreceding, -1))
     ).drop("_top")
     return (
         d.join(carried, [*keys, chunk], "left")
         .withColumn(out, F.greatest(F.col("_local"), F.col("_carry")))
-        .drop("_local", "_carry")
+        .drop("_v", "_local", "_carry")
     )
 
 
+def running_max_before(df, keys, order, value, out, chunk="_chunk"):
+    """Maximum of ``value`` over all earlier rows of a key (null for the first)."""
+    return running_max(df, keys, order, value, out, chunk, inclusive=False)
+
+
 def global_position(df: DataFrame, order: Sequence[str | Column], out: str = "position") -> DataFrame:
     """1-based position of each row in a total order over the whole table.
 

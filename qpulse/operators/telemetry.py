@@ -283,3 +283,43 @@ def iteration_late_events(usable: DataFrame, delay_s: int = 300, chunk_rows: int
         "late",
         F.sum(F.col("late").cast("long")).over(w).alias("late_event_count"),
     )
+
+
+def run_backends(tasks: DataFrame) -> DataFrame:
+    """Backend of each run: that of its well-formed task message with the lowest seq."""
+    return tasks.groupBy(RUN).agg(F.min_by("backend_name", "seq").alias("backend_name"))
+
+
+def enrich_with_metadata(usable: DataFrame, experiments: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Add molecule, shots and iteration limit from the ledger and the run's backend."""
+    from qpulse.functions.columns import json_field
+
+    meta = experiments.select(
+        F.col("id").alias(RUN),
+        json_field("parameters", "$.molecule", "string").alias("molecule"),
+        json_field("parameters", "$.shots", "int").alias("shots"),
+        json_field("parameters", "$.max_iterations", "int").alias("max_iterations"),
+    )
+    return (
+        usable.select("seq", RUN, "iteration", "energy")
+        .join(meta, RUN, "left")
+        .join(run_backends(tasks), RUN, "left")
+        .select("seq", RUN, "iteration", "energy", "molecule", "shots", "max_iterations", "backend_name")
+    )
+
+
+def enrich_with_calibration(usable: DataFrame, tasks: DataFrame, valid_probes: DataFrame, chunk_s: int = scan.DEFAULT_CHUNK_S) -> DataFrame:
+    """Add the newest probe (by time, ties to the higher seq) of the run's backend
+    at or before each message's time, with its age."""
+    from qpulse.operators.gate import asof_probe
+
+    m = usable.select("seq", RUN, "time").join(run_backends(tasks), RUN, "left").withColumn("_tid", F.col("seq"))
+    j = asof_probe(m, valid_probes, "time", "time", "last", chunk_s)
+    return j.select(
+        "seq",
+        RUN,
+        "backend_name",
+        F.col("_found.probe_seq").alias("probe_seq"),
+        F.col("_found.probe_rate").alias("probe_error_rate"),
+        seconds_between("time", F.col("_found.probe_time")).alias("calibration_age_s"),
+    )
