@@ -204,6 +204,6 @@ def task_gate(
         "backend_name",
         decision.alias("decision"),
         F.col("_rate").alias("error_rate"),
-        F.when(decision == "reject", F.lit("failed")).when(decision == WAIT, F.lit(WAIT)).alias("result_status"),
+        F.when(decision == "reject", F.lit("failed")).when(decision == WAIT, F.lit("waiting_for_calibration")).alias("result_status"),
         F.when(decision == "reject", F.concat(F.lit(REJECT_MESSAGE), F.format_string("%.4f", F.col("_rate")))).alias("error"),
     )
