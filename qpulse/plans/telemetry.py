@@ -218,6 +218,6 @@ m AS (SELECT *, max(time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AN
 l AS (SELECT *, coalesce(time < mx - INTERVAL 300 SECOND, false) AS late FROM m)
 SELECT seq, experiment_id, time AS event_time, received_at AS processing_time,
        (epoch_us(received_at) - epoch_us(time)) / 1e6 AS event_lag_s, late,
-       sum(CAST(late AS BIGINT)) OVER (PARTITION BY experiment_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS late_event_count
+       CAST(sum(CAST(late AS BIGINT)) OVER (PARTITION BY experiment_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS late_event_count
 FROM l
 """

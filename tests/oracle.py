@@ -81,6 +81,9 @@ def rows(pdf: pd.DataFrame) -> list[dict]:
 
 def compare(spark_df, con, sql: str, key: list[str] | None, tol: float = 1e-9) -> list[str]:
     """Return a list of differences (empty when the results agree)."""
+    if key is None:
+        key = [f.name for f in spark_df.schema.fields
+               if f.dataType.typeName() not in ("double", "float", "array", "map", "struct")]
     got = rows(spark_df.toPandas())
     exp = rows(con.execute(sql).fetchdf())
     problems = []
@@ -90,8 +93,15 @@ def compare(spark_df, con, sql: str, key: list[str] | None, tol: float = 1e-9) -
         return problems
     if len(got) != len(exp):
         problems.append(f"row count spark {len(got)} sql {len(exp)}")
+    def kv(v):
+        if v is None:
+            return ""
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return repr(float(v))
+        return str(v)
+
     def k(r):
-        return tuple(("" if r[c] is None else str(r[c])) for c in (key or cols))
+        return tuple(kv(r[c]) for c in (key or cols))
     g = {}
     for r in got:
         g.setdefault(k(r), []).append(r)
