@@ -10,7 +10,7 @@ into time chunks (``chunk_s``) so a dominant backend is spread over many tasks;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qpulse.functions.columns import seconds_between, utc_day, window_start
@@ -292,3 +292,88 @@ def daily_backend_health(
         F.coalesce("alert_entries", F.lit(0)).cast("long").alias("alert_entries"),
         F.coalesce("drift_entries", F.lit(0)).cast("long").alias("drift_entries"),
     )
+
+
+# --- arrival-order semantics of the live health stream -------------------------------
+#
+# The live processor steps each backend in seq (arrival) order with windows on
+# received_at. These batch forms compute the same values over stored history,
+# chunked by blocks of seq; they back the dashboard snapshot and are the
+# reference the stream is tested against.
+
+ARRIVAL_ORDER = ["seq"]
+
+
+def arrival_health(
+    valid: DataFrame,
+    n: int = 10,
+    size_s: int = 60,
+    threshold: float = ALERT_THRESHOLD,
+    breach: int = ALERT_BREACH,
+    recovery: int = ALERT_RECOVERY,
+    z: float = DRIFT_Z,
+    z_breach: int = DRIFT_BREACH,
+    z_recovery: int = DRIFT_RECOVERY,
+    chunk_rows: int = scan.DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Per probe, in arrival order: rolling mean, arrival-window mean, alert
+    hysteresis on it, drift z-score and drift hysteresis, and the baseline."""
+    d = scan.seq_chunks(valid, "seq", chunk_rows)
+    d = scan.rolling_last_n(d, [KEY], ARRIVAL_ORDER, "error_rate", n)
+    d = d.withColumn("window_start", window_start("received_at", size_s))
+    w = Window.partitionBy(KEY, "window_start").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("window_mean", F.avg("error_rate").over(w)).withColumn("window_count", F.count(F.lit(1)).over(w).cast("int"))
+    d = scan.hysteresis(d, [KEY], ARRIVAL_ORDER, F.col("window_mean") > threshold, breach, recovery)
+    d = d.withColumnsRenamed(
+        {"level": "alert_level", "prev_level": "alert_prev_level", "breach_streak": "alert_breaches", "recovery_streak": "alert_oks"}
+    )
+    d = _drift_scan(d, ARRIVAL_ORDER, d)
+    stepped = d.filter(F.col("zscore").isNotNull())
+    stepped = scan.hysteresis(stepped, [KEY], ARRIVAL_ORDER, F.abs("zscore") > z, z_breach, z_recovery).select(
+        "seq",
+        F.col("level").alias("drift_level"),
+        F.col("prev_level").alias("drift_prev_level"),
+        F.col("breach_streak").alias("drift_breaches"),
+        F.col("recovery_streak").alias("drift_oks"),
+    )
+    return d.join(stepped, "seq", "left").withColumn("breach", F.col("rolling_mean") > threshold)
+
+
+def backend_state(valid: DataFrame, now=None, size_s: int = 60, **limits) -> DataFrame:
+    """Dashboard snapshot per backend after the live stream: current arrival-window
+    mean and count at ``now`` (default: the latest arrival), both levels, four
+    streaks and the baseline."""
+    if now is None:
+        now = valid.agg(F.max("received_at")).scalar()
+    h = arrival_health(valid, size_s=size_s, **limits)
+    last_alert = h.groupBy(KEY).agg(
+        F.max_by(F.struct("alert_level", "alert_breaches", "alert_oks"), "seq").alias("_a"),
+        F.count(F.lit(1)).alias("baseline_count"),
+        F.avg("error_rate").alias("baseline_mean"),
+        F.coalesce(F.stddev_samp("error_rate"), F.lit(0.0)).alias("baseline_stddev"),
+    )
+    last_drift = h.filter(F.col("drift_level").isNotNull()).groupBy(KEY).agg(
+        F.max_by(F.struct("drift_level", "drift_breaches", "drift_oks"), "seq").alias("_d")
+    )
+    ws_now = window_start(now if isinstance(now, Column) else F.lit(now), size_s)
+    current = valid.filter(window_start("received_at", size_s) == ws_now).groupBy(KEY).agg(
+        F.avg("error_rate").alias("_wavg"), F.count(F.lit(1)).alias("_wcnt")
+    )
+    j = last_alert.join(last_drift, KEY, "left").join(current, KEY, "left")
+    alert_level = F.col("_a.alert_level")
+    drift_level = F.coalesce(F.col("_d.drift_level"), F.lit("ok"))
+    return j.select(
+        KEY,
+        F.coalesce("_wavg", F.lit(0.0)).alias("window_avg"),
+        F.coalesce("_wcnt", F.lit(0)).cast("long").alias("window_sample_count"),
+        alert_level.alias("alert_level"),
+        F.col("_a.alert_breaches").alias("alert_consecutive_breaches"),
+        F.col("_a.alert_oks").alias("alert_consecutive_ok"),
+        "baseline_mean",
+        F.when(F.col("baseline_count") < 2, F.lit(0.0)).otherwise(F.col("baseline_stddev")).alias("baseline_stddev"),
+        F.col("baseline_count").cast("long").alias("baseline_count"),
+        drift_level.alias("drift_level"),
+        F.coalesce(F.col("_d.drift_breaches"), F.lit(0)).cast("int").alias("drift_consecutive_breaches"),
+        F.coalesce(F.col("_d.drift_oks"), F.lit(0)).cast("int").alias("drift_consecutive_ok"),
+        ((alert_level == "alert") | (drift_level == "alert")).alias("alerting"),
+    )

@@ -27,21 +27,27 @@ ITERATION_COLUMNS = [
 ]
 
 
-def _iteration_reason(events: DataFrame) -> DataFrame:
+def _iteration_reason(events: DataFrame, dedupe: bool = True) -> DataFrame:
     e = F.col("energy")
-    return events.dropDuplicates(["seq"]).withColumn("time", iso_instant("timestamp")).withColumn(
+    if dedupe:
+        events = events.dropDuplicates(["seq"])
+    return events.withColumn("time", iso_instant("timestamp")).withColumn(
         "reason",
         F.when(F.col("time").isNull(), F.lit("bad_timestamp")).when(e.isNull() | F.isnan(e), F.lit("missing_energy")),
     )
 
 
-def usable_iterations(events: DataFrame) -> DataFrame:
-    """One row per usable message (seq), with the parsed ``time`` and ``received_at``."""
-    return _iteration_reason(events).filter(F.col("reason").isNull()).select(*ITERATION_COLUMNS, "received_at")
+def usable_iterations(events: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per usable message (seq), with the parsed ``time`` and ``received_at``.
 
+    ``dedupe=False`` is for inputs already made unique by ``seq`` (a stream
+    deduplicated within its watermark).
+    """
+    return _iteration_reason(events, dedupe).filter(F.col("reason").isNull()).select(*ITERATION_COLUMNS, "received_at")
 
-def quarantined_iterations(events: DataFrame) -> DataFrame:
-    return _iteration_reason(events).filter(F.col("reason").isNotNull()).select(
+
+def quarantined_iterations(events: DataFrame, dedupe: bool = True) -> DataFrame:
+    return _iteration_reason(events, dedupe).filter(F.col("reason").isNotNull()).select(
         "seq", "received_at", "timestamp", "experiment_id", "iteration", "energy", "reason"
     )
 
