@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from qpulse.operators import health as batch_health
 from qpulse.operators import ledger
+from qpulse.plans.health import VALID_PROBES_SQL, hysteresis_sql
+from qpulse.plans.ledger import APPLY_RESULTS_SQL, CALIBRATION_STATE_SQL
+from qpulse.plans.telemetry import USABLE_ITERATIONS_SQL
 from qpulse.session import work_dir
 from qpulse.sources.probes import valid_probes
 from qpulse.sources.tables import read_table
@@ -85,3 +88,63 @@ def submission_intake(spark: SparkSession, root: str) -> DataFrame:
 def task_gate_job(spark: SparkSession, root: str) -> DataFrame:
     paths = jobs.run_task_gate(spark, root, work_dir(spark, "task_gate"))
     return jobs.read_batches(spark, paths["decisions"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): what the drained streams must contain.
+
+CALIBRATION_INGEST_SQL = f"WITH {VALID_PROBES_SQL} SELECT seq, time, backend_name, error_rate, shots FROM valid"
+
+CALIBRATION_STATE_REFRESH_SQL = CALIBRATION_STATE_SQL
+
+STREAM_ROLLING_ERROR_RATE_SQL = f"""
+WITH {VALID_PROBES_SQL}
+SELECT seq, backend_name, time, avg(error_rate) OVER w AS rolling_mean, CAST(count(*) OVER w AS INTEGER) AS rolling_count,
+       avg(error_rate) OVER w > 0.05 AS breach
+FROM valid WINDOW w AS (PARTITION BY backend_name ORDER BY seq ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
+
+_ARRIVAL_WINDOWS = f"""
+WITH {VALID_PROBES_SQL}, aw AS (
+  SELECT *, avg(error_rate) OVER w AS window_mean, CAST(count(*) OVER w AS INTEGER) AS window_count
+  FROM (SELECT *, to_timestamp(floor(epoch_us(received_at) / 60000000) * 60) AS window_start FROM valid) x
+  WINDOW w AS (PARTITION BY backend_name, window_start ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
+
+STREAM_WINDOW_ERROR_RATE_SQL = f"""{_ARRIVAL_WINDOWS}
+SELECT seq, backend_name, received_at, window_start, window_mean, window_count FROM aw
+"""
+
+STREAM_THRESHOLD_ALERTS_SQL = f"""{_ARRIVAL_WINDOWS}{hysteresis_sql("aw", "window_mean", 0.05, 3, 3, order="seq")}
+SELECT backend_name, seq, received_at, level, window_mean AS window_avg, 0.05 AS threshold FROM aw_h4 WHERE level <> prev_level
+"""
+
+STREAM_DRIFT_ALERTS_SQL = f"""
+WITH {VALID_PROBES_SQL}, dz AS (
+  SELECT *, count(*) OVER wp AS prior_count, avg(error_rate) OVER wp AS prior_mean, stddev_samp(error_rate) OVER wp AS prior_sd,
+         avg(error_rate) OVER wi AS baseline_mean, coalesce(stddev_samp(error_rate) OVER wi, 0.0) AS baseline_stddev
+  FROM valid
+  WINDOW wp AS (PARTITION BY backend_name ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         wi AS (PARTITION BY backend_name ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+dn AS (SELECT *, (error_rate - prior_mean) / prior_sd AS zscore FROM dz WHERE prior_count >= 2 AND prior_sd > 0)
+{hysteresis_sql("dn", "abs(zscore)", 3.0, 2, 2, order="seq")}
+SELECT backend_name, seq, level, zscore, error_rate, baseline_mean, baseline_stddev FROM dn_h4 WHERE level <> prev_level
+"""
+
+ITERATION_METRICS_INGEST_SQL = f"""
+WITH {USABLE_ITERATIONS_SQL}
+SELECT seq, time, experiment_id, iteration, params, energy, quantum_time_s, classical_time_s, retry_count, circuit_breaker_trips
+FROM usable
+"""
+
+STREAM_VQE_WINDOW_METRICS_SQL = f"""
+WITH {USABLE_ITERATIONS_SQL}, ar AS (SELECT *, to_timestamp(floor(epoch_us(received_at) / 60000000) * 60) AS aw FROM usable)
+SELECT seq, experiment_id, aw AS window_start, 60 AS window_size_s,
+       CAST(count(*) OVER w AS INTEGER) AS iteration_count, avg(energy) OVER w AS avg_energy, min(energy) OVER w AS best_energy,
+       avg(quantum_time_s) OVER w AS avg_quantum_time_s, avg(classical_time_s) OVER w AS avg_classical_time_s,
+       CASE WHEN avg(classical_time_s) OVER w > 0 THEN avg(quantum_time_s) OVER w / avg(classical_time_s) OVER w ELSE 0.0 END
+         AS quantum_classical_ratio,
+       CAST(sum(retry_count) OVER w AS BIGINT) AS retry_count, CAST(sum(circuit_breaker_trips) OVER w AS BIGINT) AS circuit_breaker_trips
+FROM ar WINDOW w AS (PARTITION BY experiment_id, aw ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+STREAM_APPLY_RESULTS_SQL = APPLY_RESULTS_SQL
