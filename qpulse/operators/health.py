@@ -377,3 +377,39 @@ def backend_state(valid: DataFrame, now=None, size_s: int = 60, **limits) -> Dat
         F.coalesce(F.col("_d.drift_oks"), F.lit(0)).cast("int").alias("drift_consecutive_ok"),
         ((alert_level == "alert") | (drift_level == "alert")).alias("alerting"),
     )
+
+
+HEALTH_STATES = ("unknown", "healthy", "degraded", "unhealthy", "stale")
+
+
+def backend_health_states(
+    valid: DataFrame,
+    warn_rate: float = ALERT_THRESHOLD,
+    reject_rate: float = 0.10,
+    freshness_s: int = 600,
+    chunk_s: int = scan.DEFAULT_CHUNK_S,
+) -> DataFrame:
+    """Timeline of health states per backend.
+
+    Each probe sets the state from its rate (``unhealthy`` at or above
+    ``reject_rate``, ``degraded`` at or above ``warn_rate``, else ``healthy``);
+    when no newer probe arrives within ``freshness_s`` the backend turns
+    ``stale`` at probe time + ``freshness_s``. A backend is ``unknown`` before its
+    first probe. One row per change: backend, since, state, previous_state and
+    the seq of the probe behind it.
+    """
+    d = scan.time_chunks(valid, "time", chunk_s)
+    d = scan.neighbour_value(d, [KEY], TIME_ORDER, "time", "_next_time", "next")
+    rated = F.when(F.col("error_rate") >= reject_rate, F.lit("unhealthy")).when(
+        F.col("error_rate") >= warn_rate, F.lit("degraded")
+    ).otherwise(F.lit("healthy"))
+    probe_events = d.select(KEY, F.col("time").alias("since"), F.lit(0).alias("_k"), "seq", rated.alias("state"))
+    stale_at = F.timestamp_micros(F.unix_micros("time") + F.lit(freshness_s * 1_000_000))
+    stale_events = d.filter(F.col("_next_time").isNull() | (F.col("_next_time") > stale_at)).select(
+        KEY, stale_at.alias("since"), F.lit(1).alias("_k"), "seq", F.lit("stale").alias("state")
+    )
+    e = scan.time_chunks(probe_events.unionByName(stale_events), "since", chunk_s)
+    order = ["since", "_k", "seq"]
+    e = scan.neighbour_value(e, [KEY], order, "state", "previous_state", "previous")
+    e = e.withColumn("previous_state", F.coalesce("previous_state", F.lit("unknown")))
+    return e.filter(F.col("state") != F.col("previous_state")).select(KEY, "since", "state", "previous_state", "seq")

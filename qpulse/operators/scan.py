@@ -334,3 +334,35 @@ def global_position(df: DataFrame, order: Sequence[str | Column], out: str = "po
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("_n")
     return d.join(offsets, "_part").withColumn(out, (F.col("_off") + F.col("_rn")).cast("long")).drop("_part", "_rn", "_off")
+
+
+def neighbour_value(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    value: str | Column,
+    out: str,
+    direction: str = "next",
+    chunk: str = "_chunk",
+) -> DataFrame:
+    """``value`` of the next (or previous) row of the key, across chunks.
+
+    Inside a chunk it is a ``lead``/``lag``; at a chunk edge it comes from the
+    first (last) row of the neighbouring non-empty chunk via the chunk summaries.
+    """
+    w = _win(keys, chunk, order)
+    nxt = direction == "next"
+    d = df.withColumn("_v", col(value))
+    d = d.withColumn("_local", F.lead("_v").over(w) if nxt else F.lag("_v").over(w))
+    d = d.withColumn("_edge", (F.lead(F.lit(1)).over(w) if nxt else F.lag(F.lit(1)).over(w)).isNull())
+    ordered = F.struct(*[col(o).alias(f"_o{i}") for i, o in enumerate(order)])
+    ends = d.groupBy(*keys, chunk).agg(
+        (F.min if nxt else F.max)(F.struct(ordered.alias("o"), F.col("_v").alias("v"))).alias("_e")
+    )
+    cw = _chunk_win(keys, chunk)
+    carried = ends.withColumn("_carry", (F.lead if nxt else F.lag)(F.col("_e.v")).over(cw)).drop("_e")
+    return (
+        d.join(carried, [*keys, chunk], "left")
+        .withColumn(out, F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col("_local")))
+        .drop("_v", "_local", "_edge", "_carry")
+    )

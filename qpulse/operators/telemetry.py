@@ -323,3 +323,109 @@ def enrich_with_calibration(usable: DataFrame, tasks: DataFrame, valid_probes: D
         F.col("_found.probe_rate").alias("probe_error_rate"),
         seconds_between("time", F.col("_found.probe_time")).alias("calibration_age_s"),
     )
+
+
+# --- documented extensions ------------------------------------------------------------
+
+CONVERGENCE_STATES = ("unstable", "improving", "regressing", "plateau")
+
+
+def convergence_transitions(
+    usable: DataFrame, epsilon: float = 1e-4, unstable_sd: float = 0.05, window: int = 5, streak: int = 3
+) -> DataFrame:
+    """Debounced changes among unstable, improving, regressing and plateau per run.
+
+    Each curve point (one per iteration) is labelled by the first test that
+    holds: the standard deviation of the last ``window`` energies above
+    ``unstable_sd``; a drop of more than ``epsilon``; a rise of more than
+    ``epsilon``; otherwise plateau. A label takes over once it holds for
+    ``streak`` consecutive points; one row per change of the debounced state.
+    """
+    w = Window.partitionBy(RUN).orderBy("iteration")
+    c = _curve(usable)
+    delta = F.col("energy") - F.lag("energy").over(w)
+    sd = F.stddev_samp("energy").over(w.rowsBetween(1 - window, 0))
+    raw = (
+        F.when(F.coalesce(sd > unstable_sd, F.lit(False)), F.lit("unstable"))
+        .when(F.coalesce(delta < -epsilon, F.lit(False)), F.lit("improving"))
+        .when(F.coalesce(delta > epsilon, F.lit(False)), F.lit("regressing"))
+        .otherwise(F.lit("plateau"))
+    )
+    c = c.withColumn("raw_state", raw).withColumn("_rn", F.row_number().over(w))
+    c = c.withColumn("_start", F.when(F.lag("raw_state").over(w).isNull() | (F.lag("raw_state").over(w) != F.col("raw_state")), F.col("_rn")))
+    c = c.withColumn("_streak", F.col("_rn") - F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)) + 1)
+    c = c.withColumn("_mark", F.when(F.col("_streak") == streak, F.col("raw_state")))
+    c = c.withColumn("state", F.last("_mark", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    c = c.withColumn("previous_state", F.lag("state").over(w))
+    return c.filter(F.col("state").isNotNull() & (F.col("previous_state").isNull() | (F.col("state") != F.col("previous_state")))).select(
+        RUN, "iteration", "energy", "previous_state", "state"
+    )
+
+
+def window_emission(snapshots: DataFrame, policy: str = "every", min_change: float = 1e-3) -> DataFrame:
+    """Window aggregates under an emission policy, with ``is_final`` on each
+    window's last snapshot: ``every`` update, significant ``change`` of the best
+    energy (or a window's first and last snapshot), or once at ``close``."""
+    w = Window.partitionBy(RUN, "window_start").orderBy("iteration_count", "seq")
+    last = Window.partitionBy(RUN, "window_start")
+    d = snapshots.withColumn("is_final", F.col("iteration_count") == F.max("iteration_count").over(last))
+    if policy == "change":
+        d = d.withColumn("_prev", F.lag("best_energy").over(w))
+        d = d.filter(F.col("_prev").isNull() | (F.abs(F.col("best_energy") - F.col("_prev")) > min_change) | F.col("is_final"))
+    elif policy == "close":
+        d = d.filter("is_final")
+    elif policy != "every":
+        raise ValueError("policy must be 'every', 'change' or 'close'")
+    return d.select(
+        F.lit(policy).alias("policy"), "seq", RUN, "window_start", "iteration_count", "avg_energy", "best_energy",
+        "quantum_classical_ratio", "is_final",
+    )
+
+
+def workload_metrics(
+    usable: DataFrame, experiments: DataFrame, tasks: DataFrame, molecules: DataFrame, window_s: int = 86_400
+) -> DataFrame:
+    """Per molecule, backend and time window: runs, mean final energy, mean
+    absolute error of the total energy against the reference, mean slope, mean
+    duration, retry rate per iteration and failure rate."""
+    from qpulse.operators.ledger import molecule_of
+
+    per_run = usable.groupBy(RUN).agg(
+        F.min("time").alias("_first"),
+        F.max_by("energy", F.struct("iteration", (-F.col("seq")).alias("_s"))).alias("final_energy"),
+        F.coalesce(F.regr_slope("energy", F.col("iteration").cast("double")), F.lit(0.0)).alias("slope"),
+        F.count(F.lit(1)).alias("iterations"),
+        F.sum("retry_count").alias("retries"),
+    )
+    ledger_rows = experiments.select(
+        F.col("id").alias(RUN), F.coalesce(molecule_of(), F.lit("h2")).alias("molecule"), "status",
+        seconds_between("completed_at", "submitted_at").alias("duration_s"),
+    )
+    mol = molecules.select(F.col("name").alias("molecule"), "inactive_energy", "nuclear_repulsion", "reference_ground_energy")
+    j = per_run.join(ledger_rows, RUN, "left").join(run_backends(tasks), RUN, "left").join(mol, "molecule", "left")
+    total = F.col("final_energy") + F.coalesce(F.col("inactive_energy"), F.lit(0.0)) + F.col("nuclear_repulsion")
+    j = j.withColumn("window_start", window_start("_first", window_s)).withColumn("_err", F.abs(total - F.col("reference_ground_energy")))
+    return j.groupBy("molecule", "backend_name", "window_start").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.avg("final_energy").alias("mean_final_energy"),
+        F.avg("_err").alias("mean_abs_error"),
+        F.avg("slope").alias("mean_slope"),
+        F.avg("duration_s").alias("mean_duration_s"),
+        (F.sum("retries") / F.sum("iterations")).alias("retry_rate"),
+        F.avg((F.col("status") == "failed").cast("double")).alias("failure_rate"),
+    )
+
+
+def iteration_costs(calls: DataFrame, walls: DataFrame) -> DataFrame:
+    """Per optimizer iteration: summed backend wait, retries and breaker trips over
+    its backend calls, and classical time as ``max(0, wall - quantum)``."""
+    per = calls.groupBy(RUN, "iteration").agg(
+        F.sum("wait_s").alias("quantum_time_s"),
+        F.sum("retries").cast("long").alias("retry_count"),
+        F.count_if(F.col("breaker_tripped")).alias("circuit_breaker_trips"),
+        F.count(F.lit(1)).alias("calls"),
+    )
+    return per.join(walls, [RUN, "iteration"], "left").select(
+        RUN, "iteration", "calls", "quantum_time_s", "retry_count", "circuit_breaker_trips", "wall_s",
+        F.greatest(F.lit(0.0), F.col("wall_s") - F.col("quantum_time_s")).alias("classical_time_s"),
+    )

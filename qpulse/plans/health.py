@@ -92,6 +92,10 @@ def daily_backend_health(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def backend_health_states(spark: SparkSession, root: str) -> DataFrame:
+    return health.backend_health_states(valid(spark, root))
+
+
 def probe_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantined_probes(probes(spark, root))
 

@@ -76,6 +76,30 @@ def iteration_late_events(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.iteration_late_events(usable(spark, root))
 
 
+def convergence_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return telemetry.convergence_transitions(usable(spark, root))
+
+
+def window_emission(spark: SparkSession, root: str) -> DataFrame:
+    """All three emission policies over the window snapshots, tagged by policy."""
+    snaps = telemetry.vqe_window_metrics(usable(spark, root))
+    out = telemetry.window_emission(snaps, "every")
+    for policy in ("change", "close"):
+        out = out.unionByName(telemetry.window_emission(snaps, policy))
+    return out
+
+
+def workload_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from qpulse.sources.messages import well_formed_tasks
+
+    return telemetry.workload_metrics(
+        usable(spark, root),
+        read_table(spark, root, "experiments"),
+        well_formed_tasks(read_table(spark, root, "task_messages")),
+        read_table(spark, root, "molecules"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
