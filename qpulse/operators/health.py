@@ -93,7 +93,9 @@ def alert_states(
 
 def _threshold_scan(valid, size_s, threshold, breach, recovery, chunk_s):
     _check_chunk(chunk_s, size_s)
-    d = scan.time_chunks(valid, "time", chunk_s)
+    # One exchange on (backend, chunk) serves both the window means (nested in
+    # chunks) and the hysteresis scan.
+    d = scan.time_chunks(valid, "time", chunk_s).repartition(KEY, "_chunk")
     d = window_error_rate(d, size_s, chunk="_chunk")
     return scan.hysteresis(d, [KEY], TIME_ORDER, F.col("window_mean") > threshold, breach, recovery)
 
