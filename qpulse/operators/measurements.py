@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from qpulse.functions.columns import json_field
+from qpulse.functions.joins import small_dimension
 from qpulse.operators.ledger import molecule_of
 
 IMAG_TOLERANCE = 1e-10
@@ -96,7 +97,7 @@ def _parity_sign_sum(counts, mask):
 def pauli_expectation(measurements: DataFrame, terms_h: DataFrame, experiments: DataFrame) -> DataFrame:
     """Count-weighted mean sign of each measured term; -1 on odd parity."""
     m = measurements.join(run_molecules(experiments), "experiment_id", "left")
-    t = terms_h.select("molecule", "term_id", "mask", "valid")
+    t = small_dimension(terms_h.select("molecule", "term_id", "mask", "valid"))
     j = m.join(t, ["molecule", "term_id"], "left")
     counts = F.col("counts")
     total = F.coalesce(F.aggregate(F.map_values(counts), F.lit(0).cast("long"), lambda a, v: a + v), F.lit(0))
@@ -116,7 +117,7 @@ def energy_from_counts(expectations: DataFrame, terms_h: DataFrame, measurements
     """Energy per run and iteration: identity coefficients plus coefficient x
     expectation over the other valid terms; null when a term is missing."""
     pairs = measurements.select("experiment_id", "iteration").distinct().join(run_molecules(experiments), "experiment_id", "left")
-    valid_terms = terms_h.filter("valid").select("molecule", "term_id", "coefficient", "identity")
+    valid_terms = small_dimension(terms_h.filter("valid").select("molecule", "term_id", "coefficient", "identity"))
     e = expectations.select("experiment_id", "iteration", "term_id", "expectation")
     j = pairs.join(valid_terms, "molecule", "left").join(e, ["experiment_id", "iteration", "term_id"], "left")
     missing = (~F.col("identity")) & F.col("expectation").isNull()
@@ -157,7 +158,7 @@ def run_summary(experiments: DataFrame, molecules: DataFrame) -> DataFrame:
     mol = molecules.select(
         F.col("name").alias("molecule"), "inactive_energy", "nuclear_repulsion", "reference_ground_energy", F.lit(True).alias("_known")
     )
-    j = v.join(mol, "molecule", "left")
+    j = v.join(small_dimension(mol), "molecule", "left")
     electronic = F.when(F.col("_known"), F.col("active_energy") + F.coalesce(F.col("inactive_energy"), F.lit(0.0)))
     total = electronic + F.col("nuclear_repulsion")
     return j.select(

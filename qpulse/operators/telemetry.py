@@ -120,10 +120,12 @@ def window_series(
         d = snapshots.join(F.broadcast(busiest_run(usable)), RUN, "left_semi")
     else:
         d = snapshots.filter(F.col(RUN) == run_id)
-    lo = F.lit(start.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-    hi = F.lit(end.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-    ws_utc = F.to_utc_timestamp(F.col("window_start"), F.current_timezone()).cast("timestamp_ntz")
-    d = d.filter(ws_utc.between(lo, hi))
+    def micros(t: dt.datetime) -> int:
+        t = t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
+        delta = t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+    d = d.filter(F.unix_micros("window_start").between(micros(start), micros(end)))
     order = [F.col("window_start"), F.col("iteration_count"), F.col("seq")]
     if desc:
         order = [c.desc() for c in order]
@@ -402,7 +404,9 @@ def workload_metrics(
         seconds_between("completed_at", "submitted_at").alias("duration_s"),
     )
     mol = molecules.select(F.col("name").alias("molecule"), "inactive_energy", "nuclear_repulsion", "reference_ground_energy")
-    j = per_run.join(ledger_rows, RUN, "left").join(run_backends(tasks), RUN, "left").join(mol, "molecule", "left")
+    from qpulse.functions.joins import small_dimension
+
+    j = per_run.join(ledger_rows, RUN, "left").join(run_backends(tasks), RUN, "left").join(small_dimension(mol), "molecule", "left")
     total = F.col("final_energy") + F.coalesce(F.col("inactive_energy"), F.lit(0.0)) + F.col("nuclear_repulsion")
     j = j.withColumn("window_start", window_start("_first", window_s)).withColumn("_err", F.abs(total - F.col("reference_ground_energy")))
     return j.groupBy("molecule", "backend_name", "window_start").agg(
