@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # ISO-8601 date-time as sent on the wire: date, 'T', time, optional fraction of up
 # to six digits, optional 'Z' or +hh:mm offset. Text without a zone is UTC.
 ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -24,7 +23,8 @@ def iso_instant(text: str | Column) -> Column:
     session time zone is. Impossible dates (month 13, hour 99) give null.
     """
     t = col(text)
-    zoned = F.when(t.rlike(ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_DATETIME), zoned).try_cast("timestamp")
 
 

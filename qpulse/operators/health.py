@@ -31,6 +31,17 @@ def _check_chunk(chunk_s: int, size_s: int) -> None:
         raise ValueError(f"chunk_s={chunk_s} must be a multiple of the window size {size_s}")
 
 
+def prepare(valid: DataFrame, chunk_s: int = scan.DEFAULT_CHUNK_S) -> DataFrame:
+    """Valid probes chunked by time and hash-partitioned on (backend, chunk).
+
+    Operators given a prepared frame reuse its partitioning, so several health
+    results built from one prepared frame share a single shuffle of the probes.
+    """
+    if "_chunk" in valid.columns:
+        return valid
+    return scan.time_chunks(valid, "time", chunk_s).repartition(KEY, "_chunk")
+
+
 def parity_error_rate(probes: DataFrame) -> DataFrame:
     """Recompute each probe's parity error rate from its two-bit histogram.
 
@@ -56,7 +67,7 @@ def parity_error_rate(probes: DataFrame) -> DataFrame:
 
 def rolling_error_rate(valid: DataFrame, n: int = 10, chunk_s: int = scan.DEFAULT_CHUNK_S) -> DataFrame:
     """Mean and count of the last ``n`` error rates per backend, current one included."""
-    d = scan.time_chunks(valid, "time", chunk_s)
+    d = prepare(valid, chunk_s)
     d = scan.rolling_last_n(d, [KEY], TIME_ORDER, "error_rate", n)
     return d.select("seq", KEY, "time", "error_rate", "rolling_mean", "rolling_count")
 
@@ -86,7 +97,7 @@ def alert_states(
     chunk_s: int = scan.DEFAULT_CHUNK_S,
 ) -> DataFrame:
     """Hysteresis level and both streaks for every probe on its raw error rate."""
-    d = scan.time_chunks(valid, "time", chunk_s).withColumn("value", F.col("error_rate"))
+    d = prepare(valid, chunk_s).withColumn("value", F.col("error_rate"))
     d = scan.hysteresis(d, [KEY], TIME_ORDER, F.col("value") > threshold, breach, recovery)
     return d.select("seq", KEY, "time", "value", "level", "breach_streak", "recovery_streak")
 
@@ -95,7 +106,7 @@ def _threshold_scan(valid, size_s, threshold, breach, recovery, chunk_s):
     _check_chunk(chunk_s, size_s)
     # One exchange on (backend, chunk) serves both the window means (nested in
     # chunks) and the hysteresis scan.
-    d = scan.time_chunks(valid, "time", chunk_s).repartition(KEY, "_chunk")
+    d = prepare(valid, chunk_s)
     d = window_error_rate(d, size_s, chunk="_chunk")
     return scan.hysteresis(d, [KEY], TIME_ORDER, F.col("window_mean") > threshold, breach, recovery)
 
@@ -182,7 +193,7 @@ def _drift_scan(valid: DataFrame, order, chunked: DataFrame | None = None) -> Da
 
 def drift_zscores(valid: DataFrame, chunk_s: int = scan.DEFAULT_CHUNK_S) -> DataFrame:
     """Z-score of each probe's rate against all earlier probes of its backend."""
-    d = _drift_scan(valid, TIME_ORDER, scan.time_chunks(valid, "time", chunk_s))
+    d = _drift_scan(valid, TIME_ORDER, prepare(valid, chunk_s))
     return d.select("seq", KEY, "time", "error_rate", "prior_count", "zscore")
 
 
@@ -194,7 +205,7 @@ def drift_alerts(
     chunk_s: int = scan.DEFAULT_CHUNK_S,
 ) -> DataFrame:
     """Debounced drift transitions from |z| above ``z``; null z-scores are skipped."""
-    d = _drift_scan(valid, TIME_ORDER, scan.time_chunks(valid, "time", chunk_s)).filter(F.col("zscore").isNotNull())
+    d = _drift_scan(valid, TIME_ORDER, prepare(valid, chunk_s)).filter(F.col("zscore").isNotNull())
     d = scan.hysteresis(d, [KEY], TIME_ORDER, F.abs("zscore") > z, breach, recovery)
     return d.filter(F.col("level") != F.col("prev_level")).select(
         KEY, "seq", "time", "level", "zscore", "error_rate", "baseline_mean", "baseline_stddev"
@@ -400,7 +411,7 @@ def backend_health_states(
     first probe. One row per change: backend, since, state, previous_state and
     the seq of the probe behind it.
     """
-    d = scan.time_chunks(valid, "time", chunk_s)
+    d = prepare(valid, chunk_s)
     d = scan.neighbour_value(d, [KEY], TIME_ORDER, "time", "_next_time", "next")
     rated = F.when(F.col("error_rate") >= reject_rate, F.lit("unhealthy")).when(
         F.col("error_rate") >= warn_rate, F.lit("degraded")

@@ -78,12 +78,12 @@ def latest_calibration_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_transitions(spark: SparkSession, root: str) -> DataFrame:
-    v = valid(spark, root)
+    v = health.prepare(valid(spark, root))
     return health.recent_transitions(health.threshold_alerts(v), health.drift_alerts(v))
 
 
 def daily_backend_health(spark: SparkSession, root: str) -> DataFrame:
-    v = valid(spark, root)
+    v = health.prepare(valid(spark, root))
     return health.daily_backend_health(
         v,
         health.rolling_breaches(health.rolling_error_rate(v)),
