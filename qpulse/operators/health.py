@@ -238,9 +238,9 @@ def calibration_series(valid: DataFrame, chunk_s: int = 60) -> DataFrame:
 
 def latest_calibration_events(valid: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` newest events, newest first (a top-k, no full sort)."""
-    w = Window.orderBy(F.col("time").desc(), F.col("seq").desc())
-    top = valid.orderBy(F.col("time").desc(), F.col("seq").desc()).limit(n)
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "seq", "time", KEY, "error_rate", "shots")
+    from qpulse.operators.tables import latest_rows
+
+    return latest_rows(valid, "time", n, "seq").select("rank", "seq", "time", KEY, "error_rate", "shots")
 
 
 def recent_transitions(alerts: DataFrame, drifts: DataFrame, n: int = 50) -> DataFrame:
