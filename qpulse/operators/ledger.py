@@ -355,11 +355,12 @@ def lifecycle_durations(experiments: DataFrame, messages: DataFrame) -> DataFram
         F.avg(seconds_between("completed_at", "submitted_at")).alias("mean_run_s"),
         F.max(seconds_between("completed_at", "submitted_at")).alias("max_run_s"),
     )
-    w = Window.partitionBy("experiment_id").orderBy("seq")
+    known = messages.join(experiments.select(F.col("id").alias("experiment_id"), "algorithm"), "experiment_id")
+    # The next message of the same experiment, found with a chunked scan so an
+    # experiment with very many messages is not one task.
+    nxt = scan.neighbour_value(scan.seq_chunks(known), ["experiment_id"], ["seq"], "received_at", "_next", "next")
     waits = (
-        messages.join(experiments.select(F.col("id").alias("experiment_id"), "algorithm"), "experiment_id")
-        .withColumn("_next", F.lead("received_at").over(w))
-        .filter((F.col("status") == "waiting_for_calibration") & F.col("_next").isNotNull())
+        nxt.filter((F.col("status") == "waiting_for_calibration") & F.col("_next").isNotNull())
         .groupBy("algorithm")
         .agg(F.count(F.lit(1)).alias("wait_count"), F.avg(seconds_between("_next", "received_at")).alias("mean_wait_s"))
     )
