@@ -117,22 +117,30 @@ def canonical_text(experiments: DataFrame) -> DataFrame:
 
 # --- embeddings -------------------------------------------------------------------
 
-def hashing_embedding(content: Column, dimension: int = DEFAULT_DIMENSION) -> Column:
-    """Unit-length signed token-hashing vector of a text, computed JVM-side.
+def hashing_embeddings(df: DataFrame, id_col: str, text_col: str, dimension: int = DEFAULT_DIMENSION) -> DataFrame:
+    """Unit-length signed token-hashing vectors of a text column, computed JVM-side.
 
     Lower-cased word tokens are hashed to one of ``dimension`` slots with a hash
-    sign; an empty text maps to the first unit vector, so no vector is zero.
+    sign and summed per slot (explode, then two grouped aggregations, so the
+    work is linear in the tokens); an empty text maps to the first unit vector,
+    so no vector is zero. Returns ``id_col, embedding``.
     """
-    tokens = F.filter(F.split(F.lower(content), r"[^\p{L}\p{N}_.\-]+"), lambda t: t != "")
-    slots = F.transform(tokens, lambda t: F.struct(F.pmod(F.xxhash64(t), F.lit(dimension)).cast("int").alias("i"),
-                                                     F.when(F.xxhash64(t, F.lit("sign")) % 2 == 0, 1.0).otherwise(-1.0).alias("s")))
-    raw = F.transform(
-        F.sequence(F.lit(0), F.lit(dimension - 1)),
-        lambda i: F.aggregate(slots, F.lit(0.0), lambda acc, e: acc + F.when(e["i"] == i, e["s"]).otherwise(F.lit(0.0))),
+    tokens = F.filter(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{N}_.\-]+"), lambda t: t != "")
+    tok = df.select(F.col(id_col).alias("_id"), F.explode(tokens).alias("_t"))
+    slots = tok.select(
+        "_id",
+        F.pmod(F.xxhash64("_t"), F.lit(dimension)).cast("int").alias("_i"),
+        F.when(F.xxhash64("_t", F.lit("sign")) % 2 == 0, 1.0).otherwise(-1.0).alias("_s"),
     )
-    norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x * x))
+    per_slot = slots.groupBy("_id", "_i").agg(F.sum("_s").alias("_v"))
+    sparse = per_slot.groupBy("_id").agg(F.map_from_entries(F.collect_list(F.struct("_i", "_v"))).alias("_m"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(dimension - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
+    vec = sparse.select("_id", dense.alias("_raw"))
+    vec = vec.withColumn("_norm", F.sqrt(F.aggregate("_raw", F.lit(0.0), lambda acc, x: acc + x * x)))
     unit0 = F.transform(F.sequence(F.lit(0), F.lit(dimension - 1)), lambda i: F.when(i == 0, 1.0).otherwise(0.0))
-    return F.when(norm > 0, F.transform(raw, lambda x: x / norm)).otherwise(unit0).cast("array<float>")
+    out = df.select(F.col(id_col).alias("_id")).join(vec, "_id", "left")
+    embedding = F.when(F.col("_norm") > 0, F.transform("_raw", lambda x: x / F.col("_norm"))).otherwise(unit0)
+    return out.select(F.col("_id").alias(id_col), embedding.cast("array<float>").alias("embedding"))
 
 
 class TextEncoder:
@@ -155,11 +163,11 @@ def embed_text(canonical: DataFrame, encoder: TextEncoder | None = None, dimensi
     supplied encoder runs in an iterator pandas UDF, one model load per task.
     """
     if encoder is None:
-        return canonical.select(
+        return hashing_embeddings(canonical, "experiment_id", "content", dimension).select(
             "experiment_id",
             F.lit(HASH_MODEL).alias("embedding_model"),
             F.lit(dimension).alias("dimension"),
-            hashing_embedding(F.col("content"), dimension).alias("embedding"),
+            "embedding",
         )
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
