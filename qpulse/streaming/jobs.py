@@ -2,10 +2,10 @@
 
 Every job reads a table folder as a file stream, keeps its progress in a
 checkpoint, and writes idempotently: file sinks are exactly-once through their
-commit log, and ``foreachBatch`` writers put each micro-batch into a folder
-named for its batch id (a replayed batch overwrites itself). Snapshots of
-keyed tables (ledger, index, calibration state) are written as new folders
-and never overwrite the one being read.
+commit log, and ``foreachBatch`` writers write each micro-batch once into a
+folder named for its batch id (a replayed batch finds its complete output and
+writes nothing). Snapshots of keyed tables (ledger, index, calibration state)
+are written as new folders; nothing is overwritten or deleted.
 
 Each ``run_*`` function starts the query with an ``availableNow`` trigger,
 waits for it to drain the input, and returns the output folder(s).
@@ -14,6 +14,7 @@ waits for it to drain the input, and returns the output folder(s).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,14 +55,53 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str
     return w.start(path)
 
 
-def _batch_writer(outputs):
-    """foreachBatch writer: each output ``(name, fn, fmt)`` goes to ``name/batch=<id>``."""
+def _fs(spark: SparkSession, folder: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def complete_batches(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """``(batch id, path)`` of one complete attempt per micro-batch under ``folder``.
+
+    Each batch is written once into ``batch=<id>/attempt=<uuid>``; an attempt is
+    complete when it holds the writer's ``_SUCCESS`` marker. Nothing is ever
+    overwritten or deleted; an attempt cut short by a failure is ignored.
+    """
+    jvm, path, fs = _fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not name.startswith("batch="):
+            continue
+        done = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(status.getPath())
+            if a.getPath().getName().startswith("attempt=") and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if done:
+            out.append((int(name.split("=", 1)[1]), done[0]))
+    return sorted(out)
+
+
+def write_batch_once(spark: SparkSession, df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write a micro-batch output unless a complete attempt of it already exists
+    (a replayed batch after a restart), so the write is idempotent."""
+    if any(b == batch_id for b, _ in complete_batches(spark, folder)):
+        return
+    df.write.mode("errorifexists").format(fmt).save(os.path.join(folder, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}"))
+
+
+def _batch_writer(spark: SparkSession, outputs):
+    """foreachBatch writer: each output ``(folder, fn, fmt)`` is written once per batch id."""
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         batch_df.persist()
         try:
             for path, fn, fmt in outputs:
-                fn(batch_df).write.mode("overwrite").format(fmt).save(os.path.join(path, f"batch={batch_id}"))
+                write_batch_once(spark, fn(batch_df), path, batch_id, fmt)
         finally:
             batch_df.unpersist()
 
@@ -69,8 +109,11 @@ def _batch_writer(outputs):
 
 
 def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Union of a foreachBatch output folder, without the batch column."""
-    return spark.read.format(fmt).load(path).drop("batch")
+    """Union of the complete micro-batch outputs under ``path``."""
+    paths = [p for _, p in complete_batches(spark, path)]
+    if not paths:
+        raise FileNotFoundError(f"no complete batch under {path}")
+    return spark.read.format(fmt).load(paths)
 
 
 def publish(df: DataFrame, key: str) -> DataFrame:
@@ -105,6 +148,7 @@ def run_health(spark: SparkSession, root: str, out: str, max_files: int | None =
         "drift_messages": os.path.join(out, "topics", "calibration-drift-alerts"),
     }
     writer = _batch_writer(
+        spark,
         [
             (paths["health"], lambda b: b, "parquet"),
             (paths["alerts"], live.alert_transitions, "parquet"),
@@ -153,6 +197,7 @@ def run_vqe_window_metrics(spark: SparkSession, root: str, out: str, max_files:
     snaps = vqe_window_stream(usable, watermark=False)
     paths = {"snapshots": os.path.join(out, "vqe_window_metrics"), "messages": os.path.join(out, "topics", "vqe-window-metrics")}
     writer = _batch_writer(
+        spark,
         [(paths["snapshots"], lambda b: b, "parquet"), (paths["messages"], lambda b: publish(b, "experiment_id"), "json")]
     )
     q = snaps.writeStream.foreachBatch(writer).option("checkpointLocation", os.path.join(out, "_cp", "windows")).trigger(availableNow=True).start()
@@ -162,24 +207,9 @@ def run_vqe_window_metrics(spark: SparkSession, root: str, out: str, max_files:
 
 # --- ledger ------------------------------------------------------------------------------
 
-def _list_batches(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    """``(batch id, path)`` of the complete ``batch=<n>`` snapshots under ``folder``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append((int(name.split("=", 1)[1]), status.getPath().toString()))
-    return sorted(out)
-
-
 def previous_snapshot(spark: SparkSession, folder: str, batch_id: int | None = None) -> str | None:
     """The newest complete snapshot written before ``batch_id`` (or the newest of all)."""
-    done = [p for n, p in _list_batches(spark, folder) if batch_id is None or n < batch_id]
+    done = [p for n, p in complete_batches(spark, folder) if batch_id is None or n < batch_id]
     return done[-1] if done else None
 
 
@@ -190,7 +220,6 @@ def run_apply_results(spark: SparkSession, root: str, out: str, max_files: int |
     paths = {"ledger": os.path.join(out, "ledger"), "published": os.path.join(out, "topics", "experiment-completed")}
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        target = os.path.join(paths["ledger"], f"batch={batch_id}")
         prev = previous_snapshot(spark, paths["ledger"], batch_id)
         current = spark.read.parquet(prev or initial).select(*ledger.LEDGER_COLUMNS)
         msgs = batch_df.select("seq", "received_at", "experiment_id", "status", "result", "error")
@@ -202,8 +231,8 @@ def run_apply_results(spark: SparkSession, root: str, out: str, max_files: int |
             F.col("experiment_id").alias("id"), "algorithm", "status", "submitted_at",
             F.col("received_at").alias("completed_at"), "parameters", "result", "error",
         )
-        updated.write.mode("overwrite").parquet(target)
-        publish(records, "id").write.mode("overwrite").json(os.path.join(paths["published"], f"batch={batch_id}"))
+        write_batch_once(spark, updated, paths["ledger"], batch_id)
+        write_batch_once(spark, publish(records, "id"), paths["published"], batch_id, "json")
 
     q = (
         read_stream(spark, root, "result_messages", max_files)
@@ -228,7 +257,7 @@ def run_index_experiments(spark: SparkSession, root: str, out: str, encoder=None
         canon = search.canonical_text(done)
         rows = search.index_rows(done, search.embed_text(canon, encoder), canon)
         updated = search.upsert_embeddings(current, rows, F.current_timestamp())
-        updated.write.mode("overwrite").parquet(os.path.join(paths["index"], f"batch={batch_id}"))
+        write_batch_once(spark, updated, paths["index"], batch_id)
 
     q = (
         read_stream(spark, root, "experiments", max_files)
@@ -284,9 +313,9 @@ def run_task_gate(spark: SparkSession, root: str, out: str, max_files: int | Non
         batch_df.persist()
         try:
             decided = gate.task_gate(well_formed_tasks(batch_df), probes).persist()
-            decided.write.mode("overwrite").parquet(os.path.join(paths["decisions"], f"batch={batch_id}"))
-            malformed_tasks(batch_df).write.mode("overwrite").parquet(os.path.join(paths["quarantine"], f"batch={batch_id}"))
-            results(decided).write.mode("overwrite").json(os.path.join(paths["results"], f"batch={batch_id}"))
+            write_batch_once(spark, decided, paths["decisions"], batch_id)
+            write_batch_once(spark, malformed_tasks(batch_df), paths["quarantine"], batch_id)
+            write_batch_once(spark, results(decided), paths["results"], batch_id, "json")
             decided.unpersist()
         finally:
             batch_df.unpersist()

@@ -45,6 +45,7 @@ LEDGER_SCHEMA = (
 
 
 def _seed(spark):
+    # A three-row ledger made up for the test.
     rows = [
         ("a", "grover", "completed", T0, T0 + dt.timedelta(seconds=5), None, None, None),
         ("b", "vqe", "queued", T0 + dt.timedelta(seconds=10), None, None, None, None),
@@ -72,6 +73,7 @@ def test_listing_filter_and_stats_golden(spark):
 
 def test_apply_results_golden(spark):
     seed = _seed(spark)
+    # Result messages made up for the test, including an unknown id and status.
     msgs = spark.createDataFrame(
         [
             (1, T0 + dt.timedelta(seconds=30), "b", "completed", '{"energy": -1.1}', None),

@@ -116,3 +116,12 @@ def test_ingest_exactly_once(spark, split_root):
     raw = spark.read.parquet(os.path.join(split_root, "probe_results.parquet"))
     assert events.count() + quarantine.count() == raw.count()
     assert events.select("seq").distinct().count() == events.count()
+
+
+def test_replayed_batch_writes_nothing(spark):
+    out = tempfile.mkdtemp(prefix="qpulse-once-")
+    df = spark.createDataFrame([(1, "a")], "seq long, v string")
+    jobs.write_batch_once(spark, df, out, 7)
+    jobs.write_batch_once(spark, df.limit(0), out, 7)
+    assert [b for b, _ in jobs.complete_batches(spark, out)] == [7]
+    assert jobs.read_batches(spark, out).count() == 1
