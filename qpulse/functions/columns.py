@@ -79,7 +79,9 @@ def json_field(doc: str | Column, path: str, spark_type: str) -> Column:
     if spark_type == "string":
         ok = kind == "STRING"
     elif spark_type in ("int", "bigint"):
-        ok = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (kind.startswith("DECIMAL") & ~F.variant_get(v, "$", "string").contains("."))
+        raw = F.get_json_object(col(doc), path)
+        integral = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
+        ok = integral & ~F.coalesce(raw.rlike("[.eE]"), F.lit(False))
     elif spark_type == "double":
         ok = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     elif spark_type == "boolean":

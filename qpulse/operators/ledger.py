@@ -31,11 +31,12 @@ def _kind(v):
     return F.schema_of_variant(v)
 
 
-def _is_int(v):
+def _is_int(v, raw):
+    """An integer literal: integral variant type and no fraction or exponent in
+    the JSON text (the variant form alone reads 1024.0 as an integral decimal)."""
     k = _kind(v)
-    return k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (
-        k.startswith("DECIMAL") & ~F.variant_get(v, "$", "string").contains(".")
-    )
+    integral = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | k.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    return integral & ~F.coalesce(raw.rlike("[.eE]"), F.lit(False))
 
 
 def _is_number(v):
@@ -67,6 +68,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     d = requests.select(
         "request_id",
         "received_at",
+        "body",
         is_obj.alias("_obj"),
         field("algorithm").alias("_alg"),
         field("shots").alias("_shots"),
@@ -83,18 +85,20 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
     def int_rule(c, lo, hi, default, name):
         v = F.col(c)
-        value = F.when(~_present(v), F.lit(default)).when(_is_int(v), F.try_variant_get(v, "$", "bigint"))
-        bad = F.when(_present(v) & ~_is_int(v), F.lit(f"{name}_not_an_integer")).when(
-            value.isNotNull() & ((value < lo) | (value > hi)), F.lit(f"{name}_out_of_range")
+        raw = F.get_json_object("body", "$." + name)
+        value = F.when(~_present(v), F.lit(default)).when(_is_int(v, raw), F.try_variant_get(v, "$", "bigint"))
+        bad = F.when(_present(v) & ~_is_int(v, raw), F.lit(f"{name}_not_an_integer")).when(
+            value.isNull() | (value < lo) | (value > hi), F.lit(f"{name}_out_of_range")
         )
         return value, bad
 
     a = F.col("algorithm")
     shots_default = F.when(a == "vqe", F.lit(8192)).otherwise(F.lit(1024))
     shots_v = F.col("_shots")
-    shots = F.when(~_present(shots_v), shots_default).when(_is_int(shots_v), F.try_variant_get(shots_v, "$", "bigint"))
-    shots_bad = F.when(_present(shots_v) & ~_is_int(shots_v), F.lit("shots_not_an_integer")).when(
-        shots.isNotNull() & ((shots < 1) | (shots > MAX_SHOTS)), F.lit("shots_out_of_range")
+    shots_raw = F.get_json_object("body", "$.shots")
+    shots = F.when(~_present(shots_v), shots_default).when(_is_int(shots_v, shots_raw), F.try_variant_get(shots_v, "$", "bigint"))
+    shots_bad = F.when(_present(shots_v) & ~_is_int(shots_v, shots_raw), F.lit("shots_not_an_integer")).when(
+        shots.isNull() | (shots < 1) | (shots > MAX_SHOTS), F.lit("shots_out_of_range")
     )
     ncq, ncq_bad = int_rule("_ncq", 1, 10, 3, "num_counting_qubits")
     maxit, maxit_bad = int_rule("_maxit", 1, 1000, 80, "max_iterations")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from qpulse.operators import gate, ledger, telemetry
 from qpulse.plans.health import VALID_PROBES_SQL
+from qpulse.plans.telemetry import USABLE_ITERATIONS_SQL
 from qpulse.sources.messages import usable_iterations, well_formed_tasks
 from qpulse.sources.probes import valid_probes
 from qpulse.sources.tables import read_table
@@ -294,3 +295,28 @@ SELECT seq, experiment_id, algorithm, backend_name, decision, CASE WHEN algorith
        CASE WHEN decision = 'reject' THEN 'backend calibration rejected execution: bell parity error_rate=' || printf('%.4f', rate) END AS error
 FROM d
 """
+
+_RUN_BACKEND_SQL = f"""{WELL_FORMED_TASKS_SQL},
+rb AS (SELECT experiment_id, arg_min(backend_name, seq) AS backend_name FROM wf GROUP BY experiment_id)"""
+
+ENRICH_WITH_METADATA_SQL = f"""
+WITH {USABLE_ITERATIONS_SQL}, {_RUN_BACKEND_SQL}
+SELECT u.seq, u.experiment_id, u.iteration, u.energy,
+       CASE WHEN json_type(e.parameters, '$.molecule') = 'VARCHAR' THEN e.parameters ->> '$.molecule' END AS molecule,
+       CASE WHEN json_type(e.parameters, '$.shots') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(e.parameters, '$.shots') AS INTEGER) END AS shots,
+       CASE WHEN json_type(e.parameters, '$.max_iterations') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(e.parameters, '$.max_iterations') AS INTEGER) END AS max_iterations,
+       rb.backend_name
+FROM usable u LEFT JOIN experiments e ON e.id = u.experiment_id LEFT JOIN rb ON rb.experiment_id = u.experiment_id
+"""
+
+ENRICH_WITH_CALIBRATION_SQL = f"""
+WITH {VALID_PROBES_SQL}, {USABLE_ITERATIONS_SQL}, {_RUN_BACKEND_SQL},
+m AS (SELECT u.seq, u.experiment_id, u.time, rb.backend_name FROM usable u LEFT JOIN rb ON rb.experiment_id = u.experiment_id),
+p AS (SELECT m.seq AS mseq, v.seq AS probe_seq, v.time AS probe_time, v.error_rate,
+             row_number() OVER (PARTITION BY m.seq ORDER BY v.time DESC, v.seq DESC) AS rk
+      FROM m JOIN valid v ON v.backend_name = m.backend_name AND v.time <= m.time)
+SELECT m.seq, m.experiment_id, m.backend_name, p.probe_seq, p.error_rate AS probe_error_rate,
+       (epoch_us(m.time) - epoch_us(p.probe_time)) / 1e6 AS calibration_age_s
+FROM m LEFT JOIN (SELECT * FROM p WHERE rk = 1) p ON p.mseq = m.seq
+"""
