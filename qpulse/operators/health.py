@@ -328,11 +328,14 @@ def arrival_health(
     z_breach: int = DRIFT_BREACH,
     z_recovery: int = DRIFT_RECOVERY,
     chunk_rows: int = scan.DEFAULT_CHUNK_ROWS,
+    rolling: bool = True,
 ) -> DataFrame:
-    """Per probe, in arrival order: rolling mean, arrival-window mean, alert
-    hysteresis on it, drift z-score and drift hysteresis, and the baseline."""
-    d = scan.seq_chunks(valid, "seq", chunk_rows)
-    d = scan.rolling_last_n(d, [KEY], ARRIVAL_ORDER, "error_rate", n)
+    """Per probe, in arrival order: rolling mean (when ``rolling``), arrival-window
+    mean, alert hysteresis on it, drift z-score and drift hysteresis, and the
+    baseline."""
+    d = scan.seq_chunks(valid, "seq", chunk_rows).repartition(KEY, "_chunk")
+    if rolling:
+        d = scan.rolling_last_n(d, [KEY], ARRIVAL_ORDER, "error_rate", n)
     d = d.withColumn("window_start", window_start("received_at", size_s))
     w = Window.partitionBy(KEY, "window_start").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("window_mean", F.avg("error_rate").over(w)).withColumn("window_count", F.count(F.lit(1)).over(w).cast("int"))
@@ -349,7 +352,8 @@ def arrival_health(
         F.col("breach_streak").alias("drift_breaches"),
         F.col("recovery_streak").alias("drift_oks"),
     )
-    return d.join(stepped, "seq", "left").withColumn("breach", F.col("rolling_mean") > threshold)
+    d = d.join(stepped, "seq", "left")
+    return d.withColumn("breach", F.col("rolling_mean") > threshold) if rolling else d
 
 
 def backend_state(valid: DataFrame, now=None, size_s: int = 60, **limits) -> DataFrame:
@@ -358,7 +362,7 @@ def backend_state(valid: DataFrame, now=None, size_s: int = 60, **limits) -> Dat
     streaks and the baseline."""
     if now is None:
         now = valid.agg(F.max("received_at")).scalar()
-    h = arrival_health(valid, size_s=size_s, **limits)
+    h = arrival_health(valid, size_s=size_s, rolling=False, **limits)
     last_alert = h.groupBy(KEY).agg(
         F.max_by(F.struct("alert_level", "alert_breaches", "alert_oks"), "seq").alias("_a"),
         F.count(F.lit(1)).alias("baseline_count"),

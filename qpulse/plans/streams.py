@@ -148,3 +148,31 @@ FROM ar WINDOW w AS (PARTITION BY experiment_id, aw ORDER BY seq ROWS BETWEEN UN
 """
 
 STREAM_APPLY_RESULTS_SQL = APPLY_RESULTS_SQL
+
+BACKEND_STATE_SQL = f"""{_ARRIVAL_WINDOWS}{hysteresis_sql("aw", "window_mean", 0.05, 3, 3, order="seq")},
+dz AS (SELECT *, count(*) OVER wp AS prior_count, avg(error_rate) OVER wp AS prior_mean, stddev_samp(error_rate) OVER wp AS prior_sd
+       FROM valid WINDOW wp AS (PARTITION BY backend_name ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+dn AS (SELECT *, (error_rate - prior_mean) / prior_sd AS zscore FROM dz WHERE prior_count >= 2 AND prior_sd > 0)
+{hysteresis_sql("dn", "abs(zscore)", 3.0, 2, 2, order="seq")},
+la AS (SELECT backend_name, arg_max(level, seq) AS alert_level,
+              arg_max(CASE WHEN b THEN streak ELSE 0 END, seq) AS alert_consecutive_breaches,
+              arg_max(CASE WHEN b THEN 0 ELSE streak END, seq) AS alert_consecutive_ok
+       FROM aw_h4 GROUP BY backend_name),
+ld AS (SELECT backend_name, arg_max(level, seq) AS drift_level,
+              arg_max(CASE WHEN b THEN streak ELSE 0 END, seq) AS drift_consecutive_breaches,
+              arg_max(CASE WHEN b THEN 0 ELSE streak END, seq) AS drift_consecutive_ok
+       FROM dn_h4 GROUP BY backend_name),
+bs AS (SELECT backend_name, avg(error_rate) AS baseline_mean,
+              CASE WHEN count(*) < 2 THEN 0.0 ELSE stddev_samp(error_rate) END AS baseline_stddev, count(*) AS baseline_count
+       FROM valid GROUP BY backend_name),
+nw AS (SELECT floor(epoch_us(max(received_at)) / 60000000) AS w FROM valid),
+cur AS (SELECT backend_name, avg(error_rate) AS wavg, count(*) AS wcnt FROM valid, nw
+        WHERE floor(epoch_us(received_at) / 60000000) = nw.w GROUP BY backend_name)
+SELECT bs.backend_name, coalesce(cur.wavg, 0.0) AS window_avg, coalesce(cur.wcnt, 0) AS window_sample_count,
+       la.alert_level, la.alert_consecutive_breaches, la.alert_consecutive_ok,
+       bs.baseline_mean, bs.baseline_stddev, bs.baseline_count,
+       coalesce(ld.drift_level, 'ok') AS drift_level, coalesce(ld.drift_consecutive_breaches, 0) AS drift_consecutive_breaches,
+       coalesce(ld.drift_consecutive_ok, 0) AS drift_consecutive_ok,
+       la.alert_level = 'alert' OR coalesce(ld.drift_level, 'ok') = 'alert' AS alerting
+FROM bs JOIN la USING (backend_name) LEFT JOIN ld USING (backend_name) LEFT JOIN cur USING (backend_name)
+"""
