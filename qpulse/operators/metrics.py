@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qpulse.functions.columns import epoch_micros
+from qpulse.operators import scan
 
 READY = "broker_queue_messages_ready"
 UNACKED = "broker_queue_messages_unacked"
@@ -17,25 +18,36 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     return samples.filter(~F.isnan("value")).dropDuplicates(["metric", "series", "time"])
 
 
-def counter_rate(samples: DataFrame, range_s: int = 60) -> DataFrame:
+def counter_rate(samples: DataFrame, range_s: int = 60, chunk_s: int = 3600) -> DataFrame:
     """Per-second increase of each counter over a trailing range, allowing for
     resets (a drop counts the new value as the increase), without edge
     extrapolation.
 
     Each sample's step from its predecessor is computed once; the increase over
     a range is the sum of the steps inside it minus the step into its first
-    sample, a bounded range frame per series.
+    sample. Series are split into ``chunk_s`` time chunks so a long series is
+    not one task: the predecessor comes from a chunked neighbour scan, and the
+    last ``range_s`` of each chunk is copied into the next chunk as a halo for
+    the range frame.
     """
-    c = clean_samples(samples.filter(F.col("metric").endswith("_total")))
-    w = Window.partitionBy("metric", "series").orderBy("time")
-    prev = F.lag("value").over(w)
+    if chunk_s < range_s:
+        raise ValueError("chunk_s must be at least range_s")
+    keys = ["metric", "series"]
+    c = scan.time_chunks(clean_samples(samples.filter(F.col("metric").endswith("_total"))), "time", chunk_s)
+    c = scan.neighbour_value(c, keys, ["time"], "value", "_prev", "previous")
+    prev = F.col("_prev")
     c = c.withColumn("_step", F.when(prev.isNull(), F.lit(0.0)).when(F.col("value") >= prev, F.col("value") - prev).otherwise(F.col("value")))
-    c = c.withColumn("_t", epoch_micros("time"))
-    frame = Window.partitionBy("metric", "series").orderBy("_t").rangeBetween(-range_s * 1_000_000, 0)
-    n = F.count(F.lit(1)).over(frame)
-    inc = F.sum("_step").over(frame) - F.first("_step").over(frame)
-    c = c.withColumn("samples_in_range", n.cast("int")).withColumn("_inc", inc)
-    return c.select(
+    c = c.withColumn("_t", epoch_micros("time")).withColumn("_halo", F.lit(False))
+    chunk_end = (F.col("_chunk") + 1) * F.lit(chunk_s * 1_000_000)
+    halo = c.filter(F.col("_t") >= chunk_end - F.lit(range_s * 1_000_000)).withColumn("_chunk", F.col("_chunk") + 1).withColumn(
+        "_halo", F.lit(True)
+    )
+    u = c.unionByName(halo)
+    frame = Window.partitionBy(*keys, "_chunk").orderBy("_t").rangeBetween(-range_s * 1_000_000, 0)
+    u = u.withColumn("samples_in_range", F.count(F.lit(1)).over(frame).cast("int")).withColumn(
+        "_inc", F.sum("_step").over(frame) - F.first("_step").over(frame)
+    )
+    return u.filter(~F.col("_halo")).select(
         "metric",
         "series",
         "time",

@@ -27,3 +27,15 @@ def test_counter_reset(spark):
     assert got[0].increase is None and got[0].samples_in_range == 1
     assert got[2].increase == 15.0
     assert got[4].samples_in_range == 5 and got[4].increase == 10 + 5 + 3 + 0
+
+
+def test_counter_rate_same_for_any_chunk_size(spark, data_dir):
+    samples = jobs.samples(spark, os.path.join(data_dir, "sf0.01"))
+    a = {(r.metric, r.series, r.time): (r.samples_in_range, r.increase) for r in metrics.counter_rate(samples, chunk_s=60).collect()}
+    b = {(r.metric, r.series, r.time): (r.samples_in_range, r.increase) for r in metrics.counter_rate(samples, chunk_s=86_400).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0]
+        assert (a[k][1] is None) == (b[k][1] is None)
+        if a[k][1] is not None:
+            assert abs(a[k][1] - b[k][1]) < 1e-6
