@@ -138,20 +138,43 @@ def gate_wait_outcome(
     attempts: int = 12,
     freshness_s: int = FRESHNESS_S,
     reject_rate: float = REJECT_RATE,
-    chunk_s: int = scan.DEFAULT_CHUNK_S,
 ) -> DataFrame:
     """For first deliveries told to wait: the first of ``attempts`` ticks,
-    ``delay_s`` apart, whose newest probe allows or rejects; else ``timeout``."""
+    ``delay_s`` apart, whose newest probe allows or rejects; else ``timeout``.
+
+    Only two kinds of probe can decide a tick: the one the task already saw
+    (from the replay) and probes that arrive within the budget after it. The
+    latter are found with an equi-join on (backend, budget-sized time bucket)
+    plus a range check, so no task scans the backend's whole history.
+    """
+    budget_us = delay_s * attempts * 1_000_000
     waiting = history.filter((F.col("delivery_attempt") == 0) & (F.col("decision") == WAIT))
-    ticks = waiting.select("seq", "experiment_id", "backend_name", "received_at", F.explode(F.sequence(F.lit(1), F.lit(attempts))).alias("k"))
-    ticks = ticks.withColumn("_tick", add_seconds("received_at", F.col("k") * delay_s)).withColumn(
-        "_tid", F.col("seq") * F.lit(attempts + 1) + F.col("k")
+    r_us = F.unix_micros("received_at")
+    task_buckets = waiting.select(
+        "seq", "backend_name", r_us.alias("_r"),
+        F.explode(F.sequence(F.floor(r_us / budget_us), F.floor((r_us + budget_us) / budget_us))).alias("_bucket"),
+    )
+    probe_buckets = valid_probes.select(
+        "backend_name",
+        F.floor(F.unix_micros("time") / budget_us).alias("_bucket"),
+        F.unix_micros("time").alias("_pt"),
+        F.struct(F.col("time").alias("t"), F.col("seq").alias("s"), F.col("error_rate").alias("rate")).alias("_p"),
+    )
+    arriving = task_buckets.join(probe_buckets, ["backend_name", "_bucket"]).filter(
+        (F.col("_pt") > F.col("_r")) & (F.col("_pt") <= F.col("_r") + F.lit(budget_us))
+    ).select("seq", "_r", "_p")
+    seen = waiting.filter(F.col("probe_seq").isNotNull()).select(
+        "seq", r_us.alias("_r"),
+        F.struct(F.col("probe_time").alias("t"), F.col("probe_seq").alias("s"), F.col("error_rate").alias("rate")).alias("_p"),
     )
-    j = asof_probe(ticks, valid_probes, "_tick", "time", "last", chunk_s)
-    age = seconds_between("_tick", F.col("_found.probe_time"))
-    j = j.withColumn("_d", decide(age, F.col("_found.probe_rate"), freshness_s, reject_rate))
-    first = j.filter(F.col("_d") != WAIT).groupBy("seq").agg(
-        F.min_by(F.struct("k", "_d", F.col("_found.probe_seq").alias("probe_seq"), F.col("_found.probe_rate").alias("rate")), "k").alias("_f")
+    candidates = arriving.unionByName(seen)
+    ticks = candidates.select("seq", "_r", "_p", F.explode(F.sequence(F.lit(1), F.lit(attempts))).alias("k"))
+    ticks = ticks.filter(F.unix_micros(F.col("_p.t")) <= F.col("_r") + F.col("k") * F.lit(delay_s * 1_000_000))
+    newest = ticks.groupBy("seq", "k", "_r").agg(F.max_by("_p", F.struct(F.col("_p.t"), F.col("_p.s"))).alias("_p"))
+    age = (F.col("_r") + F.col("k") * F.lit(delay_s * 1_000_000) - F.unix_micros(F.col("_p.t"))) / F.lit(1_000_000.0)
+    decided = newest.withColumn("_d", decide(age, F.col("_p.rate"), freshness_s, reject_rate)).filter(F.col("_d") != WAIT)
+    first = decided.groupBy("seq").agg(
+        F.min_by(F.struct("k", "_d", F.col("_p.s").alias("probe_seq"), F.col("_p.rate").alias("rate")), "k").alias("_f")
     )
     out = waiting.join(first, "seq", "left")
     return out.select(
