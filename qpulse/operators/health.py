@@ -217,23 +217,14 @@ def calibration_summary(valid: DataFrame) -> DataFrame:
     return valid.agg(F.count(F.lit(1)).alias("event_count"), F.avg("error_rate").alias("mean_error_rate"))
 
 
-def calibration_series(valid: DataFrame, chunk_s: int = 60) -> DataFrame:
+def calibration_series(valid: DataFrame) -> DataFrame:
     """Every stored event in (time, seq) order with its 1-based global position.
 
-    The position is a global row number computed in two levels: a row number per
-    ``chunk_s`` time bucket plus the count of all earlier buckets, so no single
-    task sorts the whole table.
+    The position comes from range partitioning on (time, seq) with per-range
+    offsets, so no single task sorts the whole table however busy a minute is.
     """
-    d = scan.time_chunks(valid, "time", chunk_s)
-    w = Window.partitionBy("_chunk").orderBy(*TIME_ORDER)
-    d = d.withColumn("_rn", F.row_number().over(w))
-    sizes = d.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("_n")
-    return d.join(offsets, "_chunk").select(
-        (F.col("_off") + F.col("_rn")).cast("long").alias("position"), "seq", "time", "error_rate", KEY
-    )
+    d = scan.global_position(valid.select("seq", "time", "error_rate", KEY), ["time", "seq"])
+    return d.select("position", "seq", "time", "error_rate", KEY)
 
 
 def latest_calibration_events(valid: DataFrame, n: int = 10) -> DataFrame:
