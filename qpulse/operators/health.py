@@ -31,15 +31,25 @@ def _check_chunk(chunk_s: int, size_s: int) -> None:
         raise ValueError(f"chunk_s={chunk_s} must be a multiple of the window size {size_s}")
 
 
-def prepare(valid: DataFrame, chunk_s: int = scan.DEFAULT_CHUNK_S) -> DataFrame:
+def prepare(valid: DataFrame, chunk_s: int = scan.DEFAULT_CHUNK_S, materialize: bool = False) -> DataFrame:
     """Valid probes chunked by time and hash-partitioned on (backend, chunk).
 
-    Operators given a prepared frame reuse its partitioning, so several health
-    results built from one prepared frame share a single shuffle of the probes.
+    Operators given a prepared frame reuse its partitioning. A two-level scan
+    reads its base twice (for the chunk summaries and for the rows they are
+    joined back to); with ``materialize`` the prepared probes are written once
+    to the session's checkpoint folder (an eager, reliable checkpoint that
+    keeps the partitioning), so the scan, parse and shuffle are not repeated
+    by each branch and lineage is cut.
     """
     if "_chunk" in valid.columns:
         return valid
-    return scan.time_chunks(valid, "time", chunk_s).repartition(KEY, "_chunk")
+    d = scan.time_chunks(valid, "time", chunk_s).repartition(KEY, "_chunk")
+    if materialize:
+        from qpulse.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(d.sparkSession)
+        d = d.checkpoint(eager=True)
+    return d
 
 
 def parity_error_rate(probes: DataFrame) -> DataFrame:

@@ -27,6 +27,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder the session names (``spark.checkpoint.dir``).
+
+    Only when the session names none, as in local tests, a new temporary folder
+    is created and registered.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = tempfile.mkdtemp(prefix="qpulse-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the cluster's shared checkpoint folder.
 
@@ -34,11 +49,5 @@ def work_dir(spark: SparkSession, job: str) -> str:
     dir). Only when neither is set, as in local tests, a new temporary folder is
     created and registered as the checkpoint dir.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="qpulse-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+    base = ensure_checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "qpulse", job, uuid.uuid4().hex)

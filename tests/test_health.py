@@ -78,3 +78,10 @@ def test_parity_golden(spark):
     assert got[1].parity_error_rate == 34 / 1024 and got[1].total_count == 1024
     assert got[2].parity_error_rate == 0.0 and got[2].total_count == 0
     assert got[3].parity_error_rate == 0.0 and got[3].total_count == 0
+
+
+def test_materialized_base_gives_same_alerts(spark, data_dir):
+    v = jobs.valid(spark, os.path.join(data_dir, "sf0.001"))
+    plain = {tuple(r) for r in health.threshold_alerts(health.prepare(v)).collect()}
+    stored = {tuple(r) for r in health.threshold_alerts(health.prepare(v, materialize=True)).collect()}
+    assert plain == stored
