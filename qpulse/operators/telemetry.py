@@ -15,8 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from qpulse.functions.columns import seconds_between, window_start
+from qpulse.functions.columns import json_field, seconds_between, window_start
+from qpulse.functions.joins import small_dimension
 from qpulse.operators import scan
+from qpulse.operators.gate import asof_probe
+from qpulse.operators.ledger import molecule_of
 
 RUN = "experiment_id"
 HISTORY_SCHEMA = (
@@ -294,8 +297,6 @@ def run_backends(tasks: DataFrame) -> DataFrame:
 
 def enrich_with_metadata(usable: DataFrame, experiments: DataFrame, tasks: DataFrame) -> DataFrame:
     """Add molecule, shots and iteration limit from the ledger and the run's backend."""
-    from qpulse.functions.columns import json_field
-
     meta = experiments.select(
         F.col("id").alias(RUN),
         json_field("parameters", "$.molecule", "string").alias("molecule"),
@@ -313,8 +314,6 @@ def enrich_with_metadata(usable: DataFrame, experiments: DataFrame, tasks: DataF
 def enrich_with_calibration(usable: DataFrame, tasks: DataFrame, valid_probes: DataFrame, chunk_s: int = scan.DEFAULT_CHUNK_S) -> DataFrame:
     """Add the newest probe (by time, ties to the higher seq) of the run's backend
     at or before each message's time, with its age."""
-    from qpulse.operators.gate import asof_probe
-
     m = usable.select("seq", RUN, "time").join(run_backends(tasks), RUN, "left").withColumn("_tid", F.col("seq"))
     j = asof_probe(m, valid_probes, "time", "time", "last", chunk_s)
     return j.select(
@@ -390,8 +389,6 @@ def workload_metrics(
     """Per molecule, backend and time window: runs, mean final energy, mean
     absolute error of the total energy against the reference, mean slope, mean
     duration, retry rate per iteration and failure rate."""
-    from qpulse.operators.ledger import molecule_of
-
     per_run = usable.groupBy(RUN).agg(
         F.min("time").alias("_first"),
         F.max_by("energy", F.struct("iteration", (-F.col("seq")).alias("_s"))).alias("final_energy"),
@@ -404,8 +401,6 @@ def workload_metrics(
         seconds_between("completed_at", "submitted_at").alias("duration_s"),
     )
     mol = molecules.select(F.col("name").alias("molecule"), "inactive_energy", "nuclear_repulsion", "reference_ground_energy")
-    from qpulse.functions.joins import small_dimension
-
     j = per_run.join(ledger_rows, RUN, "left").join(run_backends(tasks), RUN, "left").join(small_dimension(mol), "molecule", "left")
     total = F.col("final_energy") + F.coalesce(F.col("inactive_energy"), F.lit(0.0)) + F.col("nuclear_repulsion")
     j = j.withColumn("window_start", window_start("_first", window_s)).withColumn("_err", F.abs(total - F.col("reference_ground_energy")))

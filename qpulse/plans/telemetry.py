@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qpulse.operators import telemetry
-from qpulse.sources.messages import quarantined_iterations, usable_iterations
+from qpulse.sources.messages import quarantined_iterations, usable_iterations, well_formed_tasks
 from qpulse.sources.tables import read_table
 
 
@@ -90,8 +90,6 @@ def window_emission(spark: SparkSession, root: str) -> DataFrame:
 
 
 def workload_metrics(spark: SparkSession, root: str) -> DataFrame:
-    from qpulse.sources.messages import well_formed_tasks
-
     return telemetry.workload_metrics(
         usable(spark, root),
         read_table(spark, root, "experiments"),
