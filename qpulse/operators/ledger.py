@@ -165,7 +165,7 @@ def validate_marked_states(validated: DataFrame) -> DataFrame:
     """Check accepted grover targets: non-empty, binary and as long as the first."""
     g = validated.filter(F.col("accepted") & (F.col("algorithm") == "grover"))
     targets = F.from_json(F.get_json_object("parameters", "$.marked_states"), "array<string>")
-    g = g.withColumn("_t", targets).withColumn("_len", F.length(F.col("_t")[0]))
+    g = g.withColumn("_t", targets).withColumn("_len", F.length(F.get(F.col("_t"), 0)))
     bad = F.filter("_t", lambda t: (F.length(t) == 0) | ~t.rlike("^[01]+$") | (F.length(t) != F.col("_len")))
     return g.select(
         "request_id",

@@ -316,7 +316,7 @@ def search_solutions(experiments: DataFrame, assignments: DataFrame) -> DataFram
         F.coalesce(F.from_json(F.get_json_object("parameters", "$.marked_states"), "array<string>"), F.array().cast("array<string>")).alias(
             "solutions"
         ),
-    ).withColumn("n_bits", F.length(F.col("solutions")[0]))
+    ).withColumn("n_bits", F.length(F.get(F.col("solutions"), 0)))
     sat = experiments.filter(F.col("algorithm") == "sat_grover").select(
         F.col("id").alias("experiment_id"),
         F.size(F.from_json(F.get_json_object("parameters", "$.variables"), "array<string>")).alias("n_bits"),
