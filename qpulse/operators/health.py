@@ -71,7 +71,7 @@ def parity_error_rate(probes: DataFrame) -> DataFrame:
         F.coalesce(parity, F.lit(0)).cast("long").alias("parity_count"),
     ).withColumn(
         "parity_error_rate",
-        F.when(F.col("total_count") > 0, F.col("parity_count") / F.col("total_count")).otherwise(F.lit(0.0)),
+        F.when(F.col("total_count") > 0, F.try_divide(F.col("parity_count"), F.col("total_count"))).otherwise(F.lit(0.0)),
     )
 
 
@@ -187,17 +187,17 @@ def baseline_stats(valid: DataFrame) -> DataFrame:
 def _drift_scan(valid: DataFrame, order, chunked: DataFrame | None = None) -> DataFrame:
     d = chunked if chunked is not None else valid
     d = scan.running_moments(d, [KEY], order, "error_rate", prefix="prior")
-    sd = F.sqrt(F.col("prior_m2") / (F.col("prior_count") - 1))
-    z = F.when((F.col("prior_count") >= 2) & (sd > 0), (F.col("error_rate") - F.col("prior_mean")) / sd)
+    sd = F.sqrt(F.try_divide(F.col("prior_m2"), F.col("prior_count") - 1))
+    z = F.when((F.col("prior_count") >= 2) & (sd > 0), F.try_divide(F.col("error_rate") - F.col("prior_mean"), sd))
     n1 = F.col("prior_count") + 1
     delta = F.col("error_rate") - F.coalesce(F.col("prior_mean"), F.lit(0.0))
-    new_mean = F.coalesce(F.col("prior_mean"), F.lit(0.0)) + delta / n1
+    new_mean = F.coalesce(F.col("prior_mean"), F.lit(0.0)) + F.try_divide(delta, n1)
     new_m2 = F.col("prior_m2") + delta * (F.col("error_rate") - new_mean)
     return (
         d.withColumn("zscore", z)
         .withColumn("baseline_count", n1)
         .withColumn("baseline_mean", new_mean)
-        .withColumn("baseline_stddev", F.when(n1 >= 2, F.sqrt(F.greatest(new_m2, F.lit(0.0)) / (n1 - 1))).otherwise(F.lit(0.0)))
+        .withColumn("baseline_stddev", F.when(n1 >= 2, F.sqrt(F.try_divide(F.greatest(new_m2, F.lit(0.0)), n1 - 1))).otherwise(F.lit(0.0)))
     )
 
 

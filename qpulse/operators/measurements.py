@@ -108,7 +108,7 @@ def pauli_expectation(measurements: DataFrame, terms_h: DataFrame, experiments:
         "iteration",
         "term_id",
         total.cast("long").alias("shots"),
-        F.when(error.isNull(), _parity_sign_sum(counts, F.col("mask")) / total).alias("expectation"),
+        F.when(error.isNull(), F.try_divide(_parity_sign_sum(counts, F.col("mask")), total)).alias("expectation"),
         error.alias("error"),
     )
 
@@ -351,7 +351,7 @@ def verify_search_runs(experiments: DataFrame, solutions: DataFrame) -> DataFram
     m = F.coalesce(F.size("solutions"), F.lit(0))
     top = _top_key(F.col("_c"))
     rounds = F.when(m == 0, F.lit(0)).otherwise(
-        F.greatest(F.lit(1), F.floor(F.lit(math.pi / 4) * F.sqrt(F.pow(F.lit(2.0), F.col("n_bits")) / m)))
+        F.greatest(F.lit(1), F.floor(F.lit(math.pi / 4) * F.sqrt(F.try_divide(F.pow(F.lit(2.0), F.col("n_bits")), m))))
     )
     return j.select(
         "experiment_id",
@@ -377,7 +377,7 @@ def top_outcomes(experiments: DataFrame, solutions: DataFrame, k: int = 10) -> D
         "rank",
         "bitstring",
         "count",
-        (F.col("count") / F.col("_tot")).alias("share"),
+        F.try_divide(F.col("count"), F.col("_tot")).alias("share"),
         F.coalesce(F.array_contains("solutions", F.col("bitstring")), F.lit(False)).alias("is_solution"),
     )
 

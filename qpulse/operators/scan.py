@@ -81,8 +81,8 @@ def running_moments(
             *keys,
             chunk,
             "_cn",
-            F.when(F.col("_cn") > 0, F.col("_cs") / F.col("_cn")).alias("_cmean"),
-            F.when(F.col("_cn") > 0, F.greatest(F.col("_cq") - F.col("_cs") * F.col("_cs") / F.col("_cn"), F.lit(0.0)))
+            F.when(F.col("_cn") > 0, F.try_divide(F.col("_cs"), F.col("_cn"))).alias("_cmean"),
+            F.when(F.col("_cn") > 0, F.greatest(F.col("_cq") - F.try_divide(F.col("_cs") * F.col("_cs"), F.col("_cn")), F.lit(0.0)))
             .otherwise(F.lit(0.0))
             .alias("_cm2"),
         )
@@ -93,12 +93,12 @@ def running_moments(
     mean = (
         F.when(F.col("_lc") == 0, F.col("_cmean"))
         .when(F.col("_cn") == 0, F.col("_lmean"))
-        .otherwise(F.col("_cmean") + delta * F.col("_lc") / n)
+        .otherwise(F.col("_cmean") + F.try_divide(delta * F.col("_lc"), n))
     )
     m2 = (
         F.when(F.col("_lc") == 0, F.col("_cm2"))
         .when(F.col("_cn") == 0, F.col("_lm2"))
-        .otherwise(F.col("_cm2") + F.col("_lm2") + delta * delta * F.col("_cn") * F.col("_lc") / n)
+        .otherwise(F.col("_cm2") + F.col("_lm2") + F.try_divide(delta * delta * F.col("_cn") * F.col("_lc"), n))
     )
     return j.withColumn(f"{prefix}_count", n.cast("long")).withColumn(f"{prefix}_mean", mean).withColumn(
         f"{prefix}_m2", m2
@@ -151,7 +151,7 @@ def rolling_last_n(
     cnt = F.col("_lcnt") + F.col("_m")
     return (
         d.withColumn(count_col, cnt.cast("int"))
-        .withColumn(mean_col, (F.col("_lsum") + F.col("_hsum")) / cnt)
+        .withColumn(mean_col, F.try_divide(F.col("_lsum") + F.col("_hsum"), cnt))
         .drop("_rn", "_lsum", "_lcnt", "_csize", "_halo", "_m", "_hsum")
     )
 

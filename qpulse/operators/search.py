@@ -139,7 +139,7 @@ def hashing_embeddings(df: DataFrame, id_col: str, text_col: str, dimension: int
     vec = vec.withColumn("_norm", F.sqrt(F.aggregate("_raw", F.lit(0.0), lambda acc, x: acc + x * x)))
     unit0 = F.transform(F.sequence(F.lit(0), F.lit(dimension - 1)), lambda i: F.when(i == 0, 1.0).otherwise(0.0))
     out = df.select(F.col(id_col).alias("_id")).join(vec, "_id", "left")
-    embedding = F.when(F.col("_norm") > 0, F.transform("_raw", lambda x: x / F.col("_norm"))).otherwise(unit0)
+    embedding = F.when(F.col("_norm") > 0, F.transform("_raw", lambda x: F.try_divide(x, F.col("_norm")))).otherwise(unit0)
     return out.select(F.col("_id").alias(id_col), embedding.cast("array<float>").alias("embedding"))
 
 
@@ -366,7 +366,7 @@ def _cosine(a: Column, b: Column) -> Column:
     dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, v: s + v)
     na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
     nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
-    return dot / (na * nb)
+    return F.try_divide(dot, na * nb)
 
 
 def duplicate_recall(experiments: DataFrame, index: DataFrame, similar: DataFrame, vqe_floor: float = 0.75, floor: float = 0.90) -> DataFrame:

@@ -29,7 +29,7 @@ HISTORY_SCHEMA = (
 
 
 def _ratio(q, c):
-    return F.when(c > 0, q / c).otherwise(F.lit(0.0))
+    return F.when(c > 0, F.try_divide(q, c)).otherwise(F.lit(0.0))
 
 
 def vqe_window_metrics(usable: DataFrame, size_s: int = 60, time_col: str = "time", order=("iteration", "seq")) -> DataFrame:
@@ -224,7 +224,7 @@ def energy_improvement(usable: DataFrame, size_s: int = 60) -> DataFrame:
         "first_energy",
         "best_energy",
         imp.alias("energy_improvement"),
-        F.when(F.col("first_energy") != 0, imp / F.abs("first_energy")).alias("relative_energy_improvement"),
+        F.when(F.col("first_energy") != 0, F.try_divide(imp, F.abs("first_energy"))).alias("relative_energy_improvement"),
     )
 
 
@@ -410,7 +410,7 @@ def workload_metrics(
         F.avg("_err").alias("mean_abs_error"),
         F.avg("slope").alias("mean_slope"),
         F.avg("duration_s").alias("mean_duration_s"),
-        (F.sum("retries") / F.sum("iterations")).alias("retry_rate"),
+        F.try_divide(F.sum("retries"), F.sum("iterations")).alias("retry_rate"),
         F.avg((F.col("status") == "failed").cast("double")).alias("failure_rate"),
     )
 
