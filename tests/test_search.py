@@ -73,3 +73,28 @@ def test_canonical_text_golden():
     b = search.canonical_lines("grover", "completed", '{"marked_states": ["01"]}', '{"counts": {"00": 1, "01": 5}}', None)
     assert a == b and "Measurement counts: {\"00\":1,\"01\":5}" in a
     assert search.canonical_lines("qpe", "failed", None, None, "boom").endswith("Error: boom")
+
+
+def test_upsert_embeddings_keeps_created_at(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    t1 = dt.datetime(2026, 6, 2, tzinfo=dt.timezone.utc)
+    schema = (
+        "experiment_id string, algorithm string, molecule string, content string, embedding array<float>, "
+        "embedding_model string, created_at timestamp, updated_at timestamp"
+    )
+    index = spark.createDataFrame(
+        [("a", "vqe", "h2", "old", [1.0, 0.0], "m", t0, t0), ("b", "qpe", None, "keep", [0.0, 1.0], "m", t0, t0)], schema
+    )
+    rows = spark.createDataFrame(
+        [("a", "vqe", "lih", "new", [0.0, 1.0], "m2"), ("c", "grover", None, "fresh", [1.0, 0.0], "m2")],
+        "experiment_id string, algorithm string, molecule string, content string, embedding array<float>, embedding_model string",
+    )
+    got = {r.experiment_id: r for r in search.upsert_embeddings(index, rows, F.lit(t1)).collect()}
+    assert set(got) == {"a", "b", "c"}
+    assert got["a"].content == "new" and got["a"].molecule == "lih" and got["a"].embedding_model == "m2"
+    assert got["a"].created_at.replace(tzinfo=None) == t0.replace(tzinfo=None)
+    assert got["a"].updated_at.replace(tzinfo=None) == t1.replace(tzinfo=None)
+    assert got["b"].content == "keep" and got["b"].updated_at.replace(tzinfo=None) == t0.replace(tzinfo=None)
+    assert got["c"].created_at.replace(tzinfo=None) == t1.replace(tzinfo=None)
