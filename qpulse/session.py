@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,14 +27,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder the session names (``spark.checkpoint.dir``).
+    """The folder that driver and executors share for checkpoints and job outputs.
 
-    Only when the session names none, as in local tests, a new temporary folder
-    is created and registered.
+    This is the folder the session names (``spark.checkpoint.dir`` or the context's
+    checkpoint folder). When it names none, a folder beside the tables of the
+    session's warehouse is registered, never one that only this machine sees.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="qpulse-")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
@@ -43,11 +43,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the cluster's shared checkpoint folder.
-
-    The folder comes from ``spark.checkpoint.dir`` (or the SparkContext checkpoint
-    dir). Only when neither is set, as in local tests, a new temporary folder is
-    created and registered as the checkpoint dir.
-    """
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "qpulse", job, uuid.uuid4().hex)
