@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from qpulse.llm import bpe, jaccard, lengths
+from qpulse.llm import bpe, decontaminate, forest, jaccard, language, lengths, toxicity
 from qpulse.sources.tables import read_table
 
 
@@ -28,3 +29,39 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return jaccard.near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def _remainder(divisor: int):
+    """Which of ``divisor`` folds a document belongs to, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from two of three folds of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    model = language.train_languages(docs.where(_remainder(3) != 1), tokenizer_file("piece_bpe_32k.model"))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The classifier learned from labelled documents outside the held-out fold."""
+    labelled = labels.where(_remainder(5) != 0).select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
+    return toxicity.train_toxicity(labelled)
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = read_table(spark, root, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, read_table(spark, root, "labels")))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or reworded."""
+    return decontaminate.find_benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-identical embeddings that each vector belongs to."""
+    return forest.near_duplicate_vectors(read_table(spark, root, "embeddings"))
