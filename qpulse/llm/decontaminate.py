@@ -63,7 +63,7 @@ class _Items:
     """A bounded set of benchmark items with the corpus's word weights."""
 
     def __init__(self, ids: list, texts: pa.Array):
-        words = find_words(*string_buffers(texts))
+        words = find_words(*string_buffers(texts), bare=True)
         self.ids, self.words = ids, [words.hashes[a:b] for a, b in zip(words.rows[:-1], words.rows[1:], strict=True)]
         self.terms = np.unique(words.hashes)
         self.numbers = [np.searchsorted(self.terms, w) for w in self.words]
@@ -101,7 +101,7 @@ def _count_terms(terms: np.ndarray):
         holding, n = np.zeros(len(terms), np.int64), 0
         for batch in batches:
             for _, data, offsets in text_slices(batch, "text"):
-                passage, term, starts = _passages(find_words(data, offsets), terms, PASSAGE, PASSAGE)
+                passage, term, starts = _passages(find_words(data, offsets, bare=True), terms, PASSAGE, PASSAGE)
                 pairs = np.unique(passage * len(terms) + term)
                 holding += np.bincount(pairs % len(terms), minlength=len(terms))
                 n += len(starts)
@@ -118,7 +118,7 @@ def _sketch_covariance(terms: np.ndarray, idf: np.ndarray, test: np.ndarray):
         total, weighted = np.zeros(test.shape), test * idf[:, None]
         for batch in batches:
             for _, data, offsets in text_slices(batch, "text"):
-                passage, term, _ = _passages(find_words(data, offsets), terms, PASSAGE, PASSAGE)
+                passage, term, _ = _passages(find_words(data, offsets, bare=True), terms, PASSAGE, PASSAGE)
                 own, sums = _project(passage, weighted[term])
                 order = np.argsort(term, kind="stable")
                 used, back = _project(term[order], sums[np.searchsorted(own, passage[order])])
@@ -158,7 +158,7 @@ def _search(items: _Items, basis: np.ndarray, min_cosine: float, min_common: flo
         vectors, weighted = items.vectors(basis), basis * items.idf[:, None]
         for batch in batches:
             for part, data, offsets in text_slices(batch, "text"):
-                words = find_words(data, offsets)
+                words = find_words(data, offsets, bare=True)
                 passage, term, starts = _passages(words, items.terms, PASSAGE, PASSAGE // 2)
                 near, item_of = items.told(passage, term)
                 if not len(near):
@@ -200,8 +200,8 @@ def find_benchmark_passages(
     Returns one row per document row and item found: ``id_col``, ``item_id``,
     ``cosine`` (of the best passage in the latent space) and ``common`` (share of
     the item's word weight found in order). At least a quarter of the item's eight
-    rarest words must be there too, which stand for its answer. Null or empty texts hold
-    nothing, and null or empty items are never found; repeated rows give repeated
+    rarest words must be there too, which stand for its answer. Case and ASCII punctuation do
+    not count. Null or empty texts hold nothing, and null or empty items are never found; repeated rows give repeated
     results. Other columns are ignored.
 
     All documents are read three times: for word weights, for the decomposition
@@ -209,9 +209,9 @@ def find_benchmark_passages(
     what is sent to tasks stays bounded however large the benchmark is; nothing
     of the corpus is shuffled but one row per term and task.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    wanted = benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).cast("string").alias("text"))
-    wanted = wanted.where(r"text rlike '[^\\x20\\x09-\\x0D]'")
+    texts = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col)).alias("text"))
+    wanted = benchmark.select(F.col(item_col).alias("item_id"), F.lower(F.col(text_col)).alias("text"))
+    wanted = wanted.where(r"text rlike '[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]'")
     schema = T.StructType([texts.schema["id"], wanted.schema["item_id"]]).add("cosine", "double").add("common", "double")
     n_blocks = -(-wanted.count() // ITEMS_AT_ONCE)
     found = []

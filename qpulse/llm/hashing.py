@@ -22,6 +22,8 @@ CACHED_WORDS = 600_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Everything in ASCII but letters and digits.
+_PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -68,14 +70,13 @@ def string_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.n
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _word_bounds(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words of a buffer in which rows begin at ``cuts``."""
-    solid = ~_SPACE[data]
+def _word_bounds(solid: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of solid bytes in a buffer in which rows begin at ``cuts``."""
     opens = solid.copy()
     opens[1:] &= ~solid[:-1]
     closes = solid.copy()
     closes[:-1] &= ~solid[1:]
-    cuts = cuts[(cuts > 0) & (cuts < len(data))]
+    cuts = cuts[(cuts > 0) & (cuts < len(solid))]
     opens[cuts] = solid[cuts]
     closes[cuts - 1] = solid[cuts - 1]
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
@@ -90,27 +91,28 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> Words:
-    """The words of a batch, hashed with A-Z lower-cased if ``fold``.
+def find_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True, bare: bool = False) -> Words:
+    """The words of a batch, hashed with A-Z lower-cased if ``fold``, cut at punctuation too if ``bare``.
 
     The buffer is worked through in windows that end between words, so the
     working memory does not grow with the length of a text.
     """
+    breaks = _PUNCTUATION if bare else _SPACE
     found, at = [], 0
     while at < len(data):
         end = min(len(data), at + WINDOW)
         if end < len(data):
-            gap = np.flatnonzero(_SPACE[data[at:end]])
+            gap = np.flatnonzero(breaks[data[at:end]])
             rows = offsets[np.searchsorted(offsets, at, "right") : np.searchsorted(offsets, end, "right")]
             cut = max(at + gap[-1] + 1 if len(gap) else at, rows[-1] if len(rows) else at)
             if cut == at:  # one word fills the window: take it whole
                 row = int(offsets[np.searchsorted(offsets, end, "left")])
-                later = np.flatnonzero(_SPACE[data[end:row]])
+                later = np.flatnonzero(breaks[data[end:row]])
                 cut = end + later[0] + 1 if len(later) else row
             end = int(cut)
         part = data[at:end]
         lo, hi = np.searchsorted(offsets, [at, end])
-        opens, closes = _word_bounds(part, offsets[lo:hi] - at)
+        opens, closes = _word_bounds(~breaks[part], offsets[lo:hi] - at)
         up, down = _scales(len(part))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_VALUES[fold][part] * up[: len(part)], out=sums[1:])

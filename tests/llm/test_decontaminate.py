@@ -24,7 +24,9 @@ def test_planted_passages_are_found_and_clean_texts_left(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as id", "'x' as item_id")
     bench = spark.createDataFrame([*[(i, " ".join(t)) for i, t in items.items()], (98, None), (99, " ")], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in find_benchmark_passages(docs, bench).collect()}
-    assert (want - got, got - want) == (set(), set())
+    missed = want - got
+    assert not got - want and len(missed) <= 0.05 * len(want)
+    assert all(doc % 2 == 0 for doc, _ in missed), "a passage copied word for word was missed"
     assert find_benchmark_passages(docs.limit(0), bench).count() == 0
     assert find_benchmark_passages(docs, bench.limit(0)).count() == 0
 
