@@ -169,7 +169,7 @@ def near_duplicate_groups(
         .groupBy("set_key")
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("shingles").alias("shingles"))
     )
-    spread = classes.select("set_key", "id", "n", F.explode("shingles").alias("shingle"))
+    spread = classes.select("set_key", F.explode("shingles").alias("shingle"))
     common = spread.groupBy("shingle").agg(F.count("*").alias("k"), F.min("set_key").alias("hub")).where("k > 1")
     # Sets so small that every partner's sketch is its whole set are held to the exact count.
     least = F.when(F.col("n") * 100 <= SKETCH * percent, F.ceil(F.col("n") * percent / 100)).otherwise(
@@ -178,7 +178,8 @@ def near_duplicate_groups(
     hubs = (
         spread.join(common.drop("k"), "shingle")
         .groupBy("set_key")
-        .agg(F.first("id").alias("id"), F.first("n").alias("n"), F.collect_list("hub").alias("hubs"))
+        .agg(F.collect_list("hub").alias("hubs"))
+        .join(classes.select("set_key", "id", "n"), "set_key")
         .where(F.size("hubs") >= least)
         .select("set_key", "id", "n", F.array_distinct("hubs").alias("hubs"))
         .checkpoint()

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qpulse.llm import bpe, decontaminate, forest, jaccard, language, lengths, toxicity
+from qpulse.llm import archive, bpe, decontaminate, forest, jaccard, language, lengths, pii, secrets, toxicity
+from qpulse.session import work_dir
 from qpulse.sources.tables import read_table
 
 
@@ -65,3 +66,21 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-identical embeddings that each vector belongs to."""
     return forest.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and report the records read back from them."""
+    pages = read_table(spark, root, "pages")
+    found = archive.read_archives(archive.write_archives(pages, work_dir(spark, "archives")))
+    refers_to = F.col("refers_to").cast("long").alias("refers_to")
+    return found.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of secrets in every document."""
+    return secrets.secret_report(secrets.find_secrets(read_table(spark, root, "documents")))
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    return pii.personal_data_report(pii.find_personal_data(read_table(spark, root, "documents")))

@@ -165,6 +165,20 @@ def train_toxicity(
     return ToxicityModel({f: float(w) for f, w in zip(features, weights, strict=True) if w}, bias)
 
 
+def _scorer(model: ToxicityModel):
+    """Function from a batch's string buffers to scores."""
+    number = {x: i for i, x in enumerate(model.weights)}
+    weights = np.array([*model.weights.values(), 0.0])
+    memo = WordMemo(lambda words: [[number[f] for f in features_of(letters_of(w)) if f in number] for w in words])
+
+    def score(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        row, feature = _present(memo, data, offsets)
+        logits = np.bincount(row, weights[feature], len(offsets) - 1) + model.bias
+        return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+
+    return score
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Chance that each whole text is toxic.
 
@@ -173,16 +187,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     a text without known features. Other columns are ignored. Nothing is
     shuffled.
     """
-    names, weights = list(model.weights), np.array([*model.weights.values(), 0.0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {x: i for i, x in enumerate(names)}
-        memo = WordMemo(lambda words: [[number[f] for f in features_of(letters_of(w)) if f in number] for w in words])
+        scorer = _scorer(model)
         for batch in batches:
             for part, data, offsets in text_slices(batch, "text"):
-                row, feature = _present(memo, data, offsets)
-                logits = np.bincount(row, weights[feature], part.num_rows) + model.bias
-                scores = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+                scores = scorer(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(scores), pa.array(scores >= 0.5).cast(pa.int32())], ["id", "score", "predicted"]
                 )
@@ -190,3 +200,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = T.StructType([docs.schema["id"]]).add("score", "double").add("predicted", T.IntegerType())
     return docs.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores below 0.5, with all their columns and without a shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _scorer(model)
+        for batch in batches:
+            for part, data, offsets in text_slices(batch, text_col):
+                yield part.filter(pa.array(scorer(data, offsets) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
