@@ -24,8 +24,10 @@ from tokenizers import Tokenizer
 
 from qpulse.llm.hashing import WordMemo, ragged_take, row_sums, text_slices
 
-CACHED_FRAGMENTS = 200_000
+CACHED_FRAGMENTS = 500_000
 SHORT = 40
+#: Printable ASCII and Latin-1 letters, whose lower case and normal form need no library.
+_LATIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 
 
 class BoundaryEncoder:
@@ -52,6 +54,14 @@ class BoundaryEncoder:
         self.joined = {x[i : i + 2] for x in plain for i in range(len(x) - 1)}
         self.tokens = {i: x for x, i in self.vocab.items()} | {i: x for x, i in self.special.items()}
         self.fragments: dict[tuple[str, bool], list[int]] = {}
+        self.letters = {chr(x): self.split(chr(x))[0][0] for x in range(0xDF, 0x100) if chr(x).isalpha()}
+        self.wide = str.maketrans(self.letters)
+
+    def latin_word(self, word: str) -> str | None:
+        """The one pre-token of a word of Latin letters only; null for any other word."""
+        if word.isalpha() and _LATIN.fullmatch(word):
+            return word.lower().translate(self.wide) if not word.isascii() else word.lower()
+        return None
 
     def cut(self, piece: str) -> list[str]:
         """Parts of a pre-token between which no merge is possible."""
@@ -60,6 +70,8 @@ class BoundaryEncoder:
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one pre-token."""
+        if (ids := self.fragments.get((piece, True))) is not None:
+            return ids
         out, parts = [], self.cut(piece)
         for i, part in enumerate(parts):
             key = (part, i == len(parts) - 1)
@@ -110,6 +122,10 @@ class BoundaryEncoder:
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a text without ASCII white space; special tokens named in it count as such."""
+        if (whole := self.latin_word(word)) is not None:
+            return self.encode_piece(whole)
+        if (head := self.latin_word(word[:-1])) is not None and word[-1] in ".,;:!?":
+            return self.encode_piece(head) + self.encode_piece(word[-1])
         out = []
         for part in self.special_parts.split(word) if self.special_parts and "<" in word else [word]:
             if part in self.special:
