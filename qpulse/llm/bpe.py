@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from qpulse.llm.hashing import WordMemo, ragged_take, row_sums, text_slices
 
-CACHED_FRAGMENTS = 500_000
+CACHED_FRAGMENTS = 150_000
 SHORT = 40
 #: Printable ASCII and Latin-1 letters, whose lower case and normal form need no library.
 _LATIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from qpulse.llm.hashing import Words, find_words, ragged_take, string_buffers, text_slices
 
 PASSAGE = 64
+SLICE = 2 << 20
 ITEMS_AT_ONCE = 20_000
 TELLING = 8
 
@@ -100,7 +101,7 @@ def _count_terms(terms: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holding, n = np.zeros(len(terms), np.int64), 0
         for batch in batches:
-            for _, data, offsets in text_slices(batch, "text"):
+            for _, data, offsets in text_slices(batch, "text", SLICE):
                 passage, term, starts = _passages(find_words(data, offsets, bare=True), terms, PASSAGE, PASSAGE)
                 pairs = np.unique(passage * len(terms) + term)
                 holding += np.bincount(pairs % len(terms), minlength=len(terms))
@@ -117,7 +118,7 @@ def _sketch_covariance(terms: np.ndarray, idf: np.ndarray, test: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, weighted = np.zeros(test.shape), test * idf[:, None]
         for batch in batches:
-            for _, data, offsets in text_slices(batch, "text"):
+            for _, data, offsets in text_slices(batch, "text", SLICE):
                 passage, term, _ = _passages(find_words(data, offsets, bare=True), terms, PASSAGE, PASSAGE)
                 own, sums = _project(passage, weighted[term])
                 order = np.argsort(term, kind="stable")
@@ -157,7 +158,7 @@ def _search(items: _Items, basis: np.ndarray, min_cosine: float, min_common: flo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, weighted = items.vectors(basis), basis * items.idf[:, None]
         for batch in batches:
-            for part, data, offsets in text_slices(batch, "text"):
+            for part, data, offsets in text_slices(batch, "text", SLICE):
                 words = find_words(data, offsets, bare=True)
                 passage, term, starts = _passages(words, items.terms, PASSAGE, PASSAGE // 2)
                 near, item_of = items.told(passage, term)

@@ -18,7 +18,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C13
 WINDOW = 1 << 18
 SLICE_BYTES = 8 << 20
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -126,12 +126,12 @@ def find_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True, bare: b
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Parts of a batch of about 8 MB of text (one row at least), with their string buffers."""
+def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of a batch of about ``size`` bytes of text (one row at least), with their string buffers."""
     data, offsets = string_buffers(batch.column(column))
     at = 0
     while at < batch.num_rows:
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         lo, hi = offsets[at], offsets[end]
         yield batch.slice(at, end - at), data[lo:hi], offsets[at : end + 1] - lo
         at = end

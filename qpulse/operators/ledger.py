@@ -49,7 +49,8 @@ def _present(v):
 
 
 def _string_list(v):
-    return _kind(v).isin("ARRAY<STRING>")
+    items = F.coalesce(F.try_variant_get(v, "$", "array<string>"), F.array().cast("array<string>"))
+    return _kind(v).isin("ARRAY<STRING>") & ~F.exists(items, lambda item: item.isNull())
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def validate_marked_states(validated: DataFrame) -> DataFrame:
     g = validated.filter(F.col("accepted") & (F.col("algorithm") == "grover"))
     targets = F.from_json(F.get_json_object("parameters", "$.marked_states"), "array<string>")
     g = g.withColumn("_t", targets).withColumn("_len", F.length(F.get(F.col("_t"), 0)))
-    bad = F.filter("_t", lambda t: (F.length(t) == 0) | ~t.rlike("^[01]+$") | (F.length(t) != F.col("_len")))
+    bad = F.filter("_t", lambda t: (F.length(t) == 0) | ~t.rlike(r"^[01]+\z") | (F.length(t) != F.col("_len")))
     return g.select(
         "request_id",
         F.size("_t").cast("int").alias("target_count"),

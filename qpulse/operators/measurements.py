@@ -39,7 +39,7 @@ def hamiltonian_terms(terms: DataFrame) -> DataFrame:
         lambda e: e["op"] != "I",
     )
     entries = F.when(n > 0, entries).otherwise(F.array().cast("array<struct<q:int,op:string>>"))
-    valid = label.rlike("^[IXYZ]*$") & (F.abs("coeff_imag") <= IMAG_TOLERANCE)
+    valid = label.rlike(r"^[IXYZ]*\z") & (F.abs("coeff_imag") <= IMAG_TOLERANCE)
     qubits = F.map_from_entries(entries)
     mask = F.aggregate(entries, F.lit(0).cast("long"), lambda acc, e: acc + F.pow(F.lit(2.0), e["q"]).cast("long"))
     return terms.select(

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qpulse.functions.columns import col, time_bucket
+from qpulse.session import ensure_checkpoint_dir
 
 DEFAULT_CHUNK_S = 3600
 DEFAULT_CHUNK_ROWS = 1 << 20
@@ -68,20 +69,30 @@ def running_moments(
         df.withColumn("_lc", F.count(x).over(before))
         .withColumn("_lmean", F.avg(x).over(before))
         .withColumn("_lm2", F.coalesce(F.var_pop(x).over(before) * F.col("_lc"), F.lit(0.0)))
+        .withColumn("_llow", F.min(x).over(before))
+        .withColumn("_lhigh", F.max(x).over(before))
     )
     summary = df.groupBy(*keys, chunk).agg(
-        F.count(x).alias("_n"), F.avg(x).alias("_mean"), F.coalesce(F.var_pop(x) * F.count(x), F.lit(0.0)).alias("_m2")
+        F.count(x).alias("_n"), F.avg(x).alias("_mean"), F.coalesce(F.var_pop(x) * F.count(x), F.lit(0.0)).alias("_m2"),
+        F.min(x).alias("_low"), F.max(x).alias("_high"),
     )
     earlier = _chunk_win(keys, chunk).rowsBetween(Window.unboundedPreceding, -1)
+    whole = _chunk_win(keys, chunk).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Sums run over distances from one mean of the key, so that close values do not cancel out.
+    summary = summary.withColumn("_c0", F.first("_mean", ignorenulls=True).over(whole)).withColumn("_d", F.col("_mean") - F.col("_c0"))
     carried = (
         summary.withColumn("_cn", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-        .withColumn("_cs", F.sum(F.col("_n") * F.col("_mean")).over(earlier))
-        .withColumn("_cq", F.sum(F.col("_m2") + F.col("_n") * F.col("_mean") * F.col("_mean")).over(earlier))
+        .withColumn("_cs", F.sum(F.col("_n") * F.col("_d")).over(earlier))
+        .withColumn("_cq", F.sum(F.col("_m2") + F.col("_n") * F.col("_d") * F.col("_d")).over(earlier))
+        .withColumn("_clow", F.min("_low").over(earlier))
+        .withColumn("_chigh", F.max("_high").over(earlier))
         .select(
             *keys,
             chunk,
             "_cn",
-            F.when(F.col("_cn") > 0, F.try_divide(F.col("_cs"), F.col("_cn"))).alias("_cmean"),
+            "_clow",
+            "_chigh",
+            F.when(F.col("_cn") > 0, F.col("_c0") + F.try_divide(F.col("_cs"), F.col("_cn"))).alias("_cmean"),
             F.when(F.col("_cn") > 0, F.greatest(F.col("_cq") - F.try_divide(F.col("_cs") * F.col("_cs"), F.col("_cn")), F.lit(0.0)))
             .otherwise(F.lit(0.0))
             .alias("_cm2"),
@@ -100,9 +111,12 @@ def running_moments(
         .when(F.col("_cn") == 0, F.col("_lm2"))
         .otherwise(F.col("_cm2") + F.col("_lm2") + F.try_divide(delta * delta * F.col("_cn") * F.col("_lc"), n))
     )
+    # Equal values have no spread, whatever the rounding of their sums.
+    low, high = F.least("_llow", "_clow"), F.greatest("_lhigh", "_chigh")
+    m2, mean = F.when(low == high, F.lit(0.0)).otherwise(m2), F.when(low == high, low).otherwise(mean)
     return j.withColumn(f"{prefix}_count", n.cast("long")).withColumn(f"{prefix}_mean", mean).withColumn(
         f"{prefix}_m2", m2
-    ).drop("_lc", "_lmean", "_lm2", "_cn", "_cmean", "_cm2")
+    ).drop("_lc", "_lmean", "_lm2", "_cn", "_cmean", "_cm2", "_llow", "_lhigh", "_clow", "_chigh")
 
 
 def rolling_last_n(
@@ -324,10 +338,12 @@ def global_position(df: DataFrame, order: Sequence[str | Column], out: str = "po
 
     The table is range-partitioned on the order (sampled bounds, so partitions
     are balanced), numbered within each range, and offset by the sizes of the
-    earlier ranges; only the per-range sizes meet in one place.
+    earlier ranges; only the per-range sizes meet in one place. The ranges are
+    written to the checkpoint folder first: sampling again would draw other bounds.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     cols = [col(o) for o in order]
-    d = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id())
+    d = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id()).checkpoint()
     d = d.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
     sizes = d.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

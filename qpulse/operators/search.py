@@ -12,7 +12,6 @@ inside each band bucket, followed by an exact re-rank.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -29,90 +28,100 @@ HASH_MODEL = "qpulse-token-hash-384"
 
 # --- canonical text -------------------------------------------------------------
 
-def _scalar(v) -> str | None:
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return "True" if v else "False"
-    if isinstance(v, (dict, list)):
-        return json.dumps(v, sort_keys=True, separators=(",", ":"), ensure_ascii=True)
-    if isinstance(v, float):
-        return repr(v)
-    return str(v)
-
-
-def _obj(text) -> dict:
-    if text is None:
-        return {}
-    try:
-        v = json.loads(text)
-    except (TypeError, ValueError):
-        return {}
-    return v if isinstance(v, dict) else {}
-
-
-def canonical_lines(algorithm, status, parameters, result, error) -> str:
-    """Stable 'Label: value' text of one experiment, without ids or timestamps."""
-    p, r = _obj(parameters), _obj(result)
-    lines: list[tuple[str, object]] = [("Algorithm", algorithm), ("Status", status)]
-    if algorithm == "vqe":
-        mol = p.get("molecule") or r.get("molecule") or "h2"
-        lines += [
-            ("Molecule", mol),
-            ("Shots", p.get("shots")),
-            ("Maximum optimizer iterations", p.get("max_iterations")),
-            ("Energy (Ha)", r.get("energy")),
-            ("Optimizer iterations", r.get("iterations")),
-            ("Converged", r.get("converged")),
-        ]
-        hist = r.get("history")
-        energies = []
-        if isinstance(hist, list):
-            energies = [h.get("energy") for h in hist if isinstance(h, dict) and h.get("energy") is not None]
-        if energies:
-            lines += [
-                ("Initial energy (Ha)", energies[0]),
-                ("Best energy (Ha)", min(energies)),
-                ("Energy trajectory (Ha)", energies),
-            ]
-    elif algorithm in ("grover", "sat_grover"):
-        lines += [
-            ("Shots", p.get("shots")),
-            ("Marked states", p.get("marked_states")),
-            ("Boolean expression", p.get("expression")),
-            ("Measurement counts", r.get("counts")),
-        ]
-    elif algorithm == "qpe":
-        lines += [
-            ("True phase", p.get("phi")),
-            ("Counting qubits", p.get("num_counting_qubits")),
-            ("Shots", p.get("shots")),
-            ("Estimated phase", r.get("estimated_phase")),
-            ("Measurement counts", r.get("counts")),
-        ]
-    else:
-        lines += [("Parameters", p), ("Result", r)]
-    if error:
-        lines.append(("Error", error))
-    out = []
-    for label, value in lines:
-        text = _scalar(value)
-        if text is not None:
-            out.append(f"{label}: {text}")
-    return "\n".join(out)
-
-
-def _canonical_batch(alg: pd.Series, status: pd.Series, params: pd.Series, result: pd.Series, error: pd.Series) -> pd.Series:
-    return pd.Series([canonical_lines(*row) for row in zip(alg, status, params, result, error)])
+#: Lines of the text per algorithm: label, stored JSON column and field.
+TEXT_FIELDS = {
+    "vqe": [
+        ("Shots", "parameters", "shots"),
+        ("Maximum optimizer iterations", "parameters", "max_iterations"),
+        ("Energy (Ha)", "result", "energy"),
+        ("Optimizer iterations", "result", "iterations"),
+        ("Converged", "result", "converged"),
+    ],
+    "grover": [
+        ("Shots", "parameters", "shots"),
+        ("Marked states", "parameters", "marked_states"),
+        ("Boolean expression", "parameters", "expression"),
+        ("Measurement counts", "result", "counts"),
+    ],
+    "qpe": [
+        ("True phase", "parameters", "phi"),
+        ("Counting qubits", "parameters", "num_counting_qubits"),
+        ("Shots", "parameters", "shots"),
+        ("Estimated phase", "result", "estimated_phase"),
+        ("Measurement counts", "result", "counts"),
+    ],
+}
+#: Marks text that was a number; a private-use character, so that no stored text has it.
+_NUMBER = "\ue000"
+
+
+def _parsed(text: Column) -> Column:
+    """JSON with its numbers turned into marked text, so that they keep the form they were written in."""
+    outside = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+    return F.try_parse_json(F.regexp_replace(text, outside, f'$1"{_NUMBER}$2"'))
+
+
+def _ascii(text: Column) -> Column:
+    """Text with every character beyond ASCII as a JSON escape."""
+    unit = lambda code: F.concat(F.lit("\\u"), F.lpad(F.lower(F.hex(code)), 4, "0"))
+
+    def escape(c: Column) -> Column:
+        code = F.ascii(c)
+        high, low = F.lit(0xD800) + F.shiftright(code - 65536, 10), F.lit(0xDC00) + (code - 65536).bitwiseAND(1023)
+        return F.when(code < 128, c).when(code < 65536, unit(code)).otherwise(F.concat(unit(high), unit(low)))
+
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.array_join(F.transform(F.split(text, ""), escape), "")).otherwise(text)
+
+
+def _printed(value: Column) -> Column:
+    """A JSON value as text: strings raw, truth values capitalised, lists and objects with sorted keys."""
+    kind, text = F.schema_of_variant(value), value.cast("string")
+    nested = _ascii(F.regexp_replace(text, f'"{_NUMBER}([^"]*)"', "$1"))
+    return (
+        F.when(kind == "VOID", F.lit(None))
+        .when(kind == "BOOLEAN", F.initcap(text))
+        .when(kind.rlike("^(ARRAY|OBJECT)"), nested)
+        .otherwise(F.ltrim(text, F.lit(_NUMBER)))
+    )
+
+
+def _line(label: str, text: Column) -> Column:
+    return F.concat(F.lit(f"{label}: "), text)
 
 
 def canonical_text(experiments: DataFrame) -> DataFrame:
-    """``experiment_id, content`` per ledger row (an Arrow-batched formatter)."""
-    udf = pandas_udf(_canonical_batch, "string")
-    return experiments.select(
-        F.col("id").alias("experiment_id"),
-        udf(F.col("algorithm"), F.col("status"), F.col("parameters"), F.col("result"), F.col("error")).alias("content"),
+    """``experiment_id, content``: stable 'Label: value' lines per run, without ids or times.
+
+    Fields that are null or absent have no line, so equal requests with equal
+    outcomes give equal texts whatever the key order of the stored JSON.
+    """
+    docs = experiments.select(
+        "id", "algorithm", "status", "error", _parsed(F.col("parameters")).alias("parameters"), _parsed(F.col("result")).alias("result")
+    )
+    field = lambda source, name: _printed(F.try_variant_get(F.col(source), f"$.{name}", "variant"))
+    whole = lambda source: F.when(F.schema_of_variant(source).startswith("OBJECT"), _printed(F.col(source))).otherwise("{}")
+    history = F.try_variant_get("result", "$.history", "array<variant>")
+    energies = F.filter(F.transform(history, lambda h: _printed(F.try_variant_get(h, "$.energy", "variant"))), lambda e: e.isNotNull())
+    lowest = F.array_min(F.transform(energies, lambda e: F.struct(e.try_cast("double").alias("value"), e.alias("text"))))["text"]
+    molecule = F.coalesce(*[F.nullif(field(source, "molecule"), F.lit("")) for source in ("parameters", "result")], F.lit("h2"))
+    lines = {name: [_line(label, field(source, key)) for label, source, key in fields] for name, fields in TEXT_FIELDS.items()}
+    lines["vqe"] = [
+        _line("Molecule", molecule),
+        *lines["vqe"],
+        _line("Initial energy (Ha)", F.get(energies, F.lit(0))),
+        _line("Best energy (Ha)", lowest),
+        _line("Energy trajectory (Ha)", F.when(F.size(energies) > 0, F.concat(F.lit("["), F.array_join(energies, ","), F.lit("]")))),
+    ]
+    joined = {name: F.concat_ws("\n", *own) for name, own in lines.items()}
+    body = (
+        F.when(F.col("algorithm") == "vqe", joined["vqe"])
+        .when(F.col("algorithm").isin("grover", "sat_grover"), joined["grover"])
+        .when(F.col("algorithm") == "qpe", joined["qpe"])
+        .otherwise(F.concat_ws("\n", _line("Parameters", whole("parameters")), _line("Result", whole("result"))))
     )
+    parts = [_line("Algorithm", F.col("algorithm")), _line("Status", F.col("status")), F.nullif(body, F.lit(""))]
+    content = F.concat_ws("\n", *parts, _line("Error", F.nullif(F.col("error"), F.lit(""))))
+    return docs.select(F.col("id").alias("experiment_id"), content.alias("content"))
 
 
 # --- embeddings -------------------------------------------------------------------

@@ -57,7 +57,8 @@ TASK_KEYS = ["algorithm", "experiment_id", "params"]
 
 def _task_shape(tasks: DataFrame) -> DataFrame:
     keys = F.array_sort(F.json_object_keys("body"))
-    ok = keys.isNotNull() & (keys == F.array(*[F.lit(k) for k in TASK_KEYS]))
+    # The whole body must parse: key extraction alone overlooks text after the object.
+    ok = F.try_parse_json("body").isNotNull() & keys.isNotNull() & (keys == F.array(*[F.lit(k) for k in TASK_KEYS]))
     return tasks.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 

@@ -66,8 +66,6 @@ def health_processor(
     z: float = DRIFT_Z,
     z_breach: int = DRIFT_BREACH,
     z_recovery: int = DRIFT_RECOVERY,
-    size_s: int = 60,
-    expire_s: int = 300,
 ):
     """The per-backend state machine for ``applyInPandasWithState``."""
 
@@ -78,9 +76,6 @@ def health_processor(
         else:
             recent, win_us, win_sum, win_count = [], None, 0.0, 0
             a_level, a_b, a_r, d_level, d_b, d_r, cnt, mean, m2 = "ok", 0, 0, "ok", 0, 0, 0, 0.0, 0.0
-        if state.hasTimedOut:
-            state.update((json.dumps(recent), None, 0.0, 0, a_level, a_b, a_r, d_level, d_b, d_r, cnt, mean, m2))
-            return
         batch = [f for f in frames if len(f)]
         if not batch:
             return
@@ -117,28 +112,29 @@ def health_processor(
                 )
             )
         state.update((json.dumps(recent), win_us, win_sum, win_count, a_level, a_b, a_r, d_level, d_b, d_r, cnt, mean, m2))
-        if win_us is not None:
-            state.setTimeoutTimestamp(int(win_us // 1000) + (size_s + expire_s) * 1000)
         cols = [c.split(" ")[0] for c in HEALTH_OUTPUT.split(", ")]
         yield pd.DataFrame(out, columns=cols)
 
     return run
 
 
-def health_stream(valid: DataFrame, size_s: int = 60, expire_s: int = 300, **limits) -> DataFrame:
-    """Apply the per-backend processor to a (streaming or batch) frame of valid probes."""
+def health_stream(valid: DataFrame, size_s: int = 60, **limits) -> DataFrame:
+    """Apply the per-backend processor to a (streaming or batch) frame of valid probes.
+
+    There is no watermark: rows that arrive late count like any others. State
+    needs no expiry, as it holds one row of fixed size per backend.
+    """
     d = (
         valid.withColumn("window_start", window_start("received_at", size_s))
         .withColumn("ws_us", F.unix_micros("window_start"))
-        .withWatermark("received_at", "0 seconds")
         .select("seq", "backend_name", "time", "received_at", "error_rate", "window_start", "ws_us")
     )
     return d.groupBy("backend_name").applyInPandasWithState(
-        health_processor(size_s=size_s, expire_s=expire_s, **limits),
+        health_processor(**limits),
         HEALTH_OUTPUT,
         HEALTH_STATE,
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.NoTimeout,
     )
 
 

@@ -174,9 +174,13 @@ def run_calibration_state_refresh(spark: SparkSession, root: str, out: str, prev
 
 # --- optimizer telemetry ---------------------------------------------------------------
 
-def _dedupe_stream(raw: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Exact replays share ``seq`` and arrival time; drop them with bounded state."""
-    return raw.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["seq"])
+def _dedupe_stream(raw: DataFrame) -> DataFrame:
+    """Drop exact replays, which share ``seq``, however late they or other messages come.
+
+    The state keeps the ``seq`` of every message: a watermark would bound it but
+    lose late messages. Large deployments keep it on disk with the RocksDB state store.
+    """
+    return raw.dropDuplicates(["seq"])
 
 
 def run_iteration_ingest(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> dict[str, str]:
@@ -194,7 +198,7 @@ def run_vqe_window_metrics(spark: SparkSession, root: str, out: str, max_files:
     """Progressive per-run window snapshots over arrival windows, appended to the
     window table and published keyed by experiment."""
     usable = usable_iterations(_dedupe_stream(read_stream(spark, root, "iteration_events", max_files)), dedupe=False)
-    snaps = vqe_window_stream(usable, watermark=False)
+    snaps = vqe_window_stream(usable)
     paths = {"snapshots": os.path.join(out, "vqe_window_metrics"), "messages": os.path.join(out, "topics", "vqe-window-metrics")}
     writer = _batch_writer(
         spark,

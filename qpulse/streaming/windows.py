@@ -27,7 +27,7 @@ SNAPSHOT = (
 WINDOW_STATE = "n long, sum_e double, min_e double, sum_q double, sum_c double, retries long, trips long"
 
 
-def window_processor(size_s: int = 60, expire_s: int = 300):
+def window_processor(size_s: int = 60, idle_s: int = 86_400):
     def run(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
@@ -52,21 +52,19 @@ def window_processor(size_s: int = 60, expire_s: int = 300):
                  avg_q / avg_c if avg_c > 0 else 0.0, retries, trips)
             )
         state.update((n, sum_e, min_e, sum_q, sum_c, retries, trips))
-        state.setTimeoutTimestamp(int(rows["ws_us"].iloc[0] // 1000) + (size_s + expire_s) * 1000)
+        state.setTimeoutDuration(idle_s * 1000)
         yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in SNAPSHOT.split(", ")])
 
     return run
 
 
-def vqe_window_stream(usable: DataFrame, size_s: int = 60, expire_s: int = 300, watermark: bool = True) -> DataFrame:
+def vqe_window_stream(usable: DataFrame, size_s: int = 60, idle_s: int = 86_400) -> DataFrame:
     """One snapshot per usable message over its run's arrival window so far.
 
-    Pass ``watermark=False`` when the input already carries a watermark on
-    ``received_at`` (for example from deduplication); the timeout uses it.
+    A window's state goes once no message came for ``idle_s`` seconds of running
+    time. There is no watermark, so late messages are never filtered out.
     """
     d = usable.withColumn("window_start", window_start("received_at", size_s)).withColumn("ws_us", F.unix_micros("window_start"))
-    if watermark:
-        d = d.withWatermark("received_at", "0 seconds")
     d = (
         d.select(
             "seq", "experiment_id", "received_at", "window_start", "ws_us", "energy", "quantum_time_s",
@@ -74,5 +72,5 @@ def vqe_window_stream(usable: DataFrame, size_s: int = 60, expire_s: int = 300,
         )
     )
     return d.groupBy("experiment_id", "window_start").applyInPandasWithState(
-        window_processor(size_s, expire_s), SNAPSHOT, WINDOW_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        window_processor(size_s, idle_s), SNAPSHOT, WINDOW_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )

@@ -44,53 +44,38 @@ LEDGER_SCHEMA = (
 )
 
 
-def _seed(spark):
-    # A three-row ledger made up for the test.
-    rows = [
-        ("a", "grover", "completed", T0, T0 + dt.timedelta(seconds=5), None, None, None),
-        ("b", "vqe", "queued", T0 + dt.timedelta(seconds=10), None, None, None, None),
-        ("c", "grover", "failed", T0 + dt.timedelta(seconds=20), None, None, None, None),
-    ]
+def _runs(spark, *runs):
+    """Ledger rows from (id, algorithm, status, minutes after the start)."""
+    rows = [(i, algorithm, status, T0 + dt.timedelta(minutes=m), None, None, None, None) for i, algorithm, status, m in runs]
     return spark.createDataFrame(rows, LEDGER_SCHEMA)
 
 
-def test_listing_filter_and_stats_golden(spark):
-    seed = _seed(spark)
-    assert [r.id for r in ledger.list_experiments(seed).orderBy("position").collect()] == ["c", "b", "a"]
-    assert [r.id for r in ledger.list_experiments(seed, "asc").orderBy("position").collect()] == ["a", "b", "c"]
-    with pytest.raises(ValueError):
-        ledger.list_experiments(seed, "sideways")
-    assert [r.id for r in ledger.filter_experiments(seed, algorithm="vqe").collect()] == ["b"]
-    assert [r.id for r in ledger.filter_experiments(seed, status="failed").collect()] == ["c"]
-    assert [r.id for r in ledger.filter_experiments(seed, "grover", "completed").collect()] == ["a"]
-    stats = [(r.algorithm, r.status, r["count"]) for r in ledger.experiment_stats(seed).orderBy("position").collect()]
-    assert stats == [("grover", "completed", 1), ("grover", "failed", 1), ("vqe", "queued", 1)]
-    empty = seed.limit(0)
-    assert ledger.experiment_stats(empty).count() == 0
-    totals = ledger.status_totals(empty).collect()
-    assert [(r.status, r["count"], r.is_total) for r in totals] == [(None, 0, True)]
-
-
-def test_apply_results_golden(spark):
-    seed = _seed(spark)
-    # Result messages made up for the test, including an unknown id and status.
-    msgs = spark.createDataFrame(
-        [
-            (1, T0 + dt.timedelta(seconds=30), "b", "completed", '{"energy": -1.1}', None),
-            (2, T0 + dt.timedelta(seconds=31), "c", "waiting_for_calibration", None, None),
-            (3, T0 + dt.timedelta(seconds=32), "zzz", "completed", None, None),
-            (4, T0 + dt.timedelta(seconds=33), "a", "failed", None, "boom"),
-            (5, T0 + dt.timedelta(seconds=34), "a", "queued", None, None),
-        ],
-        "seq long, received_at timestamp, experiment_id string, status string, result string, error string",
-    )
-    got = {r.id: r for r in ledger.apply_results(seed, msgs).collect()}
-    assert got["b"].status == "completed" and got["b"].completed_at is not None and got["b"].error is None
-    assert json.loads(got["b"].result) == {"energy": -1.1}
-    assert got["c"].status == "waiting_for_calibration" and got["c"].completed_at is None
-    assert got["a"].status == "failed" and got["a"].error == "boom" and got["a"].result is None
-    ignored = {r.seq: r.reason for r in ledger.ignored_results(seed, msgs).collect()}
-    assert ignored == {3: "unknown_experiment", 5: "unknown_status"}
+def test_positions_cover_a_table_of_many_ranges(spark):
+    """Times repeat, so only the id decides between them; written rows are counted, not the plan."""
+    runs = [(f"run-{k:05d}", "qpe", "queued", k * 7919 % 500) for k in range(5000)]
+    for direction in ("asc", "desc"):
+        rows = ledger.list_experiments(_runs(spark, *runs).repartition(7), direction).collect()
+        assert sorted(r.position for r in rows) == list(range(1, 5001))
+        times = [r.submitted_at for r in sorted(rows, key=lambda r: r.position)]
+        assert times == sorted(times, reverse=direction == "desc")
+
+
+def test_counts_and_filters_agree_with_each_other(spark):
+    runs = [(f"{a}-{s}-{k}", a, s, k) for a, n in (("qpe", 2), ("vqe", 3)) for s in ("queued", "completed") for k in range(n)]
+    data = _runs(spark, *runs)
+    for row in ledger.experiment_stats(data).collect():
+        assert row["count"] == ledger.filter_experiments(data, row.algorithm, row.status).count() == (2 if row.algorithm == "qpe" else 3)
+    assert {(r.status, r["count"]) for r in ledger.status_totals(data).collect()} == {("queued", 5), ("completed", 5), (None, 10)}
+
+
+def test_last_message_of_a_run_decides(spark):
+    data = _runs(spark, ("done", "qpe", "queued", 0), ("reopened", "vqe", "queued", 1), ("silent", "vqe", "queued", 2))
+    sent = [("done", "failed", "lost"), ("done", "completed", None), ("reopened", "completed", None), ("reopened", "waiting_for_calibration", None), ("nobody", "failed", None), ("silent", "paused", None)]
+    rows = [(k, T0 + dt.timedelta(hours=1, seconds=k), i, s, None, e) for k, (i, s, e) in enumerate(sent)]
+    messages = spark.createDataFrame(rows, "seq long, received_at timestamp, experiment_id string, status string, result string, error string")
+    got = {r.id: (r.status, r.completed_at is not None) for r in ledger.apply_results(data, messages).collect()}
+    assert got == {"done": ("completed", True), "reopened": ("waiting_for_calibration", False), "silent": ("queued", False)}
+    assert {r.seq: r.reason for r in ledger.ignored_results(data, messages).collect()} == {4: "unknown_experiment", 5: "unknown_status"}
 
 
 def test_validate_requests_golden(spark):
@@ -100,6 +85,7 @@ def test_validate_requests_golden(spark):
         "no_targets": '{"algorithm": "grover"}',
         "empty_targets": '{"algorithm": "grover", "marked_states": []}',
         "unknown": '{"algorithm": "shor"}',
+        "null_target": '{"algorithm": "grover", "marked_states": ["01", null]}',
         "shots0": '{"algorithm": "grover", "marked_states": ["01"], "shots": 0}',
         "shots_big": '{"algorithm": "grover", "marked_states": ["01"], "shots": 1000000}',
         "shots_text": '{"algorithm": "grover", "marked_states": ["01"], "shots": "5"}',

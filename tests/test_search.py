@@ -61,18 +61,21 @@ def test_embedding_laws(spark):
     assert rows["a"].embedding == rows["b"].embedding
 
 
-def test_canonical_text_golden():
-    # A made-up lih run for the test.
-    text = search.canonical_lines(
-        "vqe", "completed", '{"molecule": "lih", "shots": 8192}', '{"history": [{"energy": -7.1}, {"energy": -7.8}, {"energy": -7.86}]}', None
-    )
-    assert "Best energy (Ha): -7.86" in text
-    assert "Energy trajectory (Ha): [-7.1,-7.8,-7.86]" in text
-    assert text.startswith("Algorithm: vqe\nStatus: completed\nMolecule: lih")
-    a = search.canonical_lines("grover", "completed", '{"marked_states": ["01"]}', '{"counts": {"01": 5, "00": 1}}', None)
-    b = search.canonical_lines("grover", "completed", '{"marked_states": ["01"]}', '{"counts": {"00": 1, "01": 5}}', None)
-    assert a == b and "Measurement counts: {\"00\":1,\"01\":5}" in a
-    assert search.canonical_lines("qpe", "failed", None, None, "boom").endswith("Error: boom")
+def test_canonical_text_keeps_numbers_and_sorts_keys(spark):
+    """Runs made up for the test, with numbers and strings that are easily reprinted differently."""
+    runs = [
+        ("v", "vqe", "completed", '{"shots": 1E3, "molecule": ""}', '{"converged": true, "energy": 1.10, "history": [{"energy": -2.50}, {}, {"energy": -10.0}, {"energy": null}]}', ""),
+        ("g", "sat_grover", "completed", '{"expression": "a, 1 & \\"b\\""}', '{"counts": {"11": 2, "00": 30}}', None),
+        ("x", "annealing", "failed", '{"z": "é", "a": [1, false]}', None, "no such solver"),
+    ]
+    data = spark.createDataFrame(runs, "id string, algorithm string, status string, parameters string, result string, error string")
+    got = {r.experiment_id: r.content.split("\n") for r in search.canonical_text(data).collect()}
+    assert got["v"] == [
+        "Algorithm: vqe", "Status: completed", "Molecule: h2", "Shots: 1E3", "Energy (Ha): 1.10", "Converged: True",
+        "Initial energy (Ha): -2.50", "Best energy (Ha): -10.0", "Energy trajectory (Ha): [-2.50,-10.0]",
+    ]
+    assert got["g"][2:] == ['Boolean expression: a, 1 & "b"', 'Measurement counts: {"00":30,"11":2}']
+    assert got["x"][2:] == ['Parameters: {"a":[1,false],"z":"\\u00e9"}', "Result: {}", "Error: no such solver"]
 
 
 def test_upsert_embeddings_keeps_created_at(spark):
