@@ -7,9 +7,8 @@ streaks, the drift baseline (count, mean, M2) and the drift level and streaks -
 and steps it once per probe in ``seq`` (arrival) order. One row per probe is
 emitted with every derived value; the jobs below select from it.
 
-Window state expires ``expire_s`` after its window ends through an event-time
-timeout on ``received_at``; expiry clears only the window fields, never the
-alert, drift or rolling state.
+There is no watermark and no timeout, so no probe is filtered out however late
+its file comes.
 """
 
 from __future__ import annotations

@@ -3,9 +3,7 @@
 Messages are keyed by ``(experiment_id, window_start)`` where the window is the
 60 s arrival window of ``received_at``. Each key's state holds running sums,
 the minimum energy and the counts; one snapshot is emitted per message in
-``seq`` order. An event-time timeout removes a window's state ``expire_s``
-after the window ends; since arrival times only grow, no later message can
-belong to an expired window.
+``seq`` order.
 """
 
 from __future__ import annotations
@@ -27,11 +25,8 @@ SNAPSHOT = (
 WINDOW_STATE = "n long, sum_e double, min_e double, sum_q double, sum_c double, retries long, trips long"
 
 
-def window_processor(size_s: int = 60, idle_s: int = 86_400):
+def window_processor(size_s: int = 60):
     def run(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         batch = [f for f in frames if len(f)]
         if not batch:
             return
@@ -52,17 +47,16 @@ def window_processor(size_s: int = 60, idle_s: int = 86_400):
                  avg_q / avg_c if avg_c > 0 else 0.0, retries, trips)
             )
         state.update((n, sum_e, min_e, sum_q, sum_c, retries, trips))
-        state.setTimeoutDuration(idle_s * 1000)
         yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in SNAPSHOT.split(", ")])
 
     return run
 
 
-def vqe_window_stream(usable: DataFrame, size_s: int = 60, idle_s: int = 86_400) -> DataFrame:
+def vqe_window_stream(usable: DataFrame, size_s: int = 60) -> DataFrame:
     """One snapshot per usable message over its run's arrival window so far.
 
-    A window's state goes once no message came for ``idle_s`` seconds of running
-    time. There is no watermark, so late messages are never filtered out.
+    There is no watermark, so late messages are never filtered out; a window's
+    few sums stay in the state store for them.
     """
     d = usable.withColumn("window_start", window_start("received_at", size_s)).withColumn("ws_us", F.unix_micros("window_start"))
     d = (
@@ -72,5 +66,5 @@ def vqe_window_stream(usable: DataFrame, size_s: int = 60, idle_s: int = 86_400)
         )
     )
     return d.groupBy("experiment_id", "window_start").applyInPandasWithState(
-        window_processor(size_s, idle_s), SNAPSHOT, WINDOW_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
+        window_processor(size_s), SNAPSHOT, WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
     )
