@@ -11,13 +11,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qpulse.llm.bpe import encoded_lengths
+from qpulse.session import ensure_checkpoint_dir
 
 BLOCK = 1024
 
 
 def length_histogram(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
-    """One row per encoded length that occurs: ``n_tokens`` and ``n_docs``."""
-    return encoded_lengths(docs, tokenizer_path, text_col).groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    """One row per encoded length that occurs: ``n_tokens`` and ``n_docs``.
+
+    The histogram is written to the checkpoint folder, so that totals which read
+    it several times encode the corpus once.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    lengths = encoded_lengths(docs, tokenizer_path, text_col)
+    return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")).checkpoint()
 
 
 def context_totals(histogram: DataFrame) -> DataFrame:
