@@ -131,24 +131,12 @@ def gate_history(
     )
 
 
-def gate_wait_outcome(
-    history: DataFrame,
-    valid_probes: DataFrame,
-    delay_s: int = 5,
-    attempts: int = 12,
-    freshness_s: int = FRESHNESS_S,
-    reject_rate: float = REJECT_RATE,
-) -> DataFrame:
-    """For first deliveries told to wait: the first of ``attempts`` ticks,
-    ``delay_s`` apart, whose newest probe allows or rejects; else ``timeout``.
+def _arriving(waiting: DataFrame, valid_probes: DataFrame, budget_us: int) -> DataFrame:
+    """Probes of each waiting task's backend within the budget after it: ``seq``, ``_r``, ``_p``.
 
-    Only two kinds of probe can decide a tick: the one the task already saw
-    (from the replay) and probes that arrive within the budget after it. The
-    latter are found with an equi-join on (backend, budget-sized time bucket)
-    plus a range check, so no task scans the backend's whole history.
+    An equi-join on (backend, budget-sized time bucket) plus a range check, so no
+    task scans the backend's whole history.
     """
-    budget_us = delay_s * attempts * 1_000_000
-    waiting = history.filter((F.col("delivery_attempt") == 0) & (F.col("decision") == WAIT))
     r_us = F.unix_micros("received_at")
     task_buckets = waiting.select(
         "seq", "backend_name", r_us.alias("_r"),
@@ -160,9 +148,62 @@ def gate_wait_outcome(
         F.unix_micros("time").alias("_pt"),
         F.struct(F.col("time").alias("t"), F.col("seq").alias("s"), F.col("error_rate").alias("rate")).alias("_p"),
     )
-    arriving = task_buckets.join(probe_buckets, ["backend_name", "_bucket"]).filter(
+    return task_buckets.join(probe_buckets, ["backend_name", "_bucket"]).filter(
         (F.col("_pt") > F.col("_r")) & (F.col("_pt") <= F.col("_r") + F.lit(budget_us))
     ).select("seq", "_r", "_p")
+
+
+def _waiting(history: DataFrame) -> DataFrame:
+    return history.filter((F.col("delivery_attempt") == 0) & (F.col("decision") == WAIT))
+
+
+def gate_wait_probe_arrivals(
+    history: DataFrame, valid_probes: DataFrame, delay_s: int = 5, attempts: int = 12, reject_rate: float = REJECT_RATE
+) -> DataFrame:
+    """Every probe that arrived while a task waited, with the decision it would give.
+
+    ``tick_s`` is when the gate looks next, and ``deciding`` marks the probe that
+    settled the task (see ``gate_wait_outcome``). Tasks without rows timed out.
+    """
+    waiting = _waiting(history)
+    outcome = gate_wait_outcome(history, valid_probes, delay_s, attempts, reject_rate=reject_rate)
+    settled = outcome.filter("probe_seq is not null").select("seq", "probe_seq", F.lit(True).alias("_settled"))
+    after = F.unix_micros("_p.t") - F.col("_r")
+    rows = _arriving(waiting, valid_probes, delay_s * attempts * 1_000_000).select(
+        "seq",
+        F.col("_p.s").alias("probe_seq"),
+        F.col("_p.t").alias("probe_time"),
+        (after / 1_000_000).alias("arrived_after_s"),
+        (F.ceil(after / (delay_s * 1_000_000)) * delay_s).cast("int").alias("tick_s"),
+        F.col("_p.rate").alias("error_rate"),
+        F.when(F.col("_p.rate") >= reject_rate, "reject").otherwise("allow").alias("decision"),
+    )
+    return (
+        waiting.select("seq", "experiment_id", "backend_name")
+        .join(rows, "seq")
+        .join(settled, ["seq", "probe_seq"], "left")
+        .withColumn("deciding", F.coalesce("_settled", F.lit(False)))
+        .drop("_settled")
+    )
+
+
+def gate_wait_outcome(
+    history: DataFrame,
+    valid_probes: DataFrame,
+    delay_s: int = 5,
+    attempts: int = 12,
+    freshness_s: int = FRESHNESS_S,
+    reject_rate: float = REJECT_RATE,
+) -> DataFrame:
+    """For first deliveries told to wait: the first of ``attempts`` ticks,
+    ``delay_s`` apart, whose newest probe allows or rejects; else ``timeout``.
+
+    Only two kinds of probe can decide a tick: the one the task already saw
+    (from the replay) and probes that arrive within the budget after it.
+    """
+    waiting = _waiting(history)
+    r_us = F.unix_micros("received_at")
+    arriving = _arriving(waiting, valid_probes, delay_s * attempts * 1_000_000)
     seen = waiting.filter(F.col("probe_seq").isNotNull()).select(
         "seq", r_us.alias("_r"),
         F.struct(F.col("probe_time").alias("t"), F.col("probe_seq").alias("s"), F.col("error_rate").alias("rate")).alias("_p"),

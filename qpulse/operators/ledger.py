@@ -201,6 +201,24 @@ def upsert_experiments(current: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(changes.select(*LEDGER_COLUMNS))
 
 
+def fail_unqueued(registered: DataFrame, failures: DataFrame) -> DataFrame:
+    """Registered experiments, failed at once where their task could not be published.
+
+    ``failures`` has ``request_id``, ``failed_at`` and the broker's ``error``; the
+    first failure of a request counts. Without this the run would stay queued forever.
+    """
+    first = failures.groupBy(F.col("request_id").alias("id")).agg(F.min(F.struct("failed_at", "error")).alias("_failure"))
+    failed = F.col("_failure").isNotNull()
+    error = F.concat(F.lit("failed to enqueue: "), F.coalesce("_failure.error", F.lit("")))
+    return (
+        registered.join(first, "id", "left")
+        .withColumn("status", F.when(failed, "failed").otherwise(F.col("status")))
+        .withColumn("completed_at", F.when(failed, F.col("_failure.failed_at")).otherwise(F.col("completed_at")))
+        .withColumn("error", F.when(failed, error).otherwise(F.col("error")))
+        .select(*LEDGER_COLUMNS)
+    )
+
+
 def task_messages_for(registered: DataFrame) -> DataFrame:
     """One task message per registered experiment: ``{experiment_id, algorithm, params}``."""
     return registered.select(
@@ -300,6 +318,42 @@ def list_experiments(experiments: DataFrame, sort: str = "desc") -> DataFrame:
     return d.select("position", "id", "algorithm", "status", "submitted_at", "completed_at")
 
 
+def unfinished_experiments(experiments: DataFrame, tasks: DataFrame, messages: DataFrame) -> DataFrame:
+    """Why each experiment that neither completed nor failed is unfinished.
+
+    ``tasks`` are well-formed task messages. In order: a terminal result arrived
+    but the ledger missed it, the run waits for calibration, its task was never
+    enqueued, or no answer came. Both message tables are folded to a row per
+    experiment before the joins.
+    """
+    sent = tasks.groupBy(F.col("experiment_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("_deliveries"), F.max_by(F.struct("backend_name", "received_at"), "seq").alias("_sent")
+    )
+    answered = (
+        messages.filter(F.col("status").isin(*APPLIED_STATUSES))
+        .groupBy(F.col("experiment_id").alias("id"))
+        .agg(F.max_by("status", "seq").alias("last_result_status"))
+    )
+    reason = (
+        F.when(F.col("last_result_status").isin(*TERMINAL_STATUSES), "result_not_applied")
+        .when(F.coalesce("last_result_status", "status") == "waiting_for_calibration", "waiting_for_calibration")
+        .when(F.col("_deliveries").isNull(), "never_enqueued")
+        .otherwise("no_answer")
+    )
+    open_runs = experiments.filter(~F.col("status").isin(*TERMINAL_STATUSES))
+    return open_runs.join(sent, "id", "left").join(answered, "id", "left").select(
+        "id",
+        "algorithm",
+        "status",
+        "submitted_at",
+        F.coalesce("_deliveries", F.lit(0).cast("long")).alias("deliveries"),
+        F.col("_sent.backend_name").alias("backend_name"),
+        F.col("_sent.received_at").alias("last_delivery_at"),
+        "last_result_status",
+        reason.alias("reason"),
+    )
+
+
 def experiment_stats(experiments: DataFrame) -> DataFrame:
     """Count per (algorithm, status) with its place in ascending order."""
     counts = experiments.groupBy("algorithm", "status").agg(F.count(F.lit(1)).alias("count"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -199,26 +200,29 @@ def phase_estimates(experiments: DataFrame) -> DataFrame:
 _TOKEN_OPS = {"~": "not", "not": "not", "&": "and", "and": "and", "^": "xor", "|": "or", "or": "or"}
 
 
-def truth_table(expression: str, variables: list[str]) -> list[int] | None:
+SLICE_BITS = 16
+
+
+def truth_table(expression: str, variables: list[str], part: int = 0) -> list[int] | None:
     """Assignments (as integers, variable i = bit i) that make ``expression`` true.
 
+    Only those of one slice: their bits from ``SLICE_BITS`` on are ``part``.
+
     Operators by binding strength: ``~``/``not``, ``&``/``and``, ``^``, ``|``/``or``;
-    parentheses group. Every variable is evaluated over all 2^n assignments at
-    once as a bit-parallel integer. Returns None when the text does not parse or
+    parentheses group. Every variable is evaluated over all assignments of the
+    slice at once as a bit-parallel integer. Returns None when the text does not parse or
     names an unknown variable.
     """
     import re
 
-    n = len(variables)
-    size = 1 << n
+    size = 1 << min(len(variables), SLICE_BITS)
     full = (1 << size) - 1
     columns = {}
     for i, name in enumerate(variables):
-        bits = 0
-        for k in range(size):
-            if (k >> i) & 1:
-                bits |= 1 << k
-        columns[name] = bits
+        if i < SLICE_BITS:  # runs of 2^i assignments without and with the variable
+            columns[name] = full // ((1 << (1 << i)) + 1) << (1 << i)
+        else:
+            columns[name] = full if part >> (i - SLICE_BITS) & 1 else 0
     tokens = re.findall(r"\(|\)|~|&|\^|\||[A-Za-z_][A-Za-z_0-9]*|\S", expression or "")
     pos = 0
 
@@ -271,37 +275,31 @@ def truth_table(expression: str, variables: list[str]) -> list[int] | None:
             return None
     except (ValueError, IndexError):
         return None
-    return [k for k in range(size) if (value >> k) & 1]
-
-
-def _satisfying_batch(expressions: pd.Series, variables: pd.Series) -> pd.Series:
-    out = []
-    for expr, names in zip(expressions, variables):
-        if expr is None or names is None or len(names) == 0 or len(names) > 16:
-            out.append(None)
-        else:
-            out.append(truth_table(expr, list(names)))
-    return pd.Series(out)
+    held = np.unpackbits(np.frombuffer(value.to_bytes((size + 7) // 8, "little"), np.uint8), bitorder="little")
+    return (np.flatnonzero(held) + (part << SLICE_BITS)).tolist()
 
 
-def _satisfying(expressions, variables):
-    return pandas_udf(_satisfying_batch, "array<int>")(expressions, variables)
+def _satisfying_batch(expressions: pd.Series, variables: pd.Series, parts: pd.Series) -> pd.Series:
+    return pd.Series([truth_table(e, list(names), part) for e, names, part in zip(expressions, variables, parts, strict=True)], dtype=object)
 
 
 def satisfying_assignments(experiments: DataFrame) -> DataFrame:
     """The bitstrings that satisfy each satisfiability-search expression.
 
-    A small Arrow-batched helper evaluates each expression's truth table; the
-    rows are generated by Spark.
+    The assignments are dealt out in slices of 2^16, so an expression with many
+    variables is worked on by many tasks, each with bounded memory. A small
+    Arrow-batched helper evaluates the truth table of a slice.
     """
     s = experiments.filter(F.col("algorithm") == "sat_grover").select(
         F.col("id").alias("experiment_id"),
         F.from_json(F.get_json_object("parameters", "$.variables"), "array<string>").alias("_vars"),
         json_field("parameters", "$.expression", "string").alias("_expr"),
     )
-    s = s.filter(F.col("_vars").isNotNull() & F.col("_expr").isNotNull())
-    s = s.withColumn("_ks", _satisfying(F.col("_expr"), F.col("_vars")))
     n = F.size("_vars")
+    s = s.filter((n > 0) & F.col("_expr").isNotNull())
+    last = F.expr(f"shiftleft(1L, greatest(size(_vars) - {SLICE_BITS}, 0)) - 1")
+    s = s.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), last))).repartition("experiment_id", "_part")
+    s = s.withColumn("_ks", pandas_udf(_satisfying_batch, "array<long>")("_expr", "_vars", "_part"))
     return s.select("experiment_id", n.cast("int").alias("variable_count"), F.explode("_ks").alias("_k")).select(
         "experiment_id",
         F.lpad(F.bin("_k"), F.col("variable_count"), "0").alias("bitstring"),

@@ -235,9 +235,11 @@ def _score_blocks(k: int, exclude_self: bool):
                 c_ids = np.asarray(c_ids, dtype=object)
                 q = np.stack([np.asarray(v, dtype=np.float64) for v in q_vecs])
                 c = np.stack([np.asarray(v, dtype=np.float64) for v in c_vecs])
-                qn = np.linalg.norm(q, axis=1)
-                cn = np.linalg.norm(c, axis=1)
-                sims = (q @ c.T) / np.outer(np.where(qn > 0, qn, 1.0), np.where(cn > 0, cn, 1.0))
+                q /= np.maximum(np.linalg.norm(q, axis=1, keepdims=True), 1e-300)
+                c /= np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300)
+                # Equal vectors share one column, so that they tie exactly.
+                distinct, column = np.unique(c, axis=0, return_inverse=True)
+                sims = (q @ distinct.T)[:, column.ravel()]
                 id_rank = np.argsort(np.argsort(c_ids.astype(str), kind="stable"), kind="stable")
                 for r in range(len(q_ids)):
                     row = sims[r].copy()
@@ -250,7 +252,8 @@ def _score_blocks(k: int, exclude_self: bool):
                     order = idx[np.lexsort((id_rank[idx], -row[idx]))][:k]
                     out_q.extend([q_ids[r]] * len(order))
                     out_c.extend(c_ids[order].tolist())
-                    out_s.extend(row[order].tolist())
+                    # Summed in a fixed order: equal vectors of different blocks tie too.
+                    out_s.extend((q[r] * c[order]).sum(axis=1).tolist())
             yield pd.DataFrame({"query_id": out_q, "experiment_id": out_c, "similarity": np.asarray(out_s, dtype=np.float64)})
 
     return run
@@ -269,19 +272,21 @@ def blocked_top_k(
     ``vectors`` has ``id`` and ``vec`` plus the group columns; ``queries`` (the
     same shape) defaults to the vectors themselves. Returns
     ``query_id, experiment_id, similarity`` with at most ``k`` rows per query
-    and block, best first; the caller ranks across blocks.
+    and block, best first; the caller ranks across blocks. Every pair of blocks
+    has a join key of its own, so the pairs of one large group spread over tasks.
     """
     queries = vectors if queries is None else queries
     sizes = vectors.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.withColumn("_blocks", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("long")).drop("_n")
 
-    def blocks(df, prefix):
-        d = df.join(sizes, list(group_cols)).withColumn("_b", F.pmod(F.xxhash64("id"), F.col("_blocks")))
-        return d.groupBy(*group_cols, "_b").agg(
+    def blocks(df, prefix, own, other):
+        d = df.join(sizes, list(group_cols)).withColumn(own, F.pmod(F.xxhash64("id"), F.col("_blocks")))
+        packed = d.groupBy(*group_cols, own, "_blocks").agg(
             F.collect_list("id").alias(f"{prefix}_ids"), F.collect_list("vec").alias(f"{prefix}_vecs")
-        ).drop("_b")
+        )
+        return packed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))).drop("_blocks")
 
-    pairs = blocks(queries, "q").join(blocks(vectors, "c"), list(group_cols))
+    pairs = blocks(queries, "q", "_qb", "_cb").join(blocks(vectors, "c", "_cb", "_qb"), [*group_cols, "_qb", "_cb"])
     pairs = pairs.select("q_ids", "q_vecs", "c_ids", "c_vecs")
     return pairs.mapInPandas(_score_blocks(k, exclude_self), _PAIR_SCHEMA)
 
@@ -307,14 +312,48 @@ def _with_candidate(ranked: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def similar_experiments(index: DataFrame, k: int = 10, same_algorithm: bool = True, block_rows: int = 1024) -> DataFrame:
-    """Exact cosine top-k for every indexed run within its model (and algorithm)."""
+def similar_experiments(
+    index: DataFrame, k: int = 10, same_algorithm: bool = True, block_rows: int = 1024, ids: DataFrame | None = None
+) -> DataFrame:
+    """Exact cosine top-k for every indexed run within its model (and algorithm).
+
+    Ties go to the smaller experiment id. With ``ids`` (column ``experiment_id``)
+    only those runs are searched for, still among all runs of the index.
+    """
     if not 1 <= k <= 50:
         raise ValueError("k must be between 1 and 50")
-    pairs = blocked_top_k(_vectors(index, same_algorithm), ["embedding_model", "_alg"], k, True, block_rows)
+    wanted = index if ids is None else index.join(ids.select("experiment_id"), "experiment_id", "left_semi")
+    vectors, queries = _vectors(index, same_algorithm), _vectors(wanted, same_algorithm)
+    pairs = blocked_top_k(vectors, ["embedding_model", "_alg"], k, True, block_rows, queries)
     return _with_candidate(_rank(pairs, k), index)
 
 
+def neighbours_of(index: DataFrame, ids: DataFrame, k: int = 10, same_algorithm: bool = True) -> DataFrame:
+    """Neighbours of the runs asked for, with a row also for those that have none.
+
+    ``coverage`` is ``indexed`` for a neighbour. A run that is not in the index
+    (``not_indexed``) or is alone in its group (``no_neighbours``) has one row of rank 0.
+    """
+    asked = ids.select(F.col("experiment_id").alias("query_id")).where("query_id is not null").distinct()
+    found = similar_experiments(index, k, same_algorithm, ids=asked.select(F.col("query_id").alias("experiment_id")))
+    indexed = index.select(F.col("experiment_id").alias("query_id"), F.lit(True).alias("_indexed"))
+    coverage = F.when(F.col("rank").isNotNull(), "indexed").when(F.col("_indexed"), "no_neighbours").otherwise("not_indexed")
+    return (
+        asked.join(indexed, "query_id", "left")
+        .join(found, "query_id", "left")
+        .select(
+            "query_id",
+            F.coalesce("rank", F.lit(0)).alias("rank"),
+            coverage.alias("coverage"),
+            "experiment_id",
+            "algorithm",
+            "molecule",
+            "similarity",
+            "content",
+        )
+    )
+
+
 def _signature_batch(hyperplanes: np.ndarray, bands: int, bits: int):
     def run(vecs: pd.Series) -> pd.Series:
         m = np.stack([np.asarray(v, dtype=np.float64) for v in vecs]) if len(vecs) else np.zeros((0, hyperplanes.shape[1]))
@@ -378,9 +417,10 @@ def _cosine(a: Column, b: Column) -> Column:
     return F.try_divide(dot, na * nb)
 
 
-def duplicate_recall(experiments: DataFrame, index: DataFrame, similar: DataFrame, vqe_floor: float = 0.75, floor: float = 0.90) -> DataFrame:
-    """For each repeated submission, its rank among the earliest twin's
-    neighbours and their similarity, against the pass mark."""
+def duplicate_recall(experiments: DataFrame, index: DataFrame, k: int = 10, vqe_floor: float = 0.75, floor: float = 0.90) -> DataFrame:
+    """For each repeated submission, its rank among the earliest twin's ``k``
+    neighbours and their similarity, against the pass mark. Only the earliest
+    twins are searched for."""
     canon = F.to_json(F.try_parse_json("parameters"))
     d = experiments.filter(F.col("parameters").isNotNull() & F.try_parse_json("parameters").isNotNull()).select(
         "id", "algorithm", "submitted_at", canon.alias("_p")
@@ -390,6 +430,7 @@ def duplicate_recall(experiments: DataFrame, index: DataFrame, similar: DataFram
     pairs = d.join(src, ["algorithm", "_p"]).filter(F.col("id") != F.col("source_id")).select(
         "source_id", F.col("id").alias("duplicate_id"), "algorithm"
     )
+    similar = similar_experiments(index, k, ids=src.select(F.col("source_id").alias("experiment_id")))
     ranks = similar.select(F.col("query_id").alias("source_id"), F.col("experiment_id").alias("duplicate_id"), "rank")
     vs = index.select(F.col("experiment_id").alias("source_id"), F.col("embedding").alias("_vs"), F.col("embedding_model").alias("_ms"))
     vd = index.select(F.col("experiment_id").alias("duplicate_id"), F.col("embedding").alias("_vd"), F.col("embedding_model").alias("_md"))

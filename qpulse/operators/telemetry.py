@@ -209,6 +209,47 @@ def dedupe_iterations(usable: DataFrame) -> DataFrame:
     return d.select(RUN, "iteration", *[F.col("_m." + f).alias(f) for f in fields], "duplicates")
 
 
+def failed_run_costs(experiments: DataFrame, calls: DataFrame, walls: DataFrame) -> DataFrame:
+    """What each failed optimizer run had cost when it broke off.
+
+    ``calls`` has a row per backend call, ``walls`` the wall time per iteration.
+    Time that an iteration did not wait for the backend is classical. A run
+    without calls never reached the backend and has zeros.
+    """
+    waits = calls.groupBy(RUN, "iteration").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.sum("wait_s").alias("_wait"),
+        F.sum("retries").alias("_retries"),
+        F.count_if("breaker_tripped").alias("_trips"),
+    )
+    wait = F.coalesce("_wait", F.lit(0.0))
+    costs = waits.join(walls, [RUN, "iteration"], "full").groupBy(RUN).agg(
+        F.count("calls").alias("iterations"),
+        F.sum("calls").alias("calls"),
+        F.sum(wait).alias("quantum_time_s"),
+        F.sum(F.greatest(F.col("wall_s") - wait, F.lit(0.0))).alias("classical_time_s"),
+        F.sum("_retries").alias("retry_count"),
+        F.sum("_trips").alias("circuit_breaker_trips"),
+    )
+    failed = experiments.filter("algorithm = 'vqe' and status = 'failed'").select(F.col("id").alias(RUN), "error")
+    return failed.join(costs, RUN, "left").fillna(0, costs.columns[1:])
+
+
+def backfill_iterations(deduped: DataFrame, history: DataFrame) -> DataFrame:
+    """Telemetry rows, and the iterations that only the ledger's histories hold.
+
+    ``deduped`` comes from ``dedupe_iterations`` and ``history`` from
+    ``explode_history``. Telemetry wins where both know an iteration.
+    """
+    fields = ["time", "energy", "quantum_time_s", "classical_time_s", "retry_count", "circuit_breaker_trips"]
+    # explode_history keeps list order within a run, which sits in one row of the ledger.
+    known = history.withColumn("_at", F.monotonically_increasing_id()).filter("iteration is not null and energy is not null")
+    first = known.groupBy(RUN, "iteration").agg(F.min_by(F.struct(*fields), "_at").alias("_r"))
+    lost = first.join(deduped.select(RUN, "iteration"), [RUN, "iteration"], "left_anti")
+    told = deduped.select(RUN, "iteration", F.lit("telemetry").alias("source"), *fields)
+    return told.unionByName(lost.select(RUN, "iteration", F.lit("ledger").alias("source"), *[F.col(f"_r.{f}").alias(f) for f in fields]))
+
+
 def _windowed(usable: DataFrame, size_s: int) -> DataFrame:
     return usable.withColumn("window_start", window_start("time", size_s))
 

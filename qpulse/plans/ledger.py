@@ -109,6 +109,16 @@ def gate_history(spark: SparkSession, root: str) -> DataFrame:
     return gate.gate_history(vqe, valid_probes(probes(spark, root))).drop("received_at")
 
 
+def unfinished_experiments(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.unfinished_experiments(experiments(spark, root), tasks(spark, root), messages(spark, root))
+
+
+def gate_wait_probe_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    vqe = tasks(spark, root).filter(F.col("algorithm") == "vqe")
+    v = valid_probes(probes(spark, root))
+    return gate.gate_wait_probe_arrivals(gate.gate_history(vqe, v), v)
+
+
 def gate_wait_outcome(spark: SparkSession, root: str) -> DataFrame:
     vqe = tasks(spark, root).filter(F.col("algorithm") == "vqe")
     v = valid_probes(probes(spark, root))
@@ -279,6 +289,31 @@ SELECT w.seq, w.experiment_id, w.backend_name, coalesce(f.dec, 'timeout') AS out
 FROM w LEFT JOIN f USING (seq)
 """
 
+GATE_WAIT_PROBE_ARRIVALS_SQL = f"""
+WITH {VALID_PROBES_SQL}, o AS ({GATE_WAIT_OUTCOME_SQL}),
+a AS (SELECT o.seq, o.experiment_id, o.backend_name, v.seq AS probe_seq, v.time AS probe_time, v.error_rate,
+             (epoch_us(v.time) - epoch_us(t.received_at)) / 1e6 AS arrived_after_s, coalesce(v.seq = o.probe_seq, false) AS deciding
+      FROM o JOIN task_messages t USING (seq) JOIN valid v ON v.backend_name = o.backend_name
+       AND v.time > t.received_at AND v.time <= t.received_at + INTERVAL 60 SECOND)
+SELECT seq, experiment_id, backend_name, probe_seq, probe_time, arrived_after_s, CAST(ceil(arrived_after_s / 5) * 5 AS INTEGER) AS tick_s,
+       error_rate, CASE WHEN error_rate >= 0.10 THEN 'reject' ELSE 'allow' END AS decision, deciding
+FROM a
+"""
+
+UNFINISHED_EXPERIMENTS_SQL = f"""
+WITH {WELL_FORMED_TASKS_SQL},
+s AS (SELECT experiment_id AS id, count(*) AS deliveries, arg_max(backend_name, seq) AS backend_name, max_by(received_at, seq) AS last_delivery_at
+      FROM wf GROUP BY 1),
+r AS (SELECT experiment_id AS id, arg_max(status, seq) AS last_result_status FROM result_messages
+      WHERE status IN ('waiting_for_calibration', 'completed', 'failed') GROUP BY 1)
+SELECT e.id, e.algorithm, e.status, e.submitted_at, coalesce(s.deliveries, 0) AS deliveries, s.backend_name, s.last_delivery_at,
+       r.last_result_status,
+       CASE WHEN r.last_result_status IN ('completed', 'failed') THEN 'result_not_applied'
+            WHEN coalesce(r.last_result_status, e.status) = 'waiting_for_calibration' THEN 'waiting_for_calibration'
+            WHEN s.deliveries IS NULL THEN 'never_enqueued' ELSE 'no_answer' END AS reason
+FROM experiments e LEFT JOIN s USING (id) LEFT JOIN r USING (id) WHERE e.status NOT IN ('completed', 'failed')
+"""
+
 TASK_GATE_SQL = f"""
 WITH {VALID_PROBES_SQL}, {WELL_FORMED_TASKS_SQL},
 p AS (SELECT t.seq AS tseq, v.time AS probe_time, v.error_rate,

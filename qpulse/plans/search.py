@@ -43,8 +43,12 @@ def prune_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_recall(spark: SparkSession, root: str) -> DataFrame:
-    idx = index(spark, root)
-    return search.duplicate_recall(experiments(spark, root), idx, search.similar_experiments(idx))
+    return search.duplicate_recall(experiments(spark, root), index(spark, root))
+
+
+def neighbours_of_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbours of every run that a result message names, as a consumer looks them up."""
+    return search.neighbours_of(index(spark, root), read_table(spark, root, "result_messages"))
 
 
 def filtered_vector_search(spark: SparkSession, root: str) -> DataFrame:
@@ -70,6 +74,16 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY similarit
 SELECT query_id, rank, experiment_id, algorithm, molecule, similarity, content FROM r WHERE rank <= 10
 """
 
+NEIGHBOURS_OF_RUNS_SQL = f"""
+WITH asked AS (SELECT DISTINCT experiment_id AS query_id FROM result_messages),
+sim AS ({SIMILAR_EXPERIMENTS_SQL})
+SELECT asked.query_id, coalesce(sim.rank, 0) AS rank,
+       CASE WHEN sim.rank IS NOT NULL THEN 'indexed' WHEN v.experiment_id IS NOT NULL THEN 'no_neighbours' ELSE 'not_indexed' END
+         AS coverage,
+       sim.experiment_id, sim.algorithm, sim.molecule, sim.similarity, sim.content
+FROM asked LEFT JOIN sim USING (query_id) LEFT JOIN run_vectors v ON v.experiment_id = asked.query_id
+"""
+
 INDEX_COVERAGE_SQL = """
 WITH g AS (SELECT embedding_model, algorithm, count(*) - 1 AS c FROM run_vectors GROUP BY ALL),
 i AS (SELECT v.experiment_id, g.c FROM run_vectors v JOIN g USING (embedding_model, algorithm))

@@ -85,7 +85,15 @@ def submission_intake(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["ledger"])
 
 
-def task_gate_job(spark: SparkSession, root: str) -> DataFrame:
+def submission_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger after intake when some tasks could not be published."""
+    failures = read_table(spark, root, "enqueue_failures")
+    paths = jobs.run_submission_intake(spark, root, work_dir(spark, "submission_outcomes"), failures)
+    return spark.read.parquet(paths["ledger"])
+
+
+def task_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Decisions on all task messages; malformed ones are quarantined, rejects and waits published."""
     paths = jobs.run_task_gate(spark, root, work_dir(spark, "task_gate"))
     return jobs.read_batches(spark, paths["decisions"])
 

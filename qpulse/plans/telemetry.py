@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qpulse.operators import telemetry
+from qpulse.session import work_dir
 from qpulse.sources.messages import quarantined_iterations, usable_iterations, well_formed_tasks
 from qpulse.sources.tables import read_table
 
@@ -56,6 +57,17 @@ def dedupe_iterations(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.dedupe_iterations(usable(spark, root))
 
 
+def failed_run_costs(spark: SparkSession, root: str) -> DataFrame:
+    return telemetry.failed_run_costs(*[read_table(spark, root, name) for name in ("experiments", "term_calls", "iteration_walls")])
+
+
+def backfill_iteration_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The repaired iteration table, written to a fresh folder and read back."""
+    path = f"{work_dir(spark, 'backfill_iteration_metrics')}/vqe_iteration_metrics"
+    telemetry.backfill_iterations(dedupe_iterations(spark, root), explode_history(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def energy_improvement(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.energy_improvement(usable(spark, root))
 
@@ -199,6 +211,28 @@ SELECT experiment_id, iteration, min(seq) AS seq, arg_min(time, seq) AS time, ar
 FROM usable GROUP BY experiment_id, iteration
 """
 
+FAILED_RUN_COSTS_SQL = """
+WITH c AS (SELECT experiment_id, iteration, count(*) AS calls, sum(wait_s) AS wait, sum(retries) AS retries,
+                  count(*) FILTER (breaker_tripped) AS trips FROM term_calls GROUP BY ALL),
+i AS (SELECT *, coalesce(wait, 0) AS w FROM c FULL JOIN iteration_walls USING (experiment_id, iteration)),
+r AS (SELECT experiment_id, count(calls) AS iterations, sum(calls) AS calls, sum(w) AS quantum,
+             sum(CASE WHEN wall_s IS NULL THEN 0 ELSE greatest(wall_s - w, 0) END) AS classical, sum(retries) AS retries, sum(trips) AS trips
+      FROM i GROUP BY 1)
+SELECT e.id AS experiment_id, e.error, coalesce(iterations, 0) AS iterations, CAST(coalesce(calls, 0) AS BIGINT) AS calls,
+       coalesce(quantum, 0) AS quantum_time_s, coalesce(classical, 0) AS classical_time_s,
+       CAST(coalesce(retries, 0) AS BIGINT) AS retry_count, CAST(coalesce(trips, 0) AS BIGINT) AS circuit_breaker_trips
+FROM experiments e LEFT JOIN r ON r.experiment_id = e.id WHERE e.algorithm = 'vqe' AND e.status = 'failed'
+"""
+
+BACKFILL_ITERATION_METRICS_SQL = f"""
+WITH t AS ({DEDUPE_ITERATIONS_SQL}), h AS ({EXPLODE_HISTORY_SQL})
+SELECT experiment_id, iteration, 'telemetry' AS source, time, energy, quantum_time_s, classical_time_s, retry_count, circuit_breaker_trips
+FROM t
+UNION ALL
+SELECT experiment_id, iteration, 'ledger', time, energy, quantum_time_s, classical_time_s, retry_count, circuit_breaker_trips
+FROM h ANTI JOIN t USING (experiment_id, iteration) WHERE iteration IS NOT NULL AND energy IS NOT NULL
+"""
+
 ENERGY_IMPROVEMENT_SQL = f"""
 WITH {USABLE_ITERATIONS_SQL},
 g AS (SELECT experiment_id, window_start, arg_min(energy, (iteration, seq)) AS first_energy, min(energy) AS best_energy

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from qpulse.functions.columns import iso_instant, json_field
 
+TASK_SCHEMA = "seq bigint, received_at timestamp, backend_name string, delivery_attempt int, body string"
+RESULT_SCHEMA = "seq bigint, received_at timestamp, experiment_id string, status string, result string, error string"
 ITERATION_COLUMNS = [
     "seq",
     "time",
@@ -57,8 +59,9 @@ TASK_KEYS = ["algorithm", "experiment_id", "params"]
 
 def _task_shape(tasks: DataFrame) -> DataFrame:
     keys = F.array_sort(F.json_object_keys("body"))
-    # The whole body must parse: key extraction alone overlooks text after the object.
-    ok = F.try_parse_json("body").isNotNull() & keys.isNotNull() & (keys == F.array(*[F.lit(k) for k in TASK_KEYS]))
+    # JSON functions overlook text after the object, but not inside a list.
+    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    ok = alone & keys.isNotNull() & (keys == F.array(*[F.lit(k) for k in TASK_KEYS]))
     return tasks.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from qpulse.functions.columns import utc_day
 from qpulse.operators import gate, ledger, search
-from qpulse.sources.messages import malformed_tasks, quarantined_iterations, usable_iterations, well_formed_tasks
-from qpulse.sources.probes import quarantined_probes, valid_probes
+from qpulse.sources.messages import RESULT_SCHEMA, TASK_SCHEMA, malformed_tasks, quarantined_iterations, usable_iterations, well_formed_tasks
+from qpulse.sources.probes import PROBE_SCHEMA, quarantined_probes, valid_probes
 from qpulse.sources.tables import table_path
+from qpulse.sources.topics import ITERATION_SCHEMA
 from qpulse.streaming import health as live
 from qpulse.streaming.windows import vqe_window_stream
 
@@ -33,10 +34,20 @@ def stream_glob(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}[.]parquet"
 
 
+#: What each topic's messages hold, whatever else a stored file may have.
+SCHEMAS = {
+    "probe_results": PROBE_SCHEMA,
+    "iteration_events": f"seq bigint, received_at timestamp, {ITERATION_SCHEMA}",
+    "task_messages": TASK_SCHEMA,
+    "result_messages": RESULT_SCHEMA,
+    "experiments": "id string, algorithm string, status string, submitted_at timestamp, completed_at timestamp, "
+    "parameters string, result string, error string",
+}
+
+
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The table ``name`` under ``root`` as a stream with its declared (stored) schema."""
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema)
+    """The table ``name`` under ``root`` as a stream with its declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_glob(root, name))
@@ -276,12 +287,17 @@ def run_index_experiments(spark: SparkSession, root: str, out: str, encoder=None
 
 # --- submissions and the task queue ---------------------------------------------------------
 
-def run_submission_intake(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+def run_submission_intake(spark: SparkSession, root: str, out: str, failures: DataFrame | None = None) -> dict[str, str]:
     """Validate request bodies, write rejects with reasons, upsert accepted ones into
-    a new ledger snapshot and publish one task message per accepted request."""
+    a new ledger snapshot and publish one task message per accepted request.
+
+    Requests named in ``failures`` (see ``ledger.fail_unqueued``) enter the ledger
+    as failed and get no task message."""
     checked = ledger.validate_requests(spark.read.parquet(table_path(root, "api_requests"))).persist()
     try:
         registered = ledger.register_submissions(checked)
+        if failures is not None:
+            registered = ledger.fail_unqueued(registered, failures)
         new_ledger = ledger.upsert_experiments(spark.read.parquet(table_path(root, "experiments")), registered)
         paths = {
             "rejected": os.path.join(out, "rejected_requests"),
@@ -290,7 +306,7 @@ def run_submission_intake(spark: SparkSession, root: str, out: str) -> dict[str,
         }
         checked.filter(~F.col("accepted")).write.mode("errorifexists").parquet(paths["rejected"])
         new_ledger.write.mode("errorifexists").parquet(paths["ledger"])
-        ledger.task_messages_for(registered).write.mode("errorifexists").json(paths["tasks"])
+        ledger.task_messages_for(registered.where("status = 'queued'")).write.mode("errorifexists").json(paths["tasks"])
     finally:
         checked.unpersist()
     return paths

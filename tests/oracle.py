@@ -108,7 +108,7 @@ def compare(spark_df, con, sql: str, key: list[str] | None, tol: float = 1e-9) -
     e = {}
     for r in exp:
         e.setdefault(k(r), []).append(r)
-    for kk in list(e)[:100000]:
+    for kk in e:
         if kk not in g:
             problems.append(f"missing in spark: {e[kk][0]}")
             continue

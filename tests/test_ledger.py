@@ -27,6 +27,8 @@ CASES = [
     ("gate_outcome_summary", ["backend_name", "day"]),
     ("gate_wait_outcome", ["seq"]),
     ("task_gate", ["seq"]),
+    ("unfinished_experiments", ["id"]),
+    ("gate_wait_probe_arrivals", ["seq", "probe_seq"]),
 ]
 
 

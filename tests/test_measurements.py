@@ -2,6 +2,7 @@
 against brute force, and the documented golden cases."""
 
 import itertools
+import json
 import os
 
 import pytest
@@ -40,6 +41,14 @@ def _brute(expr, names):
     return out
 
 
+def test_assignments_of_many_variables(spark):
+    names = [f"x{i}" for i in range(18)]
+    every = " & ".join(names[1:])
+    rows = [("a", "sat_grover", json.dumps({"variables": names, "expression": every}))]
+    found = m.satisfying_assignments(spark.createDataFrame(rows, "id string, algorithm string, parameters string")).collect()
+    assert sorted((r.bitstring, r.variable_count) for r in found) == [("1" * 17 + "0", 18), ("1" * 18, 18)]
+
+
 def test_truth_table_against_brute_force():
     names = ["x0", "x1", "x2", "x3"]
     exprs = [

@@ -4,6 +4,7 @@ embedding laws and canonical-text golden cases."""
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ CASES = [
     ("prune_embeddings", ["experiment_id"]),
     ("filtered_vector_search", ["rank"]),
     ("duplicate_recall", ["source_id", "duplicate_id"]),
+    ("neighbours_of_runs", ["query_id", "rank"]),
 ]
 
 
@@ -51,6 +53,19 @@ def test_blocked_search_matches_single_block(spark, data_dir):
     assert a == b
 
 
+def test_equal_vectors_rank_by_id(spark):
+    rng = np.random.default_rng(3)
+    vectors = [rng.standard_normal(384).astype("float32").tolist() for _ in range(3)]
+    rows = [(f"r{i:02d}", "vqe", None, "", vectors[i % 3], "m") for i in range(40)] + [("alone", "qpe", None, "", vectors[0], "m")]
+    idx = spark.createDataFrame(rows, "experiment_id string, algorithm string, molecule string, content string, embedding array<float>, embedding_model string")
+    for block_rows in (4, 1000):
+        found = search.similar_experiments(idx, k=9, block_rows=block_rows).where("query_id = 'r00'").orderBy("rank").collect()
+        assert [r.experiment_id for r in found] == [f"r{i:02d}" for i in range(3, 30, 3)]
+    asked = spark.createDataFrame([("r00",), ("r00",), ("alone",), ("gone",)], "experiment_id string")
+    got = [(r.query_id, r["rank"], r.coverage) for r in search.neighbours_of(idx, asked, k=2).orderBy("query_id", "rank").collect()]
+    assert got == [("alone", 0, "no_neighbours"), ("gone", 0, "not_indexed"), ("r00", 1, "indexed"), ("r00", 2, "indexed")]
+
+
 def test_embedding_laws(spark):
     df = spark.createDataFrame([("a", "Algorithm: vqe\nShots: 10"), ("b", "Algorithm: vqe\nShots: 10"), ("c", "")], "experiment_id string, content string")
     rows = {r.experiment_id: r for r in search.embed_text(df).collect()}

@@ -1,8 +1,10 @@
 """Streams equal their batch forms, across micro-batch splits and a restart."""
 
+import json
 import os
 import tempfile
 import time
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +127,38 @@ def test_replayed_batch_writes_nothing(spark):
     jobs.write_batch_once(spark, df.limit(0), out, 7)
     assert [b for b, _ in jobs.complete_batches(spark, out)] == [7]
     assert jobs.read_batches(spark, out).count() == 1
+
+
+def _json_rows(spark, folder):
+    return [json.loads(r.value) for r in jobs.read_batches(spark, folder, "json").select("value").collect()]
+
+
+def test_task_gate_quarantines_decides_and_publishes(spark, tmp_path):
+    """Task bodies and probes are made up for the test."""
+    at = datetime(2026, 6, 1, 12, tzinfo=UTC)
+    task = lambda name, algorithm="vqe": json.dumps({"experiment_id": name, "algorithm": algorithm, "params": {}})
+    bodies = [("good", task("a")), ("bad", task("b")), ("none", task("c")), ("bad", task("d", "qpe")), ("good", task("e") + " junk"), ("good", "[1]")]
+    tasks = [(i, at, backend, 0, body) for i, (backend, body) in enumerate(bodies)]
+    probes = [(i, at, at.isoformat(), backend, 100, rate, None) for i, (backend, rate) in enumerate([("good", 0.01), ("bad", 0.25)])]
+    root = str(tmp_path / "tables")
+    spark.createDataFrame(tasks, jobs.SCHEMAS["task_messages"]).write.parquet(f"{root}/task_messages.parquet")
+    spark.createDataFrame(probes, jobs.SCHEMAS["probe_results"]).write.parquet(f"{root}/probe_results.parquet")
+    paths = jobs.run_task_gate(spark, root, str(tmp_path / "out"))
+    decided = {r.experiment_id: r.decision for r in jobs.read_batches(spark, paths["decisions"]).collect()}
+    assert decided == {"a": "allow", "b": "reject", "c": "wait_for_calibration", "d": "bypass"}
+    assert {(r.seq, r.body) for r in jobs.read_batches(spark, paths["quarantine"]).collect()} == {(i, bodies[i][1]) for i in (4, 5)}
+    assert {r["experiment_id"]: r["status"] for r in _json_rows(spark, paths["results"])} == {"b": "failed", "c": "waiting_for_calibration"}
+
+
+def test_submissions_without_a_task_fail(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.01")
+    plain = jobs.run_submission_intake(spark, root, str(tmp_path / "plain"))
+    queued = [r.key for r in spark.read.json(plain["tasks"]).select("key").orderBy("key").collect()]
+    at = datetime(2026, 6, 1, tzinfo=UTC)
+    failures = spark.createDataFrame([(queued[0], at, "broker down"), ("unknown", at, "x")], "request_id string, failed_at timestamp, error string")
+    paths = jobs.run_submission_intake(spark, root, str(tmp_path / "out"), failures)
+    assert [r.key for r in spark.read.json(paths["tasks"]).select("key").orderBy("key").collect()] == queued[1:]
+    before, after = (spark.read.parquet(x["ledger"]) for x in (plain, paths))
+    changed = after.exceptAll(before).collect()
+    assert [(r.id, r.status, r.result, r.error) for r in changed] == [(queued[0], "failed", None, "failed to enqueue: broker down")]
+    assert changed[0].completed_at is not None and before.count() == after.count()

@@ -24,6 +24,8 @@ CASES = [
     ("convergence_slope", ["experiment_id", "window_start"]),
     ("hopping_window_metrics", ["experiment_id", "window_start"]),
     ("iteration_late_events", ["seq"]),
+    ("failed_run_costs", ["experiment_id"]),
+    ("backfill_iteration_metrics", ["experiment_id", "iteration"]),
 ]
 
 
