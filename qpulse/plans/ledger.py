@@ -10,7 +10,7 @@ from qpulse.plans.health import VALID_PROBES_SQL
 from qpulse.plans.telemetry import USABLE_ITERATIONS_SQL
 from qpulse.sources.messages import usable_iterations, well_formed_tasks
 from qpulse.sources.probes import valid_probes
-from qpulse.sources.tables import read_table
+from qpulse.sources.tables import read_ledger, read_table, table_path
 
 
 def experiments(spark: SparkSession, root: str) -> DataFrame:
@@ -109,6 +109,11 @@ def gate_history(spark: SparkSession, root: str) -> DataFrame:
     return gate.gate_history(vqe, valid_probes(probes(spark, root))).drop("received_at")
 
 
+def read_evolved_experiments(spark: SparkSession, root: str) -> DataFrame:
+    """Both generations of the ledger's files; the first had no ``parameters``."""
+    return read_ledger(spark, [table_path(root, "experiments_v1"), table_path(root, "experiments")])
+
+
 def unfinished_experiments(spark: SparkSession, root: str) -> DataFrame:
     return ledger.unfinished_experiments(experiments(spark, root), tasks(spark, root), messages(spark, root))
 

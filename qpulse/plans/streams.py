@@ -18,6 +18,7 @@ from qpulse.plans.health import VALID_PROBES_SQL, hysteresis_sql
 from qpulse.plans.ledger import APPLY_RESULTS_SQL, CALIBRATION_STATE_SQL
 from qpulse.plans.telemetry import USABLE_ITERATIONS_SQL
 from qpulse.session import work_dir
+from qpulse.sources import topics
 from qpulse.sources.probes import valid_probes
 from qpulse.sources.tables import read_table
 from qpulse.streaming import health as live
@@ -80,6 +81,11 @@ def stream_index_experiments(spark: SparkSession, root: str) -> DataFrame:
     return idx.select("experiment_id", "algorithm", "molecule", "content", "embedding", "embedding_model", "created_at")
 
 
+def route_by_topic(spark: SparkSession, root: str) -> DataFrame:
+    """All messages of one mixed subscription, each decoded by its topic's schema."""
+    return topics.route_by_topic(read_table(spark, root, "topic_messages"))
+
+
 def submission_intake(spark: SparkSession, root: str) -> DataFrame:
     paths = jobs.run_submission_intake(spark, root, work_dir(spark, "submission_intake"))
     return spark.read.parquet(paths["ledger"])

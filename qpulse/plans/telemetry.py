@@ -57,6 +57,10 @@ def dedupe_iterations(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.dedupe_iterations(usable(spark, root))
 
 
+def iteration_costs(spark: SparkSession, root: str) -> DataFrame:
+    return telemetry.iteration_costs(read_table(spark, root, "term_calls"), read_table(spark, root, "iteration_walls"))
+
+
 def failed_run_costs(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.failed_run_costs(*[read_table(spark, root, name) for name in ("experiments", "term_calls", "iteration_walls")])
 

@@ -16,6 +16,11 @@ TABLES = (
     "pauli_terms",
     "run_vectors",
     "metric_samples",
+    "enqueue_failures",
+    "experiments_v1",
+    "term_calls",
+    "iteration_walls",
+    "topic_messages",
 )
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qpulse.operators import telemetry
+from qpulse.plans import ledger, streams
 from qpulse.plans import telemetry as jobs
 from tests.oracle import compare, duck
 
@@ -48,3 +49,21 @@ def test_window_metrics_golden(spark):
         (1, 0.5, 0.5, 0.0),
         (2, -0.5, -1.5, 8.0),
     ]
+
+
+def test_routes_and_costs_keep_every_message(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    messages, calls = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("topic_messages", "term_calls"))
+    routed = {r.route: r["count"] for r in streams.route_by_topic(spark, root).groupBy("route").count().collect()}
+    assert sum(routed.values()) == messages.count()
+    assert routed["window"] == messages.where("topic = 'vqe-window-metrics'").count()
+    assert jobs.iteration_costs(spark, root).agg(F.sum("calls")).first()[0] == calls.count()
+
+
+def test_both_ledger_generations_are_read(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    old, new = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("experiments_v1", "experiments"))
+    got = ledger.read_evolved_experiments(spark, root)
+    assert got.count() == old.count() + new.count()
+    assert got.join(old.select("id"), "id", "left_semi").where("parameters is not null").isEmpty()
+    assert got.where("parameters is not null").count() == new.where("parameters is not null").count()
