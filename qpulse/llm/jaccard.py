@@ -24,6 +24,7 @@ SKETCH = 48
 MISS = 1e-10
 BLOCK_SHINGLES = 2_000_000
 PROBE_COST = 0.5
+FILTER_BITS = 1 << 27
 
 
 def needed_in_sketch(size: int, percent: int) -> int:
@@ -142,6 +143,23 @@ def _link_block(percent: int):
     return run
 
 
+def _maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``id`` may be among ``wanted``: all that are, and a few others.
+
+    The wanted ids are hashed to a bitmap of ``FILTER_BITS`` bits, 16 MB at most
+    however many there are, so it is safe to broadcast. Texts that nobody asks for
+    are dropped where they are read, ahead of the exact join.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bucket, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    # Dealt by bucket first: partial bitmaps of every task would be larger than the ids.
+    maps = wanted.select(bucket.alias("bucket"), place.alias("place")).repartition("bucket")
+    maps = maps.groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("bucket", bucket).join(F.broadcast(maps), "bucket")
+    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -195,7 +213,8 @@ def near_duplicate_groups(
     )
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     members = members.select("set_key", "id", "component", "blocks", block.alias("block"))
-    texts = docs.join(members.select(F.col("id").alias("wanted")).distinct(), F.col("id").eqNullSafe(F.col("wanted")))
+    wanted = members.select("id").distinct()
+    texts = _maybe_among(docs, wanted).join(wanted.withColumnRenamed("id", "wanted"), F.col("id").eqNullSafe(F.col("wanted")))
     sets = _map_sets(texts.select("id", "text"), width, whole=True).dropDuplicates(["set_key"])
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     placed = (

@@ -58,3 +58,12 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     got = sorted(map(str, jaccard.near_duplicate_groups(docs).collect()))
     assert [x.split("component_id=")[1] for x in got] == ["5)", "5)", "5)", "None)", "None)"]
     assert jaccard.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_bitmap_keeps_every_wanted_row(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) as id", "'x' as text")
+    wanted = rows.where("id % 10 = 0 or id is null").select("id")
+    kept = jaccard._maybe_among(rows, wanted)
+    assert wanted.exceptAll(kept.select("id")).count() == 0
+    assert kept.count() < 2_100
+    assert jaccard._maybe_among(rows, wanted.limit(0)).count() == 0
