@@ -175,9 +175,9 @@ def near_duplicate_groups(
 
     How it scales: equal sets are folded into one class first. Each class sends a
     fixed-size random sample of its shingles to be counted, which rules out all
-    that cannot reach the overlap with any other. Only the rest is grouped by
-    common shingles and compared in full, with large groups cut into pairs of
-    blocks that separate tasks compare.
+    that cannot reach the overlap with any other. Only the rest is grouped by its
+    rarer common shingles and compared in full, with large groups cut into pairs
+    of blocks that separate tasks compare.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -194,12 +194,14 @@ def near_duplicate_groups(
         needed_in_sketch(SKETCH, percent)
     )
     hubs = (
-        spread.join(common.drop("k"), "shingle")
+        spread.join(common, "shingle")
         .groupBy("set_key")
-        .agg(F.collect_list("hub").alias("hubs"))
+        .agg(F.array_sort(F.collect_list(F.struct("k", "hub"))).alias("hubs"))
         .join(classes.select("set_key", "id", "n"), "set_key")
         .where(F.size("hubs") >= least)
-        .select("set_key", "id", "n", F.array_distinct("hubs").alias("hubs"))
+        # Partners share at least so many shingles, so one is left if each drops all but one of these,
+        # commonest first. Passages that many documents quote then tie no groups together.
+        .select("set_key", "id", "n", F.array_distinct(F.slice("hubs", 1, F.size("hubs") - least.cast("int") + 1)["hub"]).alias("hubs"))
         .checkpoint()
     )
     # A hub may itself have been ruled out: it still names the group of those that share the shingle.
