@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from qpulse.llm.hashing import WordMemo, text_slices
 from qpulse.llm.language import letters_of
+from qpulse.session import ensure_checkpoint_dir
 
 #: Words that name groups of people; those on one line can stand for each other.
 IDENTITY_TERMS = (
@@ -69,8 +70,9 @@ def _present(memo: WordMemo, data: np.ndarray, offsets: np.ndarray) -> tuple[np.
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function: in how many texts, and toxic texts, each feature stands."""
+    """Arrow function: in how many texts, and toxic texts, each feature stands; the null feature stands in all."""
     numbers: dict[str, int] = {}
+    texts, toxic_texts = 0, 0
     memo = WordMemo(lambda words: [[numbers.setdefault(f, len(numbers)) for f in features_of(letters_of(w))] for w in words])
     total, toxic = np.zeros(0), np.zeros(0)
     for batch in batches:
@@ -81,8 +83,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             total, toxic = np.pad(total, (0, grow)), np.pad(toxic, (0, grow))
             total += np.bincount(feature, minlength=len(total))
             toxic += np.bincount(feature, label[row], len(total))
-    names = list(numbers)
-    yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(total), pa.array(toxic)], ["feature", "n", "toxic"])
+            texts, toxic_texts = texts + len(label), toxic_texts + int(label.sum())
+    columns = [pa.array([None, *numbers], pa.string()), pa.array([texts, *total], pa.float64()), pa.array([toxic_texts, *toxic], pa.float64())]
+    yield pa.RecordBatch.from_arrays(columns, ["feature", "n", "toxic"])
 
 
 def _feature_rows(features: list[str]):
@@ -145,9 +148,11 @@ def train_toxicity(
     ``max_rows`` labelled rows are used, chosen by a hash of the text, and the
     ``max_features`` features that best tell the labels apart (and do so by more
     than ``SURPRISE`` standard deviations, lest single texts be learned by heart),
-    so the data that reaches the driver has a fixed bound. With one label only, the model is a
-    constant.
+    so the data that reaches the driver has a fixed bound. Copies of a text count once, for the
+    features as for the share of toxic texts they are held against. With one label only, the
+    model is a constant.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     labelled = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")).where("label is not null")
     total, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < total:
@@ -155,9 +160,11 @@ def train_toxicity(
     share = int(min(1.0, max_rows / total) * (1 << 20))
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share).dropDuplicates(["text", "label"])
     counts = sample.mapInArrow(_count_features, "feature string, n double, toxic double")
-    base = toxic / total
+    counts = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).checkpoint()
+    texts = counts.where("feature is null").first()
+    base = texts.toxic / texts.n if texts and texts.n else toxic / total
     surprise = F.abs(F.col("toxic") - F.col("n") * base) / F.sqrt(F.col("n") * base * (1 - base) + 1)
-    best = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where(surprise >= SURPRISE)
+    best = counts.where("feature is not null").where(surprise >= SURPRISE)
     chosen = {r.feature for r in best.orderBy(F.desc(surprise), "feature").limit(max_features).select("feature").collect()}
     features = sorted(chosen | {f for group in IDENTITY_TERMS for word in group for f in features_of(word)})
     rows = sample.mapInArrow(_feature_rows(features), "label int, own array<int>, swapped array<int>").toPandas()

@@ -60,3 +60,15 @@ def test_toxicity_is_learned_without_blaming_groups(spark):
     assert abs(fair[2].score - fair[3].score) < 0.5 * abs(plain[2].score - plain[3].score)
     one_label = train_toxicity(docs.where("toxic = 0"))
     assert {r.predicted for r in score_toxicity(tests, one_label).collect()} == {0}
+
+
+def test_copies_do_not_decide_which_words_are_telling(spark):
+    """Made-up sentences: one toxic text is there 600 times, and only ten features may be chosen."""
+    rng = random.Random(3)
+    filler = [a + b for a in ("ga", "mo", "ti", "re", "su") for b in ("n", "l", "p", "k")]
+    rows = [(" ".join(rng.sample(filler, 10) + ["worthless"] * (i % 10 == 0)), int(i % 10 == 0)) for i in range(600)]
+    docs = spark.createDataFrame([*rows, *[("some copied insult", 1)] * 600], "text string, toxic int")
+    model = train_toxicity(docs, max_features=10)
+    tests = spark.createDataFrame([(1, rows[0][0]), (2, rows[1][0])], "doc_id long, text string")
+    assert model.weights.get("worthless", 0) > 1 and not set(filler) & set(model.weights)
+    assert {r.doc_id: r.predicted for r in score_toxicity(tests, model).collect()} == {1: 1, 2: 0}
