@@ -2,9 +2,9 @@
 
 Passages of the corpus and benchmark items are TF-IDF vectors over the
 benchmark's words. A randomised singular value decomposition, computed over all
-passages, gives a latent space in which cosine similarity picks candidates. A
-candidate counts when a weighted longest common subsequence covers the item and
-its telling words are present.
+passages, gives a latent space in which cosine similarity picks candidates among
+all pairs of a passage and an item. A candidate counts when a weighted longest
+common subsequence covers the item and one of its telling words is present.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,10 @@ from pyspark.sql import types as T
 from qpulse.llm.hashing import Words, find_words, ragged_take, string_buffers, text_slices
 
 PASSAGE = 64
+STEP = PASSAGE // 2
 SLICE = 2 << 20
 ITEMS_AT_ONCE = 20_000
+COMPARED = 256
 TELLING = 8
 
 
@@ -51,6 +54,17 @@ def _project(passage: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return passage[opens], np.add.reduceat(values, opens, axis=0)
 
 
+def _passage_sums(passage: np.ndarray, term: np.ndarray, n: int, size: int, values: np.ndarray) -> np.ndarray:
+    """Sums of the terms' ``values`` for each of ``n`` passages of up to ``size`` words, word by word for all at once."""
+    places = np.full((size, n), len(values))
+    places[np.arange(len(passage)) - np.searchsorted(passage, passage), passage] = term
+    values = np.vstack([values, np.zeros_like(values[:1])])
+    total = np.zeros((n, values.shape[1]), values.dtype)
+    for terms in places:
+        total += values[terms]
+    return total
+
+
 def common_weight(item: np.ndarray, text: np.ndarray, weights: np.ndarray) -> float:
     """Share of an item's weight in the heaviest common subsequence with a text."""
     best = np.zeros(len(text) + 1)
@@ -74,21 +88,10 @@ class _Items:
         # A word that the corpus lacks tells nothing about it.
         rarity = np.where(holding > 0, self.idf, 0.0)
         self.telling = [np.unique(n)[np.argsort(-rarity[np.unique(n)], kind="stable")[:TELLING]] for n in self.numbers]
-        flat = np.concatenate(self.telling)
-        owner = np.repeat(np.arange(len(self.telling)), [len(x) for x in self.telling])
-        self.owners = owner[np.argsort(flat, kind="stable")]
-        self.owner_bounds = np.searchsorted(np.sort(flat), np.arange(len(self.terms) + 1))
-        self.least_telling = np.array([(len(x) + 3) // 4 for x in self.telling])
-
-    def told(self, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passages and items for which at least a quarter of the item's telling words are there."""
-        telling = np.diff(self.owner_bounds)[term] > 0
-        pairs = np.unique(passage[telling] * len(self.terms) + term[telling])
-        take, bounds = ragged_take(self.owner_bounds, pairs % len(self.terms))
-        owned = np.repeat(pairs // len(self.terms), np.diff(bounds)) * len(self.ids) + self.owners[take]
-        hits, counts = np.unique(owned, return_counts=True)
-        hits = hits[counts >= self.least_telling[hits % len(self.ids)]]
-        return hits // len(self.ids), hits % len(self.ids)
+
+    def answered(self, item: int, text: np.ndarray) -> bool:
+        """Whether a telling word of the item is anywhere in a stretch of text."""
+        return bool(np.isin(self.terms[self.telling[item]], text).any())
 
     def vectors(self, basis: np.ndarray) -> np.ndarray:
         rows = np.array([(basis[n] * self.idf[n, None]).sum(axis=0) for n in self.numbers])
@@ -116,13 +119,13 @@ def _sketch_covariance(terms: np.ndarray, idf: np.ndarray, test: np.ndarray):
     """Arrow function: this task's part of A'(A T), for TF-IDF passages A and test vectors T."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, weighted = np.zeros(test.shape), test * idf[:, None]
+        total, weighted = np.zeros(test.shape), (test * idf[:, None]).astype(np.float32)
         for batch in batches:
             for _, data, offsets in text_slices(batch, "text", SLICE):
-                passage, term, _ = _passages(find_words(data, offsets, bare=True), terms, PASSAGE, PASSAGE)
-                own, sums = _project(passage, weighted[term])
+                passage, term, starts = _passages(find_words(data, offsets, bare=True), terms, PASSAGE, PASSAGE)
+                sums = _passage_sums(passage, term, len(starts), PASSAGE, weighted)
                 order = np.argsort(term, kind="stable")
-                used, back = _project(term[order], sums[np.searchsorted(own, passage[order])])
+                used, back = _project(term[order], sums[passage[order]])
                 total[used] += back * idf[used, None]
         used = np.flatnonzero(total.any(axis=1))
         rows = pa.FixedSizeListArray.from_arrays(pa.array(total[used].ravel()), test.shape[1]).cast(pa.list_(pa.float64()))
@@ -152,31 +155,79 @@ def latent_basis(texts: DataFrame, items: _Items, rank: int, seed: int = 7) -> n
     return np.linalg.svd(total, full_matrices=False)[0]
 
 
+class _Reach:
+    """Rules out places where some items cannot have ``min_common`` of their weight, and no others.
+
+    An item's heaviest words hold all but a third of ``min_common``. Wherever the
+    common subsequence is heavy enough, they must bring the other two thirds.
+    """
+
+    def __init__(self, items: _Items, chosen: range, min_common: float):
+        terms, weights, owners = [], [], []
+        self.least = np.zeros(len(chosen))
+        for i, item in enumerate(chosen):
+            term, count = np.unique(items.numbers[item], return_counts=True)
+            order = np.argsort(-items.idf[term], kind="stable")
+            weight = (count * items.idf[term])[order]
+            held, total = np.cumsum(weight), weight.sum()
+            n = int(np.searchsorted(held, (1 - min_common / 3) * total)) + 1
+            self.least[i] = min_common * total - weight[n:].sum() - 1e-6 * total
+            terms.append(term[order][:n])
+            weights.append(weight[:n])
+            owners.append(np.full(len(terms[-1]), i))
+        flat = np.concatenate(terms)
+        order = np.argsort(flat, kind="stable")
+        self.owners, self.weights = np.concatenate(owners)[order], np.concatenate(weights)[order]
+        self.bounds = np.searchsorted(flat[order], np.arange(len(items.terms) + 1))
+        self.around = np.array([-(-len(items.words[i]) // STEP) for i in chosen])
+
+    def __call__(self, block: np.ndarray, term: np.ndarray, n_blocks: int) -> np.ndarray:
+        """Which passages (rows) and items (columns) can match, given the distinct terms of each block of words."""
+        take, bounds = ragged_take(self.bounds, term)
+        cell = np.repeat(block, np.diff(bounds)) * len(self.least) + self.owners[take]
+        held = np.bincount(cell, self.weights[take], n_blocks * len(self.least)).reshape(n_blocks, -1)
+        held = np.concatenate([np.zeros((1, len(self.least))), np.cumsum(held, axis=0)])
+        able, at = np.empty((n_blocks, len(self.least)), bool), np.arange(n_blocks)
+        for around in np.unique(self.around):
+            own = np.flatnonzero(self.around == around)
+            first, last = np.maximum(at - around, 0), np.minimum(at + around + PASSAGE // STEP, n_blocks)
+            sums = held[:, own]
+            able[:, own] = sums[last] - sums[first] >= self.least[own]
+        return able
+
+
 def _search(items: _Items, basis: np.ndarray, min_cosine: float, min_common: float):
     """Arrow function: rows and items that match, with cosine and common weight."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, weighted = items.vectors(basis), basis * items.idf[:, None]
+        vectors, weighted = items.vectors(basis).astype(np.float32), (basis * items.idf[:, None]).astype(np.float32)
+        groups = [range(i, min(i + COMPARED, len(items.ids))) for i in range(0, len(items.ids), COMPARED)]
+        reaches = [_Reach(items, group, min_common) for group in groups]
         for batch in batches:
             for part, data, offsets in text_slices(batch, "text", SLICE):
                 words = find_words(data, offsets, bare=True)
-                passage, term, starts = _passages(words, items.terms, PASSAGE, PASSAGE // 2)
-                near, item_of = items.told(passage, term)
-                if not len(near):
+                block, term, starts = _passages(words, items.terms, STEP, STEP)
+                if not len(block):
                     continue
-                keep = np.isin(passage, near)
-                own, sums = _project(passage[keep], weighted[term[keep]])
-                sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-                cosines = (sums[np.searchsorted(own, near)] * vectors[item_of]).sum(axis=1)
+                passages = _passage_sums(block, term, len(starts), STEP, weighted)
+                # A passage is a block and the next one of the same row.
+                row_of = np.searchsorted(words.rows, starts, "right") - 1
+                passages[:-1] += passages[1:] * (row_of[1:] == row_of[:-1])[:, None]
+                passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-12)
+                pairs = pd.unique(block * len(items.terms) + term)
+                block, term = pairs // len(items.terms), pairs % len(items.terms)
                 best: dict[tuple[int, int], tuple[float, float]] = {}
-                for i in np.flatnonzero(cosines >= min_cosine).tolist():
-                    start, item = starts[near[i]], int(item_of[i])
-                    row = int(np.searchsorted(words.rows, start, "right")) - 1
-                    size = len(items.words[item])
-                    text = words.hashes[max(words.rows[row], start - size) : min(words.rows[row + 1], start + PASSAGE + size)]
-                    share = common_weight(items.words[item], text, items.idf[items.numbers[item]])
-                    if share >= min_common and share > best.get((row, item), (0.0, 0.0))[1]:
-                        best[row, item] = (float(cosines[i]), share)
+                for group, reach in zip(groups, reaches, strict=True):
+                    cosines = passages @ vectors[group.start : group.stop].T
+                    for at, i in np.argwhere((cosines >= min_cosine) & reach(block, term, len(starts))).tolist():
+                        start, row, item = starts[at], int(row_of[at]), group[i]
+                        size = len(items.words[item])
+                        text = words.hashes[max(words.rows[row], start - size) : min(words.rows[row + 1], start + PASSAGE + size)]
+                        if not items.answered(item, text):
+                            continue
+                        share = common_weight(items.words[item], text, items.idf[items.numbers[item]])
+                        if share >= min_common and (share, cosines[at, i]) > best.get((row, item), (0.0, 0.0))[::-1]:
+                            best[row, item] = (float(cosines[at, i]), share)
                 if best:
                     rows, found = zip(*best, strict=True)
                     columns = [part.column("id").take(pa.array(rows)), pa.array([items.ids[i] for i in found])]
@@ -200,9 +251,9 @@ def find_benchmark_passages(
 
     Returns one row per document row and item found: ``id_col``, ``item_id``,
     ``cosine`` (of the best passage in the latent space) and ``common`` (share of
-    the item's word weight found in order). At least a quarter of the item's eight
-    rarest words must be there too, which stand for its answer. Case and ASCII punctuation do
-    not count. Null or empty texts hold nothing, and null or empty items are never found; repeated rows give repeated
+    the item's word weight found in order). One of the item's eight rarest words must be
+    in the matched stretch too, which stand for its answer; the others may be reworded.
+    Case and ASCII punctuation do not count. Null or empty texts hold nothing, and null or empty items are never found; repeated rows give repeated
     results. Other columns are ignored.
 
     All documents are read three times: for word weights, for the decomposition

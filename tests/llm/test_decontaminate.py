@@ -31,6 +31,21 @@ def test_planted_passages_are_found_and_clean_texts_left(spark):
     assert find_benchmark_passages(docs, bench.limit(0)).count() == 0
 
 
+def test_rare_words_may_be_reworded_or_far_apart(spark):
+    """Made-up words: an item loses seven of its eight rarest ones, another spreads them over 1,600 words."""
+    rng = random.Random(8)
+    usual = ["".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(3)) for _ in range(900)]
+    rare = [f"rare{c}" for c in "abcdefgh"]
+    short = [w for i in range(8) for w in (*rng.sample(usual, 5), rare[i])]
+    far = [w for i in range(8) for w in (*rng.choices(usual, k=199), f"far{i}")]
+    reworded = [f"new{w}" if w in rare[1:] else w for w in short]
+    text = lambda n: rng.choices(usual, k=n)
+    docs = [(i, text(300)) for i in range(200)] + [(500, text(90) + reworded + text(90)), (501, text(70) + far + text(70)), (502, rare)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in docs], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(far))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_benchmark_passages(docs, bench).collect()} == {(500, 1), (501, 2)}
+
+
 def test_common_weight_is_a_weighted_common_subsequence():
     import numpy as np
 
