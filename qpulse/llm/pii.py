@@ -1,8 +1,9 @@
 """Personal data in texts: certain patterns, and candidates judged by boosted trees.
 
-Wide patterns propose candidates. Trees over the form and the surroundings of
-a candidate tell personal data from other numbers; they learn from candidates
-whose own rules decide the matter, and a threshold is set on a fold left out.
+Wide patterns for several kinds propose candidates. Trees over the form of a
+candidate tell personal data from other numbers. They learn from candidates that
+a rule or the word before them decides; all others teach nothing, whichever way
+they are judged. A threshold is set on a fold left out.
 """
 
 from __future__ import annotations
@@ -19,10 +20,22 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: Any number with separators, with the word before it.
-NUMBER = r"(?:[A-Za-z]{2,12}[.:#]{0,2}\x20)?(?<![0-9A-Za-z.+-])[+(]?[0-9][0-9().-]*+(?:\x20[0-9(][0-9().-]*+){0,5}+"
+#: A word before a candidate, which may say what it is.
+LEAD = r"(?:[A-Za-zÀ-ÿ]{2,12}[.:#]{0,2}\x20)?"
+#: Candidates by kind. They may overlap; of those judged alike the first kind is kept.
+CANDIDATES = {
+    "social": LEAD + r"(?<![0-9A-Za-z.+-])[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}(?![0-9-])",
+    "account": LEAD + r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
+    "number": LEAD + r"(?<![0-9A-Za-z.+-])[+(]?[0-9][0-9().-]*+(?:\x20[0-9(][0-9().-]*+){0,5}+",
+}
 BYTES = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
-CONTEXT = r"(?i)^(tel|phone|call|fax|mobile|card|visa|account|iban|ssn|ip|host|telefon|móvil|numéro|nummer)[.:# ]"
+CONTEXT = r"(?i)^(tel|phone|call|fax|mobile|cell|card|visa|account|acct|iban|ssn|telefon|móvil|numéro|nummer|konto|compte|cuenta)[.:#]{0,2} "
+#: Forms of dates, times of day after them, decimal numbers and versions.
+HARMLESS = (
+    r"^((19|20)[0-9]{2}([-./])[01]?[0-9]\3[0-3]?[0-9]|[0-3]?[0-9]([-./])[0-3]?[0-9]\4(19|20)[0-9]{2})\.?( [0-9]{1,2}[.]?)*$"
+    r"|^[0-9]+\.[0-9]+\.?$|^[0-9]{1,3}(\.[0-9]{3})+\.?$"
+)
+VERSION = r"(?i)^(version|release|build|v)[.:#]{0,2} "
 PRECISION = 0.95
 ROUNDS = 40
 
@@ -52,18 +65,30 @@ def _certain(text: Column) -> Column:
     )
 
 
-def _features(value: Column) -> Column:
-    """Form and context of a candidate as a bit mask."""
-    number = F.regexp_replace(value, r"^[A-Za-z]+[.:#]{0,2} ", "")
-    size = F.length(_digits(value))
+def _bare(value: Column) -> Column:
+    """A candidate without the word before it."""
+    return F.regexp_replace(value, r"^[A-Za-zÀ-ÿ]{2,12}[.:#]{0,2} ", "")
+
+
+def _harmless(value: Column) -> Column:
+    """Whether a rule says that a candidate is no personal data: dates, versions, failed checksums, impossible addresses."""
+    number = _bare(value)
+    card = number.rlike(r"^[0-9](?:[ -]?[0-9]){13,18}[.]?$") & ~_luhn(number)
+    address = number.rlike(r"^[0-9]+(\.[0-9]+){3}$") & ~number.rlike(BYTES)
+    return number.rlike(HARMLESS) | value.rlike(VERSION) | card | address
+
+
+def _features(number: Column) -> Column:
+    """Form of a candidate as a bit mask."""
+    size = F.length(_digits(number))
     tests = [
-        value.rlike(CONTEXT),
+        number.rlike(r"^[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}"),
         number.startswith("+"),
         number.contains("("),
         number.contains("-"),
         number.rlike(r"^[0-9]+(\.[0-9]+){3}$"),
         number.contains(" "),
-        size >= 7,
+        number.rlike("^[A-Z]"),
         size >= 10,
         size >= 14,
         size > 15,
@@ -113,10 +138,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns one row per input row: ``id_col``, ``base`` (e-mail addresses, IP
     addresses, card numbers with a right checksum, international phone numbers)
-    and ``added`` (numbers that the trees judge alike, kind ``number``), each an
-    array of spans by start. A null or empty text has no spans; repeated rows and
-    null ids are kept, other columns ignored. In a corpus without any certain
-    case nothing is added.
+    and ``added`` (what the trees judge alike: kinds ``social``, ``account`` and
+    ``number``, such as local phone numbers), each an array of spans by start. A null or empty text has no spans; repeated rows and
+    null ids are kept, other columns ignored. Candidates after a word such as
+    ``phone`` are added whatever their form. Those that a rule calls harmless (dates,
+    versions, failed checksums) never are.
 
     The text is scanned once and only spans are kept. Training needs one count
     per feature mask, label and fold, over all candidates of the corpus.
@@ -126,24 +152,42 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
         "id",
         _certain(F.col("text")).alias("certain"),
-        find_spans(F.col("text"), "number", 4, NUMBER, lambda m, _: F.length(_digits(m)) >= 7).alias("numbers"),
+        F.concat(*[find_spans(F.col("text"), kind, 4 + i, p, lambda m, _: F.length(_digits(m)) >= 7) for i, (kind, p) in enumerate(CANDIDATES.items())]).alias("numbers"),
     )
     inside = lambda n: F.exists("certain", lambda c: (c["start"] < n["end"]) & (n["start"] < c["end"]))
+    # 1: personal data by the base patterns, 2: by the word before, 0: harmless by a rule, -1: not known.
+    label = lambda n: F.when(inside(n), 1).when(_harmless(n["value"]), 0).when(n["value"].rlike(CONTEXT), 2).otherwise(-1)
     judged = F.transform(
-        "numbers", lambda n: F.struct(n["start"], n["rank"], n["end"], n["kind"], _features(n["value"]).alias("mask"), inside(n).alias("known"))
+        "numbers",
+        lambda n: F.struct(
+            (n["end"] - F.length(_bare(n["value"]))).alias("start"),
+            n["rank"],
+            n["end"],
+            n["kind"],
+            _features(_bare(n["value"])).alias("mask"),
+            label(n).alias("label"),
+            (F.crc32(n["value"].cast("binary")) % 5 == 0).alias("left_out"),
+        ),
     )
     bare = F.transform("certain", lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"]))
     rows = rows.select("id", bare.alias("base"), judged.alias("numbers")).checkpoint()
 
-    cells = rows.select(F.explode("numbers").alias("n")).groupBy("n.mask", "n.known", (F.col("n.start") % 5 == 0).alias("left_out")).count().toPandas()
+    cells = rows.select(F.explode("numbers").alias("n")).groupBy("n.mask", "n.label", "n.left_out").count().toPandas()
     size = 1 << N_FEATURES
-    count = lambda known, out: np.bincount(*cells[(cells["known"] == known) & (cells["left_out"] == out)][["mask", "count"]].to_numpy().T, size)
-    good, bad = count(True, False), count(False, False)
+    count = lambda labels, out: np.bincount(*cells[cells["label"].isin(labels) & (cells["left_out"] == out)][["mask", "count"]].to_numpy().T, size)
+    good, bad = count((1, 2), False), count((0,), False)
     chances = boost_trees(np.arange(size), good, bad)
-    bound = _threshold(chances, count(True, True), count(False, True))
-    chosen = [int(mask) for mask in np.flatnonzero(chances >= bound)]
-    likely = F.filter("numbers", lambda n: ~n["known"] & F.array_contains(F.lit(chosen) if chosen else F.array(F.lit(-1)), n["mask"]))
+    # Forms without any labelled case are not judged.
+    seen = np.flatnonzero(good + bad)
+    bound = _threshold(chances, count((1, 2), True), count((0,), True))
+    chosen = [int(mask) for mask in seen if chances[mask] >= bound]
+    alike = lambda n: (n["label"] == -1) & F.array_contains(F.lit(chosen) if chosen else F.array(F.lit(-1)), n["mask"])
+    likely = F.filter("numbers", lambda n: (n["label"] == 2) | alike(n))
     added = F.transform(likely, lambda n: F.struct(n["start"], n["rank"], n["end"], n["kind"]))
+    # Candidates come kind by kind, so what is kept first has the first kind.
+    clear = lambda kept, n: ~F.exists(kept, lambda k: (k["start"] < n["end"]) & (n["start"] < k["end"]))
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+    added = in_order(F.aggregate(added, none, lambda kept, n: F.when(clear(kept, n), F.concat(kept, F.array(n))).otherwise(kept)))
     return rows.select(F.col("id").alias(id_col), "base", added.alias("added"))
 
 
