@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept. ``run`` writes every stage's result
 to the shared work folder and reads it back, so a lost executor never costs more
-than one stage.
+than one stage. The first result gives every row a key of its own, by which later
+stages find it again: document ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -12,25 +13,40 @@ from pyspark.sql import functions as F
 
 from qpulse.llm import bpe, decontaminate, jaccard, pii, queries, toxicity
 from qpulse.llm.spans import in_order
-from qpulse.session import work_dir
+from qpulse.session import ensure_checkpoint_dir, work_dir
 from qpulse.sources.tables import read_table
 
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with row keys; keys made here are stored at once, as they would change when computed again."""
+    if ROW in docs.columns:
+        return docs
+    ensure_checkpoint_dir(docs.sparkSession)
+    return docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the toxicity classifier scores below 0.5."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(docs, read_table(spark, sf_dir, "labels")))
+    kept = toxicity.drop_toxic(docs, queries.toxicity_model(docs, read_table(spark, sf_dir, "labels")))
+    return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = jaccard.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the row with the smallest id of each group of near-duplicates; a null id comes last, of equal ids one row stays."""
+    docs = _keyed(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = jaccard.near_duplicate_groups(docs.select(place.alias("place"), "text"), "place")
+    copies = groups.where(F.col(f"place.{ROW}") != F.col(f"component_id.{ROW}")).select(f"place.{ROW}")
+    return docs.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    leaks = decontaminate.find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    docs = _keyed(docs)
+    leaks = decontaminate.find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"), ROW)
+    return docs.join(leaks.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def _redacted(text: Column, spans: Column) -> Column:
@@ -48,8 +64,9 @@ def _redacted(text: Column, spans: Column) -> Column:
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as ``[EMAIL]``; every document stays."""
-    found = pii.find_personal_data(docs).select("doc_id", in_order(F.col("base"), F.col("added")).alias("spans"))
-    marked = docs.join(found.where(F.size("spans") > 0), "doc_id", "left")
+    docs = _keyed(docs)
+    found = pii.find_personal_data(docs, ROW).select(ROW, in_order(F.col("base"), F.col("added")).alias("spans"))
+    marked = docs.join(found.where(F.size("spans") > 0), ROW, "left")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_redacted(F.col("text"), F.col("spans")))
     redacted = marked.withColumn("text", text)
     n_chars = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))

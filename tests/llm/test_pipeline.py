@@ -22,3 +22,19 @@ def test_stages_drop_and_redact_what_they_should(spark, tmp_path):
     assert set(got) == {*range(30, 120), 200, 204, 205, 206}
     library = Tokenizer.from_file(tokenizer_file())
     assert got[204].ids == library.encode("mail [EMAIL] now").ids and got[205].n_tokens == 0
+
+
+def test_rows_with_null_or_repeated_ids_are_treated_like_others(spark, tmp_path):
+    """Made-up texts and addresses; three rows have no id, and two rows are the same."""
+    rng = random.Random(5)
+    text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    copied, item, mail = text(60), text(40), "mail ann.b@example.org now"
+    rows = [*[(i, text(50)) for i in range(20)], (None, copied), (None, copied + " more"), (None, text(20) + " " + item), (None, mail + " or later")]
+    rows += [(30, mail), (30, mail), (31, copied)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    got = sorted((r.doc_id or -1, r.text) for r in docs.where("doc_id is null or doc_id >= 20").collect())
+    assert got == [(-1, "mail [EMAIL] now or later"), (30, "mail [EMAIL] now"), (31, copied)]
