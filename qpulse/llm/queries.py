@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qpulse.llm import archive, bpe, decontaminate, forest, jaccard, language, lengths, pii, secrets, toxicity
+from qpulse.llm import archive, bpe, decontaminate, forest, jaccard, language, lengths, maintext, pii, secrets, toxicity
 from qpulse.session import work_dir
 from qpulse.sources.tables import read_table
 
@@ -76,6 +76,11 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page, without menus, notices, forms and comments."""
+    return maintext.extract_main_text(read_table(spark, root, "pages"))
+
+
 def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of secrets in every document."""
     return secrets.secret_report(secrets.find_secrets(read_table(spark, root, "documents")))
