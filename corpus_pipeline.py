@@ -3,7 +3,9 @@
 Each stage takes what the one before it kept. ``run`` writes every stage's result
 to the shared work folder and reads it back, so a lost executor never costs more
 than one stage. The first result gives every row a key of its own, by which later
-stages find it again: document ids may be null or repeated.
+stages find it again: document ids may be null or repeated. That column is called
+``_pipeline_row``, a name that documents must not use themselves. Columns other
+than ``doc_id`` and ``text`` may be missing or have any names, and empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from qpulse.llm.spans import in_order
 from qpulse.session import ensure_checkpoint_dir, work_dir
 from qpulse.sources.tables import read_table
 
-ROW = "row_key"
+ROW = "_pipeline_row"
+SPANS = "_pipeline_spans"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -65,12 +68,13 @@ def _redacted(text: Column, spans: Column) -> Column:
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as ``[EMAIL]``; every document stays."""
     docs = _keyed(docs)
-    found = pii.find_personal_data(docs, ROW).select(ROW, in_order(F.col("base"), F.col("added")).alias("spans"))
-    marked = docs.join(found.where(F.size("spans") > 0), ROW, "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_redacted(F.col("text"), F.col("spans")))
-    redacted = marked.withColumn("text", text)
-    n_chars = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
-    return redacted.withColumn("n_chars", n_chars).select(docs.columns)
+    found = pii.find_personal_data(docs, ROW).select(ROW, in_order(F.col("base"), F.col("added")).alias(SPANS))
+    marked = docs.join(found.where(F.size(SPANS) > 0), ROW, "left")
+    clean = F.col(SPANS).isNull()
+    redacted = marked.withColumn("text", F.when(clean, F.col("text")).otherwise(_redacted(F.col("text"), F.col(SPANS))))
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.when(clean, F.col("n_chars")).otherwise(F.length("text").cast("long")))
+    return redacted.select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

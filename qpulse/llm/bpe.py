@@ -25,6 +25,8 @@ from tokenizers import Tokenizer
 from qpulse.llm.hashing import WordMemo, ragged_take, row_sums, text_slices
 
 CACHED_FRAGMENTS = 150_000
+#: Bytes of text whose ids and decoded texts are held at once.
+SLICE = 1 << 20
 SHORT = 40
 #: Printable ASCII and Latin-1 letters, whose lower case and normal form need no library.
 _LATIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -184,7 +186,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)[0]
         for batch in batches:
-            for part, data, offsets in text_slices(batch, "text"):
+            for part, data, offsets in text_slices(batch, "text", SLICE):
                 ids, rows = encode_batch(definition, data, offsets)
                 lists = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(ids, pa.int64()))
                 texts = [encoder.decode(ids[a:b].tolist()) for a, b in zip(rows[:-1], rows[1:], strict=True)]

@@ -36,6 +36,8 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres"),
 )
 STEMS = (4, 5, 6, 8)
+#: Bytes of text whose features are held at once; a word has up to five.
+SLICE = 1 << 20
 SURPRISE = 5.0
 SHRINK = 2e-5
 _OTHER = {x: group[(i + 1) % len(group)] for group in IDENTITY_TERMS for i, x in enumerate(group)}
@@ -76,7 +78,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     memo = WordMemo(lambda words: [[numbers.setdefault(f, len(numbers)) for f in features_of(letters_of(w))] for w in words])
     total, toxic = np.zeros(0), np.zeros(0)
     for batch in batches:
-        for part, data, offsets in text_slices(batch, "text"):
+        for part, data, offsets in text_slices(batch, "text", SLICE):
             row, feature = _present(memo, data, offsets)
             label = part.column("label").to_numpy(zero_copy_only=False)
             grow = len(numbers) - len(total)
@@ -101,7 +103,7 @@ def _feature_rows(features: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain, other = WordMemo(numbers), WordMemo(swapped)
         for batch in batches:
-            for part, data, offsets in text_slices(batch, "text"):
+            for part, data, offsets in text_slices(batch, "text", SLICE):
                 lists = []
                 for memo in (plain, other):
                     row, feature = _present(memo, data, offsets)
@@ -149,8 +151,8 @@ def train_toxicity(
     ``max_features`` features that best tell the labels apart (and do so by more
     than ``SURPRISE`` standard deviations, lest single texts be learned by heart),
     so the data that reaches the driver has a fixed bound. Copies of a text count once, for the
-    features as for the share of toxic texts they are held against. With one label only, the
-    model is a constant.
+    features as for the share of toxic texts they are held against. With one label only, or
+    when the hash chooses no text at all, the model is a constant: the share of toxic texts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     labelled = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")).where("label is not null")
@@ -168,6 +170,8 @@ def train_toxicity(
     chosen = {r.feature for r in best.orderBy(F.desc(surprise), "feature").limit(max_features).select("feature").collect()}
     features = sorted(chosen | {f for group in IDENTITY_TERMS for word in group for f in features_of(word)})
     rows = sample.mapInArrow(_feature_rows(features), "label int, own array<int>, swapped array<int>").toPandas()
+    if rows.empty:
+        return ToxicityModel({}, float(np.log(toxic / (total - toxic))))
     weights, bias = fit_weights(rows["label"].to_numpy(), list(rows["own"]), list(rows["swapped"]), len(features), fairness)
     return ToxicityModel({f: float(w) for f, w in zip(features, weights, strict=True) if w}, bias)
 
@@ -198,7 +202,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _scorer(model)
         for batch in batches:
-            for part, data, offsets in text_slices(batch, "text"):
+            for part, data, offsets in text_slices(batch, "text", SLICE):
                 scores = scorer(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(scores), pa.array(scores >= 0.5).cast(pa.int32())], ["id", "score", "predicted"]
@@ -215,7 +219,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _scorer(model)
         for batch in batches:
-            for part, data, offsets in text_slices(batch, text_col):
+            for part, data, offsets in text_slices(batch, text_col, SLICE):
                 yield part.filter(pa.array(scorer(data, offsets) < 0.5))
 
     return docs.mapInArrow(run, docs.schema)

@@ -72,3 +72,10 @@ def test_copies_do_not_decide_which_words_are_telling(spark):
     tests = spark.createDataFrame([(1, rows[0][0]), (2, rows[1][0])], "doc_id long, text string")
     assert model.weights.get("worthless", 0) > 1 and not set(filler) & set(model.weights)
     assert {r.doc_id: r.predicted for r in score_toxicity(tests, model).collect()} == {1: 1, 2: 0}
+
+
+def test_without_any_sampled_text_the_share_of_toxic_texts_decides(spark):
+    docs = spark.createDataFrame([("kind words", 0)] * 9 + [("an insult", 1)], "text string, toxic int")
+    model = train_toxicity(docs, max_rows=0)
+    scored = score_toxicity(spark.createDataFrame([(1, "garden"), (2, None)], "doc_id long, text string"), model).collect()
+    assert [(round(r.score, 6), r.predicted) for r in scored] == [(0.1, 0)] * 2
