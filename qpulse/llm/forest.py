@@ -18,55 +18,89 @@ from pyspark.sql import functions as F
 from qpulse.operators.components import connected_components
 from qpulse.session import ensure_checkpoint_dir
 
-TREES = 12
 LEAF = 1_500
-SPILL = 0.03
-SAMPLE = 50_000
+#: Share of a leaf's vectors that, over all levels of a tree, may stand in other leaves too.
+OVERLAP = 0.7
+#: Doubles in the sample that the trees are fitted to; vectors of 64 numbers give 50,000 of them.
+SAMPLE = 3_200_000
 BLOCK = 4_000
+#: Share of pairs at the cosine bound that may be parted by all trees.
+MISSED = 0.001
+MOST_TREES = 200
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Directions (tree, level, dimension) and split points (tree, node), nodes in heap order."""
+    """Directions (tree, level, dimension), split points of the upper nodes in heap order, and of each lower level as a whole."""
 
     directions: np.ndarray
     splits: np.ndarray
+    level_splits: np.ndarray
+    spill: np.ndarray
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and leaves, one pair for every leaf that a vector belongs to."""
         n_trees, depth = self.directions.shape[:2]
-        rows, leaves = [], []
+        rows, leaves = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for tree in range(n_trees):
             row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
             shadows = vectors @ self.directions[tree].T
             for level in range(depth):
-                gap = shadows[row, level] - self.splits[tree, node]
-                left, right = gap < SPILL, gap >= -SPILL
+                upper = (1 << level) <= self.splits.shape[1]
+                gap = shadows[row, level] - (self.splits[tree, node] if upper else self.level_splits[tree, level])
+                left, right = gap < self.spill[tree, level], gap >= -self.spill[tree, level]
                 row = np.concatenate([row[left], row[right]])
                 node = np.concatenate([2 * node[left] + 1, 2 * node[right] + 2])
             rows.append(row)
             leaves.append(tree * (2 << depth) + node)
         return np.concatenate(rows), np.concatenate(leaves)
 
+    def joined(self, other: Forest) -> Forest:
+        """The trees of both forests."""
+        fields = ("directions", "splits", "level_splits", "spill")
+        return Forest(*(np.concatenate([getattr(self, x), getattr(other, x)]) for x in fields))
 
-def grow_forest(sample: np.ndarray, n_vectors: int, trees: int = TREES, seed: int = 11) -> Forest:
-    """Trees deep enough for leaves of about ``LEAF`` of ``n_vectors``, split at the sample's medians."""
-    n, size = sample.shape
-    depth = 0
-    while n_vectors >> depth > LEAF and n >> depth > 16:
-        depth += 1
-    directions = np.random.default_rng(seed).standard_normal((trees, depth, size))
-    directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-    splits = np.zeros((trees, (1 << depth) - 1))
-    for tree in range(trees):
-        node = np.zeros(n, np.int64)
-        for level in range(depth):
-            shadow = sample @ directions[tree, level]
-            order = np.lexsort([shadow, node])
-            for lo, hi in zip(*_runs(node[order]), strict=True):
-                splits[tree, node[order[lo]]] = np.median(shadow[order[lo:hi]])
-            node = 2 * node + 1 + (shadow >= splits[tree, node])
-    return Forest(directions, splits)
+
+def _grow_tree(sample: np.ndarray, depth: int, rng: np.random.Generator) -> Forest:
+    """A forest of one tree, split at the sample's medians; with few samples left in a node, at those of the whole level."""
+    directions = rng.standard_normal((depth, sample.shape[1]))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    shadows = sample @ directions.T
+    upper = min(depth, max(0, (len(sample) // 16).bit_length() - 1))
+    splits, node = np.zeros((1 << upper) - 1), np.zeros(len(sample), np.int64)
+    for level in range(upper):
+        order = np.lexsort([shadows[:, level], node])
+        for lo, hi in zip(*_runs(node[order]), strict=True):
+            splits[node[order[lo]]] = np.median(shadows[order[lo:hi], level])
+        node = 2 * node + 1 + (shadows[:, level] >= splits[node])
+    middle = np.median(shadows, axis=0)
+    spill = np.quantile(np.abs(shadows - middle), min(1.0, OVERLAP / max(1, depth)), axis=0)
+    return Forest(directions[None], splits[None], middle[None], spill[None])
+
+
+def grow_forest(sample: np.ndarray, n_vectors: int, min_cosine: float = 0.9, seed: int = 11) -> Forest:
+    """Trees deep enough for leaves of about ``LEAF`` of ``n_vectors``, and as many as it takes to keep near vectors together.
+
+    Every sampled vector gets a made-up partner at the cosine bound, in a random
+    direction. Trees are added until at most ``MISSED`` of these pairs are parted
+    by all of them. The overlap of leaves is shared out over the levels, so a
+    vector's copies per tree don't grow with the table.
+    """
+    rng = np.random.default_rng(seed)
+    depth = max(0, int(np.ceil(np.log2(max(1, n_vectors) / LEAF))))
+    probes = sample[:10_000]
+    aside = rng.standard_normal(probes.shape)
+    aside -= (aside * probes).sum(axis=1, keepdims=True) * probes
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    partners = min_cosine * probes + np.sqrt(max(0.0, 1 - min_cosine**2)) * np.divide(aside, length, out=np.zeros_like(aside), where=length > 1e-9)
+    forest, parted = None, np.ones(len(probes), bool)
+    while forest is None or (parted.mean() > MISSED and len(forest.directions) < MOST_TREES):
+        tree = _grow_tree(sample, depth, rng)
+        forest = tree if forest is None else forest.joined(tree)
+        places = [np.stack(tree.leaves(x[parted])) for x in (probes, partners)]
+        met = np.intersect1d(*[row << 40 | leaf for row, leaf in places]) >> 40
+        parted[np.flatnonzero(parted)[met]] = False
+    return forest
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,54 +130,98 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], ["id", "vector"])
 
 
+def _leaf_sizes(forest: Forest):
+    """Arrow function: how many vectors each leaf gets from this task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 5_000):
+                leaves, counts = np.unique(forest.leaves(_unit(batch.column("vector")[at : at + 5_000].to_pylist()))[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(leaves), pa.array(counts)], ["leaf", "n"])
+
+    return run
+
+
 def _place(forest: Forest):
-    """Arrow function: a copy of each vector for every leaf, with the list of all its leaves."""
+    """Arrow function: a copy of each vector for every leaf it belongs to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1_000):
                 part = batch.slice(at, 1_000)
                 rows, leaves = forest.leaves(_unit(part.column("vector").to_pylist()))
-                order = np.argsort(rows, kind="stable")
-                ends = np.searchsorted(rows[order], np.arange(part.num_rows + 1))
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leaves[order]))
-                take = pa.array(rows)
-                columns = [part.column(x).take(take) for x in ("id", "copies", "vector")]
-                yield pa.RecordBatch.from_arrays([pa.array(leaves), *columns, lists.take(take)], ["leaf", "id", "copies", "vector", "leaves"])
+                columns = [part.column(x).take(pa.array(rows)) for x in ("id", "copies", "vector")]
+                yield pa.RecordBatch.from_arrays([pa.array(leaves), *columns], ["leaf", "id", "copies", "vector"])
 
     return run
 
 
-def _compare(min_cosine: float):
+def _met_before(forest: Forest, leaf: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which vectors of ``a`` and ``b`` (as a matrix) share a leaf with a smaller number than ``leaf``."""
+    (row_a, leaf_a), (row_b, leaf_b) = forest.leaves(a), forest.leaves(b)
+    common = np.intersect1d(leaf_a, leaf_b)
+    common = common[common < leaf]
+    sides = []
+    for rows, leaves, n in ((row_a, leaf_a, len(a)), (row_b, leaf_b, len(b))):
+        known = np.isin(leaves, common)
+        side = np.zeros((n, len(common)), np.float32)
+        side[rows[known], np.searchsorted(common, leaves[known])] = 1
+        sides.append(side)
+    return sides[0] @ sides[1].T > 0
+
+
+def _roots(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the rows and columns of a matrix of links, the first row of their group; -1 for columns without links."""
+    rows, columns = np.full(near.shape[0], -1), np.full(near.shape[1], -1)
+    for first in range(len(rows)):
+        waiting = [first] if rows[first] < 0 else []
+        while waiting:
+            row = waiting.pop()
+            rows[row] = first
+            new = np.flatnonzero(near[row] & (columns < 0))
+            columns[new] = first
+            if len(new):
+                more = np.flatnonzero(near[:, new].any(axis=1) & (rows < 0))
+                rows[more] = first
+                waiting += more.tolist()
+    return rows, columns
+
+
+def _compare(forest: Forest, min_cosine: float):
     """Arrow function: links within one block pair of a leaf, each pair counted in its first common leaf only."""
 
     def run(table: pa.Table) -> pa.Table:
-        leaf, right = table["leaf"][0].as_py(), np.array(table["right"].to_pylist())
-        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
+        leaf, right = table["leaf"][0].as_py(), table["right"].to_numpy()
         units = _unit(table["vector"].to_pylist())
-        leaves = [np.asarray(x) for x in table["leaves"].combine_chunks().to_numpy(zero_copy_only=False)]
-        group, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        queries = np.flatnonzero(~right)
-        others = np.flatnonzero(right) if right.any() else queries
-        for at in range(0, len(queries), 500):
-            part = queries[at : at + 500]
-            a, b = np.nonzero(units[part] @ units[others].T >= min_cosine)
-            a, b = part[a], others[b]
-            if not right.any():
-                a, b = a[a < b], b[a < b]
-            for x, y in zip(a.tolist(), b.tolist(), strict=True):
-                if np.intersect1d(leaves[x], leaves[y], assume_unique=True)[0] == leaf:
-                    links[x] += copies[y]
-                    links[y] += copies[x]
-                if group[x] != group[y]:
-                    group[group == group[y]] = group[x]
-        return pa.table({"id": ids, "root": ids[group], "links": links})
+        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
+        two_blocks = right.any()
+        here, there = np.flatnonzero(~right), np.flatnonzero(right) if two_blocks else np.arange(len(ids))
+        near = np.zeros((len(here), len(there)), bool)
+        for at in range(0, len(here), 500):
+            near[at : at + 500] = units[here[at : at + 500]] @ units[there].T >= min_cosine
+        if not two_blocks:
+            near |= near.T
+            np.fill_diagonal(near, False)
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        near, here, there = near[np.ix_(rows, columns)], here[rows], there[columns]
+        counted = near.copy()
+        for at in range(0, len(here), 500):
+            counted[at : at + 500] &= ~_met_before(forest, leaf, units[here[at : at + 500]], units[there])
+        row_links = np.array([copies[there[x]].sum() for x in counted], np.int64)
+        column_links = np.array([copies[here[x]].sum() for x in counted.T], np.int64)
+        if not two_blocks:  # the matrix is symmetric, and a row is joined to the column that is itself
+            np.fill_diagonal(near, True)
+        row_roots, column_roots = _roots(near)
+        found = [ids[here], ids[here[row_roots]], row_links]
+        if two_blocks:
+            found = [np.concatenate(x) for x in zip(found, (ids[there], ids[here[column_roots]], column_links), strict=True)]
+        return pa.table(dict(zip(("id", "root", "links"), found, strict=True)))
 
     return run
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = 0.9, trees: int = TREES
+    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = 0.9
 ) -> DataFrame:
     """Link vectors with a cosine of at least ``min_cosine`` and group what is linked.
 
@@ -154,8 +232,8 @@ def near_duplicate_vectors(
     lengths. Rows with a null id are left out. Other columns are ignored.
 
     No pair below the bound is linked. A pair above it is missed only if every
-    tree parts it. The trees are fitted on about ``SAMPLE`` vectors, and all
-    vectors are indexed. Equal vectors are folded into one first, so copies are
+    tree parts it (see ``grow_forest``). The trees are fitted on vectors with about
+    ``SAMPLE`` numbers in all, and all vectors are indexed. Equal vectors are folded into one first, so copies are
     never compared with each other; a leaf that stays large is compared as pairs
     of blocks in separate tasks.
     """
@@ -167,10 +245,11 @@ def near_duplicate_vectors(
     counted = []
     for size, n in classes.groupBy(F.length("vector")).count().collect():
         own = classes.where(F.length("vector") == size)
-        share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / n) * (1 << 30))
-        forest = grow_forest(_unit(own.where(share).select("vector").toArrow()["vector"].to_pylist()), n, trees)
-        placed = own.mapInArrow(_place(forest), "leaf long, id long, copies long, vector binary, leaves array<long>")
-        crowd = own.mapInArrow(_place(forest), "leaf long, id long, copies long, vector binary, leaves array<long>").groupBy("leaf").count()
+        share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / (size // 8) / n) * (1 << 30))
+        sample = own.where(share).select("vector").toArrow()["vector"].to_pylist() or [own.first().vector]
+        forest = grow_forest(_unit(sample), n, min_cosine)
+        crowd = own.select("vector").mapInArrow(_leaf_sizes(forest), "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("count"))
+        placed = own.mapInArrow(_place(forest), "leaf long, id long, copies long, vector binary")
         placed = placed.join(crowd, "leaf").withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
         placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -178,9 +257,9 @@ def near_duplicate_vectors(
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
             (F.col("block") > F.col("other")).alias("right"),
-            *["id", "copies", "vector", "leaves"],
+            *["id", "copies", "vector"],
         )
-        counted.append(placed.groupBy("leaf", "low", "high").applyInArrow(_compare(min_cosine), "id long, root long, links long"))
+        counted.append(placed.groupBy("leaf", "low", "high").applyInArrow(_compare(forest, min_cosine), "id long, root long, links long"))
     if not counted:
         return packed.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     found = counted[0]

@@ -38,3 +38,18 @@ def test_tables_without_usable_vectors(spark):
     data = spark.createDataFrame([(3, None), (4, [0.0])], "vec_id long, embedding array<float>")
     assert {tuple(r) for r in forest.near_duplicate_vectors(data).collect()} == {(3, 0, 3, True), (4, 0, 4, True)}
     assert forest.near_duplicate_vectors(data.limit(0)).count() == 0
+
+
+def test_copies_stay_level_and_near_pairs_meet_in_trees_of_any_depth():
+    rng = np.random.default_rng(7)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    points = unit(rng.standard_normal((20_000, 64)))
+    aside = unit(rng.standard_normal((20_000, 64)))
+    aside = unit(aside - (aside * points).sum(axis=1, keepdims=True) * points)
+    partners = 0.9001 * points + np.sqrt(1 - 0.9001**2) * aside
+    for n_vectors in (10_000, 200_000, 20_000_000):
+        grown = forest.grow_forest(points[10_000:], n_vectors)
+        (rows, leaves), (others, same) = grown.leaves(points[:5_000]), grown.leaves(partners[:5_000])
+        assert len(rows) / 5_000 / len(grown.directions) < 2.2
+        met = set(zip(rows.tolist(), leaves.tolist(), strict=True)) & set(zip(others.tolist(), same.tolist(), strict=True))
+        assert len({row for row, _ in met}) >= 0.98 * 5_000
