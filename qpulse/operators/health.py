@@ -184,9 +184,9 @@ def baseline_stats(valid: DataFrame) -> DataFrame:
     ).withColumn("stddev", F.when(F.col("sample_count") < 2, F.lit(0.0)).otherwise(F.col("stddev")))
 
 
-def _drift_scan(valid: DataFrame, order, chunked: DataFrame | None = None) -> DataFrame:
+def _drift_scan(valid: DataFrame, order, chunked: DataFrame | None = None, before: DataFrame | None = None) -> DataFrame:
     d = chunked if chunked is not None else valid
-    d = scan.running_moments(d, [KEY], order, "error_rate", prefix="prior")
+    d = scan.running_moments(d, [KEY], order, "error_rate", prefix="prior", before=before)
     sd = F.sqrt(F.try_divide(F.col("prior_m2"), F.col("prior_count") - 1))
     z = F.when((F.col("prior_count") >= 2) & (sd > 0), F.try_divide(F.col("error_rate") - F.col("prior_mean"), sd))
     n1 = F.col("prior_count") + 1
@@ -197,6 +197,7 @@ def _drift_scan(valid: DataFrame, order, chunked: DataFrame | None = None) -> Da
         d.withColumn("zscore", z)
         .withColumn("baseline_count", n1)
         .withColumn("baseline_mean", new_mean)
+        .withColumn("baseline_m2", F.greatest(new_m2, F.lit(0.0)))
         .withColumn("baseline_stddev", F.when(n1 >= 2, F.sqrt(F.try_divide(F.greatest(new_m2, F.lit(0.0)), n1 - 1))).otherwise(F.lit(0.0)))
     )
 
@@ -308,10 +309,10 @@ def daily_backend_health(
 
 # --- arrival-order semantics of the live health stream -------------------------------
 #
-# The live processor steps each backend in seq (arrival) order with windows on
-# received_at. These batch forms compute the same values over stored history,
-# chunked by blocks of seq; they back the dashboard snapshot and are the
-# reference the stream is tested against.
+# The live stream takes each backend in seq (arrival) order with windows on
+# received_at. These forms compute the same values over stored history or over one
+# micro-batch, chunked by blocks of seq. What a micro-batch must know of the probes
+# before it is one row of fixed size per backend (``next_health_state``).
 
 ARRIVAL_ORDER = ["seq"]
 
@@ -328,23 +329,31 @@ def arrival_health(
     z_recovery: int = DRIFT_RECOVERY,
     chunk_rows: int = scan.DEFAULT_CHUNK_ROWS,
     rolling: bool = True,
+    state: DataFrame | None = None,
 ) -> DataFrame:
     """Per probe, in arrival order: rolling mean (when ``rolling``), arrival-window
     mean, alert hysteresis on it, drift z-score and drift hysteresis, and the
-    baseline."""
+    baseline. ``state`` is what ``next_health_state`` gave after all earlier probes."""
+    known = lambda *columns: None if state is None else state.select(KEY, *columns)
     d = scan.seq_chunks(valid, "seq", chunk_rows).repartition(KEY, "_chunk")
     if rolling:
-        d = scan.rolling_last_n(d, [KEY], ARRIVAL_ORDER, "error_rate", n)
+        d = scan.rolling_last_n(d, [KEY], ARRIVAL_ORDER, "error_rate", n, before=known("recent"))
     d = d.withColumn("window_start", window_start("received_at", size_s))
+    d = d.withColumn("_sum", F.col("error_rate")).withColumn("_count", F.lit(1).cast("long"))
+    if state is not None:  # the open window of earlier probes comes as one row without seq, which sorts first
+        d = d.unionByName(known("window_start", F.col("window_sum").alias("_sum"), F.col("window_count").alias("_count")), allowMissingColumns=True)
     w = Window.partitionBy(KEY, "window_start").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("window_mean", F.avg("error_rate").over(w)).withColumn("window_count", F.count(F.lit(1)).over(w).cast("int"))
-    d = scan.hysteresis(d, [KEY], ARRIVAL_ORDER, F.col("window_mean") > threshold, breach, recovery)
+    d = d.withColumn("window_count", F.sum("_count").over(w).cast("int")).withColumn("window_sum", F.sum("_sum").over(w))
+    d = d.withColumn("window_mean", F.try_divide("window_sum", "window_count")).where("seq is not null").drop("_sum", "_count")
+    alerts = known(F.col("alert_level").alias("level"), F.col("alert_breaches").alias("breaches"), F.col("alert_oks").alias("oks"))
+    d = scan.hysteresis(d, [KEY], ARRIVAL_ORDER, F.col("window_mean") > threshold, breach, recovery, before=alerts)
     d = d.withColumnsRenamed(
         {"level": "alert_level", "prev_level": "alert_prev_level", "breach_streak": "alert_breaches", "recovery_streak": "alert_oks"}
     )
-    d = _drift_scan(d, ARRIVAL_ORDER, d)
+    d = _drift_scan(d, ARRIVAL_ORDER, d, known("count", "mean", "m2", "low", "high"))
     stepped = d.filter(F.col("zscore").isNotNull())
-    stepped = scan.hysteresis(stepped, [KEY], ARRIVAL_ORDER, F.abs("zscore") > z, z_breach, z_recovery).select(
+    drifts = known(F.col("drift_level").alias("level"), F.col("drift_breaches").alias("breaches"), F.col("drift_oks").alias("oks"))
+    stepped = scan.hysteresis(stepped, [KEY], ARRIVAL_ORDER, F.abs("zscore") > z, z_breach, z_recovery, before=drifts).select(
         "seq",
         F.col("level").alias("drift_level"),
         F.col("prev_level").alias("drift_prev_level"),
@@ -355,6 +364,71 @@ def arrival_health(
     return d.withColumn("breach", F.col("rolling_mean") > threshold) if rolling else d
 
 
+def next_health_state(rows: DataFrame, state: DataFrame | None = None, n: int = 10) -> DataFrame:
+    """What later probes need to know of all probes so far: one row of fixed size per backend.
+
+    ``rows`` are those that ``arrival_health`` gave for the newest probes, and
+    ``state`` is the state before them. Each backend's latest row holds most of it;
+    grouping picks that row before the shuffle, so a busy backend costs no more.
+    """
+    last = ["received_at", "window_start", "window_sum", "window_count", "alert_level", "alert_breaches", "alert_oks"]
+    moments = [F.col("baseline_count").alias("count"), F.col("baseline_mean").alias("mean"), F.col("baseline_m2").alias("m2")]
+    drift = ["drift_level", "drift_breaches", "drift_oks"]
+    new = rows.groupBy(KEY).agg(
+        F.max_by(F.struct(*last, *moments), "seq").alias("last"),
+        F.max_by(F.when(F.col("drift_level").isNotNull(), F.struct(*drift)), F.when(F.col("drift_level").isNotNull(), F.col("seq"))).alias("drift"),
+        F.min("error_rate").alias("new_low"),
+        F.max("error_rate").alias("new_high"),
+    )
+    newest = Window.partitionBy(KEY).orderBy(F.desc("seq"))
+    tail = rows.select(KEY, "seq", "error_rate", F.row_number().over(newest).alias("place")).where(F.col("place") < n)
+    tail = tail.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("seq", "error_rate")))["error_rate"].alias("new_recent"))
+    new = new.join(tail, KEY)
+    if state is None:
+        state = rows.sparkSession.createDataFrame([], HEALTH_STATE)
+    names = [x for x in state.columns if x != KEY]
+    both = new.join(state.select(KEY, F.struct(*names).alias("old")), KEY, "full")
+    recent = F.concat(F.coalesce("old.recent", F.array().cast("array<double>")), F.coalesce("new_recent", F.array().cast("array<double>")))
+    kept = {x: F.coalesce(F.col(f"last.{x}"), F.col(f"old.{x}")) for x in [*last, "count", "mean", "m2"]}
+    kept |= {
+        "drift_level": F.coalesce("drift.drift_level", "old.drift_level", F.lit("ok")),
+        "drift_breaches": F.coalesce("drift.drift_breaches", "old.drift_breaches", F.lit(0)),
+        "drift_oks": F.coalesce("drift.drift_oks", "old.drift_oks", F.lit(0)),
+        "low": F.least("new_low", "old.low"),
+        "high": F.greatest("new_high", "old.high"),
+        "recent": F.slice(recent, F.greatest(F.size(recent) - n + 2, F.lit(1)), n),
+    }
+    return both.select(KEY, *[kept[x].alias(x) for x in names])
+
+
+HEALTH_STATE = (
+    "backend_name string, received_at timestamp, recent array<double>, window_start timestamp, window_sum double, window_count long, "
+    "alert_level string, alert_breaches int, alert_oks int, drift_level string, drift_breaches int, drift_oks int, "
+    "count long, mean double, m2 double, low double, high double"
+)
+
+
+def state_snapshot(state: DataFrame, now=None, size_s: int = 60) -> DataFrame:
+    """The rows of ``backend_state``, read from the state after the latest probe alone."""
+    latest = F.lit(now) if now is not None else F.lit(state.agg(F.max("received_at")).scalar())
+    current = F.coalesce(F.col("window_start") == window_start(latest, size_s), F.lit(False))
+    return state.select(
+        KEY,
+        F.when(current, F.try_divide("window_sum", "window_count")).otherwise(0.0).alias("window_avg"),
+        F.when(current, F.col("window_count")).otherwise(0).cast("long").alias("window_sample_count"),
+        "alert_level",
+        F.col("alert_breaches").alias("alert_consecutive_breaches"),
+        F.col("alert_oks").alias("alert_consecutive_ok"),
+        F.col("mean").alias("baseline_mean"),
+        F.when(F.col("count") < 2, 0.0).otherwise(F.sqrt(F.try_divide("m2", F.col("count") - 1))).alias("baseline_stddev"),
+        F.col("count").alias("baseline_count"),
+        "drift_level",
+        F.col("drift_breaches").alias("drift_consecutive_breaches"),
+        F.col("drift_oks").alias("drift_consecutive_ok"),
+        ((F.col("alert_level") == "alert") | (F.col("drift_level") == "alert")).alias("alerting"),
+    )
+
+
 def backend_state(valid: DataFrame, now=None, size_s: int = 60, **limits) -> DataFrame:
     """Dashboard snapshot per backend after the live stream: current arrival-window
     mean and count at ``now`` (default: the latest arrival), both levels, four

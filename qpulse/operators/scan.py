@@ -14,6 +14,9 @@ time bucket or a block of ``seq`` - and run in two levels:
 
 The big side is shuffled once, on ``(key, chunk)``; every later window and join
 on the same columns reuses that partitioning.
+
+A scan can also go on where an earlier one stopped: what it needs to know of all
+earlier rows is one more summary (``before``), which takes the place of a first chunk.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from qpulse.session import ensure_checkpoint_dir
 
 DEFAULT_CHUNK_S = 3600
 DEFAULT_CHUNK_ROWS = 1 << 20
+#: The chunk that stands for all rows of earlier scans; it precedes every other.
+EARLIER = -(1 << 62)
 
 
 def time_chunks(df: DataFrame, time_col: str, chunk_s: int = DEFAULT_CHUNK_S, name: str = "_chunk") -> DataFrame:
@@ -55,27 +60,34 @@ def running_moments(
     value: str,
     chunk: str = "_chunk",
     prefix: str = "prior",
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Count, mean and M2 of ``value`` over all *earlier* rows of the key.
 
+    ``before`` has one row per key with the ``count``, ``mean``, ``m2``, ``low`` and
+    ``high`` of all rows of earlier scans.
+
     Adds ``{prefix}_count`` (bigint), ``{prefix}_mean`` and ``{prefix}_m2`` (null
     mean and 0.0 M2 when there is no earlier row). Chunk summaries are merged
     with the pairwise update of Chan, Golub and LeVeque.
     """
     w = _win(keys, chunk, order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    prior = w.rowsBetween(Window.unboundedPreceding, -1)
     x = F.col(value)
     local = (
-        df.withColumn("_lc", F.count(x).over(before))
-        .withColumn("_lmean", F.avg(x).over(before))
-        .withColumn("_lm2", F.coalesce(F.var_pop(x).over(before) * F.col("_lc"), F.lit(0.0)))
-        .withColumn("_llow", F.min(x).over(before))
-        .withColumn("_lhigh", F.max(x).over(before))
+        df.withColumn("_lc", F.count(x).over(prior))
+        .withColumn("_lmean", F.avg(x).over(prior))
+        .withColumn("_lm2", F.coalesce(F.var_pop(x).over(prior) * F.col("_lc"), F.lit(0.0)))
+        .withColumn("_llow", F.min(x).over(prior))
+        .withColumn("_lhigh", F.max(x).over(prior))
     )
     summary = df.groupBy(*keys, chunk).agg(
         F.count(x).alias("_n"), F.avg(x).alias("_mean"), F.coalesce(F.var_pop(x) * F.count(x), F.lit(0.0)).alias("_m2"),
         F.min(x).alias("_low"), F.max(x).alias("_high"),
     )
+    if before is not None:
+        known = [F.col(c).alias(f"_{c}") for c in ("mean", "m2", "low", "high")]
+        summary = summary.unionByName(before.select(*keys, F.lit(EARLIER).alias(chunk), F.col("count").alias("_n"), *known))
     earlier = _chunk_win(keys, chunk).rowsBetween(Window.unboundedPreceding, -1)
     whole = _chunk_win(keys, chunk).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Sums run over distances from one mean of the key, so that close values do not cancel out.
@@ -128,12 +140,14 @@ def rolling_last_n(
     chunk: str = "_chunk",
     mean_col: str = "rolling_mean",
     count_col: str = "rolling_count",
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Mean and count of ``value`` over the row and the up to ``n - 1`` rows before it.
 
     Rows near a chunk start read the tail of earlier chunks from a small halo
     table: the last ``n - 1`` rows before every chunk, found among the last
-    ``n - 1`` rows of each chunk.
+    ``n - 1`` rows of each chunk. ``before`` has one row per key with the ``recent``
+    values of earlier scans, the latest last.
     """
     w = _win(keys, chunk, order)
     x = F.col(value)
@@ -145,6 +159,9 @@ def rolling_last_n(
     )
     if n > 1:
         tails = d.filter(F.col("_rn") > F.col("_csize") - (n - 1)).select(*keys, chunk, "_rn", value)
+        if before is not None:
+            known = before.select(*keys, F.lit(EARLIER).alias(chunk), F.posexplode("recent").alias("_rn", value))
+            tails = tails.unionByName(known)
         wt = Window.partitionBy(*keys).orderBy(chunk, "_rn")
         halo = (
             tails.withColumn("_halo", F.collect_list(x).over(wt.rowsBetween(2 - n, 0)))
@@ -198,6 +215,7 @@ def hysteresis(
     chunk: str = "_chunk",
     high: str = "alert",
     low: str = "ok",
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Debounced two-level state per key: ``low`` -> ``high`` after ``breach_limit``
     consecutive breaches, back after ``recovery_limit`` consecutive non-breaches.
@@ -209,7 +227,9 @@ def hysteresis(
 
     Closed form: a streak is the distance to the latest run start; a row marks
     ``high``/``low`` where a streak equals its limit; the level is the latest
-    mark. Chunk summaries carry the open run and the latest mark forward.
+    mark. Chunk summaries carry the open run and the latest mark forward. ``before``
+    has one row per key with the ``level``, ``breaches`` and ``oks`` after the last row
+    of earlier scans.
     """
     w = _win(keys, chunk, order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -234,6 +254,17 @@ def hysteresis(
         F.max("_st").alias("_lst"),
         F.max(F.when(F.col("_im").isNotNull(), F.struct("_rn", "_im"))).alias("_lim"),
     )
+    if before is not None:
+        breached = F.col("breaches") > 0
+        known = before.where("breaches + oks > 0").select(
+            *keys,
+            F.lit(EARLIER).alias(chunk),
+            F.greatest("breaches", "oks").cast("long").alias("_n"),
+            breached.alias("_fb"),
+            breached.alias("_lb"),
+            F.struct(F.lit(0).alias("_rn"), F.col("level").alias("_im")).alias("_lim"),
+        )
+        s = s.unionByName(known, allowMissingColumns=True)
     cw = _chunk_win(keys, chunk)
     ccum = cw.rowsBetween(Window.unboundedPreceding, 0)
     s = s.withColumn("_plb", F.lag("_lb").over(cw)).withColumn("_cumn", F.sum("_n").over(ccum))

@@ -89,11 +89,27 @@ def _line(label: str, text: Column) -> Column:
     return F.concat(F.lit(f"{label}: "), text)
 
 
-def canonical_text(experiments: DataFrame) -> DataFrame:
+def _phase_outcomes(result: Column) -> tuple[Column, Column]:
+    """From the outcomes of a phase estimation: the estimate of the most frequent bitstring, and all counts as JSON."""
+    outcomes = F.map_entries(F.try_variant_get(result, "$.results", "map<string,variant>"))
+    part = lambda name: lambda x: _printed(F.try_variant_get(x["value"], f"$.{name}", "variant"))
+    ranked = F.transform(outcomes, lambda x: F.struct((-part("count")(x).try_cast("double")).alias("less"), x["key"].alias("bits"), part("phi_estimate")(x).alias("phase")))
+    known = F.filter(ranked, lambda x: x["less"].isNotNull())
+    counts = F.transform(F.array_sort(F.transform(outcomes, lambda x: F.struct(x["key"].alias("bits"), part("count")(x).alias("n")))), lambda x: F.format_string('"%s":%s', x["bits"], x["n"]))
+    return F.array_min(known)["phase"], F.when(F.size(counts) > 0, F.concat(F.lit("{"), F.array_join(counts, ","), F.lit("}")))
+
+
+#: Where stored results have what a text line asks for, if not under the line's own name.
+STORED_FIELDS = {"Energy (Ha)": "total_energy", "Optimizer iterations": "iterations_run"}
+
+
+def canonical_text(experiments: DataFrame, stored_results: bool = False) -> DataFrame:
     """``experiment_id, content``: stable 'Label: value' lines per run, without ids or times.
 
     Fields that are null or absent have no line, so equal requests with equal
-    outcomes give equal texts whatever the key order of the stored JSON.
+    outcomes give equal texts whatever the key order of the stored JSON. With
+    ``stored_results``, lines that would be missing are filled from the fields that
+    the ledger's results really have.
     """
     docs = experiments.select(
         "id", "algorithm", "status", "error", _parsed(F.col("parameters")).alias("parameters"), _parsed(F.col("result")).alias("result")
@@ -104,7 +120,16 @@ def canonical_text(experiments: DataFrame) -> DataFrame:
     energies = F.filter(F.transform(history, lambda h: _printed(F.try_variant_get(h, "$.energy", "variant"))), lambda e: e.isNotNull())
     lowest = F.array_min(F.transform(energies, lambda e: F.struct(e.try_cast("double").alias("value"), e.alias("text"))))["text"]
     molecule = F.coalesce(*[F.nullif(field(source, "molecule"), F.lit("")) for source in ("parameters", "result")], F.lit("h2"))
-    lines = {name: [_line(label, field(source, key)) for label, source, key in fields] for name, fields in TEXT_FIELDS.items()}
+    phase, counts = _phase_outcomes(F.col("result"))
+    outcomes = {("qpe", "Estimated phase"): phase, ("qpe", "Measurement counts"): counts}
+
+    def value(name: str, label: str, source: str, key: str) -> Column:
+        if not stored_results:
+            return field(source, key)
+        other = field("result", STORED_FIELDS[label]) if label in STORED_FIELDS else outcomes.get((name, label), F.lit(None).cast("string"))
+        return F.coalesce(field(source, key), other)
+
+    lines = {name: [_line(label, value(name, label, source, key)) for label, source, key in fields] for name, fields in TEXT_FIELDS.items()}
     lines["vqe"] = [
         _line("Molecule", molecule),
         *lines["vqe"],
@@ -195,11 +220,13 @@ def embed_text(canonical: DataFrame, encoder: TextEncoder | None = None, dimensi
     )
 
 
+INDEX_COLUMNS = ["experiment_id", "algorithm", "molecule", "content", "embedding", "embedding_model", "created_at", "updated_at"]
+
+
 def upsert_embeddings(index: DataFrame, rows: DataFrame, now: Column) -> DataFrame:
     """Replace index rows by experiment id, keeping ``created_at`` and moving
     ``updated_at`` to ``now``; untouched rows stay as they are."""
-    cols = ["experiment_id", "algorithm", "molecule", "content", "embedding", "embedding_model", "created_at", "updated_at"]
-    old = index.select(*cols)
+    old = index.select(*INDEX_COLUMNS)
     kept = old.join(rows.select("experiment_id"), "experiment_id", "left_anti")
     created = old.select("experiment_id", F.col("created_at").alias("_created"))
     new = rows.join(created, "experiment_id", "left").select(

@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qpulse.operators import health as batch_health
-from qpulse.operators import ledger
+from qpulse.operators import ledger, search
 from qpulse.plans.health import VALID_PROBES_SQL, hysteresis_sql
 from qpulse.plans.ledger import APPLY_RESULTS_SQL, CALIBRATION_STATE_SQL
 from qpulse.plans.telemetry import USABLE_ITERATIONS_SQL
 from qpulse.session import work_dir
 from qpulse.sources import topics
 from qpulse.sources.probes import valid_probes
-from qpulse.sources.tables import read_table
+from qpulse.sources.tables import LEDGER_SCHEMA, read_table
 from qpulse.streaming import health as live
-from qpulse.streaming import jobs
+from qpulse.streaming import batches, jobs
 
 
 def calibration_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -35,19 +35,25 @@ def _health(spark: SparkSession, root: str, job: str) -> dict[str, str]:
 
 
 def stream_rolling_error_rate(spark: SparkSession, root: str) -> DataFrame:
-    return live.rolling_rows(jobs.read_batches(spark, _health(spark, root, "stream_rolling_error_rate")["health"]))
+    return live.rolling_rows(batches.read_batches(spark, _health(spark, root, "stream_rolling_error_rate")["health"]))
 
 
 def stream_window_error_rate(spark: SparkSession, root: str) -> DataFrame:
-    return live.window_rows(jobs.read_batches(spark, _health(spark, root, "stream_window_error_rate")["health"]))
+    return live.window_rows(batches.read_batches(spark, _health(spark, root, "stream_window_error_rate")["health"]))
 
 
 def stream_threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.read_batches(spark, _health(spark, root, "stream_threshold_alerts")["alerts"])
+    return batches.read_batches(spark, _health(spark, root, "stream_threshold_alerts")["alerts"])
 
 
 def stream_drift_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.read_batches(spark, _health(spark, root, "stream_drift_alerts")["drifts"])
+    return batches.read_batches(spark, _health(spark, root, "stream_drift_alerts")["drifts"])
+
+
+def stream_backend_state(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's row per backend, from the state in the health stream's checkpoint; stored probes are not read again."""
+    paths = _health(spark, root, "stream_backend_state")
+    return batch_health.state_snapshot(spark.read.parquet(batches.previous_snapshot(spark, paths["state"])))
 
 
 def backend_state(spark: SparkSession, root: str) -> DataFrame:
@@ -65,20 +71,35 @@ def iteration_metrics_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_vqe_window_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.read_batches(spark, jobs.run_vqe_window_metrics(spark, root, work_dir(spark, "stream_vqe_window_metrics"))["snapshots"])
+    return batches.read_batches(spark, jobs.run_vqe_window_metrics(spark, root, work_dir(spark, "stream_vqe_window_metrics"))["snapshots"])
 
 
 def stream_apply_results(spark: SparkSession, root: str) -> DataFrame:
     paths = jobs.run_apply_results(spark, root, work_dir(spark, "stream_apply_results"))
-    last = jobs.previous_snapshot(spark, paths["ledger"])
-    return (spark.read.parquet(last) if last else read_table(spark, root, "experiments")).select(*ledger.LEDGER_COLUMNS)
+    return batches.read_buckets(spark, paths["ledger"], LEDGER_SCHEMA).select(*ledger.LEDGER_COLUMNS)
 
 
 def stream_index_experiments(spark: SparkSession, root: str) -> DataFrame:
     paths = jobs.run_index_experiments(spark, root, work_dir(spark, "stream_index_experiments"))
-    last = jobs.previous_snapshot(spark, paths["index"])
-    idx = spark.read.parquet(last) if last else read_table(spark, root, "run_vectors")
-    return idx.select("experiment_id", "algorithm", "molecule", "content", "embedding", "embedding_model", "created_at")
+    schema = read_table(spark, root, "run_vectors").select(*search.INDEX_COLUMNS).schema
+    return batches.read_buckets(spark, paths["index"], schema).drop("updated_at")
+
+
+def reindex_experiments(spark: SparkSession, root: str) -> DataFrame:
+    """The similarity index built anew from both generations of the ledger."""
+    folder = jobs.run_reindex(spark, root, work_dir(spark, "reindex_experiments"), version=1)
+    index = spark.read.parquet(batches.previous_snapshot(spark, folder))
+    return index.select("experiment_id", "algorithm", "molecule", "content", "embedding", "embedding_model")
+
+
+def telemetry_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Where every message of the mixed subscription was stored, and what it measured."""
+    stored = batches.read_tables(spark, jobs.run_telemetry_sink(spark, root, work_dir(spark, "telemetry_sink")))
+    lost = stored["quarantine"].select("seq", F.lit("quarantine").alias("destination"))
+    for table, subject, measure in topics.DESTINATIONS.values():
+        rows = stored[table].select("seq", F.lit(table).alias("destination"), "time", F.col(subject).alias("subject"), F.col(measure).alias("measure"))
+        lost = rows.unionByName(lost, allowMissingColumns=True)
+    return lost
 
 
 def route_by_topic(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +122,7 @@ def submission_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def task_gate(spark: SparkSession, root: str) -> DataFrame:
     """Decisions on all task messages; malformed ones are quarantined, rejects and waits published."""
     paths = jobs.run_task_gate(spark, root, work_dir(spark, "task_gate"))
-    return jobs.read_batches(spark, paths["decisions"])
+    return batches.read_batches(spark, paths["decisions"])
 
 
 # ---------------------------------------------------------------------------
@@ -190,3 +211,5 @@ SELECT bs.backend_name, coalesce(cur.wavg, 0.0) AS window_avg, coalesce(cur.wcnt
        la.alert_level = 'alert' OR coalesce(ld.drift_level, 'ok') = 'alert' AS alerting
 FROM bs JOIN la USING (backend_name) LEFT JOIN ld USING (backend_name) LEFT JOIN cur USING (backend_name)
 """
+
+STREAM_BACKEND_STATE_SQL = BACKEND_STATE_SQL

@@ -1,140 +1,24 @@
-"""Live backend health: one checkpointed processor per backend.
+"""Live backend health: what the stream publishes of each probe.
 
-Valid probes are read as a stream and grouped by backend. For each backend,
-``applyInPandasWithState`` keeps constant-size state - the last ``n`` rates,
-the current arrival window (start, sum, count), the alert level and its two
-streaks, the drift baseline (count, mean, M2) and the drift level and streaks -
-and steps it once per probe in ``seq`` (arrival) order. One row per probe is
-emitted with every derived value; the jobs below select from it.
-
-There is no watermark and no timeout, so no probe is filtered out however late
-its file comes.
+Every micro-batch of valid probes goes through ``arrival_health``, which splits a
+busy backend over many tasks, together with the state that the micro-batch before
+left: one row of fixed size per backend (``next_health_state``), kept in the
+stream's checkpoint. No probe is filtered out, however late its file comes.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from qpulse.functions.columns import window_start
-from qpulse.operators.health import (
-    ALERT_BREACH,
-    ALERT_RECOVERY,
-    ALERT_THRESHOLD,
-    DRIFT_BREACH,
-    DRIFT_RECOVERY,
-    DRIFT_Z,
-)
-
-HEALTH_OUTPUT = (
-    "seq long, backend_name string, time timestamp, received_at timestamp, error_rate double, "
-    "rolling_mean double, rolling_count int, breach boolean, window_start timestamp, window_mean double, "
-    "window_count int, alert_level string, alert_prev_level string, alert_breaches int, alert_oks int, "
-    "zscore double, drift_level string, drift_prev_level string, drift_breaches int, drift_oks int, "
-    "baseline_mean double, baseline_stddev double, baseline_count long"
-)
-HEALTH_STATE = (
-    "recent string, win_us long, win_sum double, win_count long, a_level string, a_b int, a_r int, "
-    "d_level string, d_b int, d_r int, n long, mean double, m2 double"
-)
-
-
-def _step(level, b, r, breach, b_lim, r_lim):
-    if breach:
-        b, r = b + 1, 0
-        if level == "ok" and b >= b_lim:
-            level = "alert"
-    else:
-        r, b = r + 1, 0
-        if level == "alert" and r >= r_lim:
-            level = "ok"
-    return level, b, r
-
 
-def health_processor(
-    n: int = 10,
-    threshold: float = ALERT_THRESHOLD,
-    breach: int = ALERT_BREACH,
-    recovery: int = ALERT_RECOVERY,
-    z: float = DRIFT_Z,
-    z_breach: int = DRIFT_BREACH,
-    z_recovery: int = DRIFT_RECOVERY,
-):
-    """The per-backend state machine for ``applyInPandasWithState``."""
+from qpulse.operators.health import ALERT_THRESHOLD
 
-    def run(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            (recent, win_us, win_sum, win_count, a_level, a_b, a_r, d_level, d_b, d_r, cnt, mean, m2) = state.get
-            recent = json.loads(recent)
-        else:
-            recent, win_us, win_sum, win_count = [], None, 0.0, 0
-            a_level, a_b, a_r, d_level, d_b, d_r, cnt, mean, m2 = "ok", 0, 0, "ok", 0, 0, 0, 0.0, 0.0
-        batch = [f for f in frames if len(f)]
-        if not batch:
-            return
-        rows = pd.concat(batch).sort_values("seq", kind="stable")
-        out = []
-        for rec in rows.itertuples(index=False):
-            x = float(rec.error_rate)
-            recent = (recent + [x])[-n:]
-            rolling = sum(recent) / len(recent)
-            if win_us != rec.ws_us:
-                win_us, win_sum, win_count = int(rec.ws_us), 0.0, 0
-            win_sum += x
-            win_count += 1
-            wmean = win_sum / win_count
-            a_prev = a_level
-            a_level, a_b, a_r = _step(a_level, a_b, a_r, wmean > threshold, breach, recovery)
-            zscore = None
-            if cnt >= 2:
-                sd = math.sqrt(m2 / (cnt - 1))
-                if sd > 0:
-                    zscore = (x - mean) / sd
-            d_prev = d_level
-            if zscore is not None:
-                d_level, d_b, d_r = _step(d_level, d_b, d_r, abs(zscore) > z, z_breach, z_recovery)
-            cnt += 1
-            delta = x - mean
-            mean += delta / cnt
-            m2 += delta * (x - mean)
-            out.append(
-                (
-                    rec.seq, rec.backend_name, rec.time, rec.received_at, x, rolling, len(recent), rolling > threshold,
-                    rec.window_start, wmean, win_count, a_level, a_prev, a_b, a_r, zscore, d_level, d_prev, d_b, d_r,
-                    mean, math.sqrt(m2 / (cnt - 1)) if cnt >= 2 else 0.0, cnt,
-                )
-            )
-        state.update((json.dumps(recent), win_us, win_sum, win_count, a_level, a_b, a_r, d_level, d_b, d_r, cnt, mean, m2))
-        cols = [c.split(" ")[0] for c in HEALTH_OUTPUT.split(", ")]
-        yield pd.DataFrame(out, columns=cols)
-
-    return run
-
-
-def health_stream(valid: DataFrame, size_s: int = 60, **limits) -> DataFrame:
-    """Apply the per-backend processor to a (streaming or batch) frame of valid probes.
-
-    There is no watermark: rows that arrive late count like any others. State
-    needs no expiry, as it holds one row of fixed size per backend.
-    """
-    d = (
-        valid.withColumn("window_start", window_start("received_at", size_s))
-        .withColumn("ws_us", F.unix_micros("window_start"))
-        .select("seq", "backend_name", "time", "received_at", "error_rate", "window_start", "ws_us")
-    )
-    return d.groupBy("backend_name").applyInPandasWithState(
-        health_processor(**limits),
-        HEALTH_OUTPUT,
-        HEALTH_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+#: Columns of the stored health table; the last two serve the next state only.
+HEALTH_COLUMNS = (
+    "seq backend_name time received_at error_rate rolling_mean rolling_count breach window_start window_mean window_count "
+    "alert_level alert_prev_level alert_breaches alert_oks zscore drift_level drift_prev_level drift_breaches drift_oks "
+    "baseline_mean baseline_stddev baseline_count baseline_m2 window_sum"
+).split()
 
 
 def rolling_rows(health: DataFrame) -> DataFrame:

@@ -2,10 +2,8 @@
 
 Every job reads a table folder as a file stream, keeps its progress in a
 checkpoint, and writes idempotently: file sinks are exactly-once through their
-commit log, and ``foreachBatch`` writers write each micro-batch once into a
-folder named for its batch id (a replayed batch finds its complete output and
-writes nothing). Snapshots of keyed tables (ledger, index, calibration state)
-are written as new folders; nothing is overwritten or deleted.
+commit log, and ``foreachBatch`` writers write each micro-batch once (see
+``qpulse.streaming.batches``). Nothing is overwritten or deleted.
 
 Each ``run_*`` function starts the query with an ``availableNow`` trigger,
 waits for it to drain the input, and returns the output folder(s).
@@ -14,18 +12,19 @@ waits for it to drain the input, and returns the output folder(s).
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qpulse.functions.columns import utc_day
-from qpulse.operators import gate, ledger, search
+from qpulse.operators import gate, health, ledger, search
 from qpulse.sources.messages import RESULT_SCHEMA, TASK_SCHEMA, malformed_tasks, quarantined_iterations, usable_iterations, well_formed_tasks
 from qpulse.sources.probes import PROBE_SCHEMA, quarantined_probes, valid_probes
-from qpulse.sources.tables import table_path
-from qpulse.sources.topics import ITERATION_SCHEMA
+from qpulse.sources.tables import read_ledger, table_path
+from qpulse.session import ensure_checkpoint_dir
+from qpulse.sources import topics
 from qpulse.streaming import health as live
+from qpulse.streaming.batches import complete_batches, previous_snapshot, update_buckets, write_batch_once, write_buckets_once, write_tables_once
 from qpulse.streaming.windows import vqe_window_stream
 
 
@@ -34,11 +33,15 @@ def stream_glob(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}[.]parquet"
 
 
+#: Files that one micro-batch reads at most, so that a backlog is worked off in bounded steps.
+MAX_FILES = 1_000
+
 #: What each topic's messages hold, whatever else a stored file may have.
 SCHEMAS = {
     "probe_results": PROBE_SCHEMA,
-    "iteration_events": f"seq bigint, received_at timestamp, {ITERATION_SCHEMA}",
+    "iteration_events": f"seq bigint, received_at timestamp, {topics.ITERATION_SCHEMA}",
     "task_messages": TASK_SCHEMA,
+    "topic_messages": topics.MESSAGE_SCHEMA,
     "result_messages": RESULT_SCHEMA,
     "experiments": "id string, algorithm string, status string, submitted_at timestamp, completed_at timestamp, "
     "parameters string, result string, error string",
@@ -66,45 +69,6 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str
     return w.start(path)
 
 
-def _fs(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def complete_batches(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    """``(batch id, path)`` of one complete attempt per micro-batch under ``folder``.
-
-    Each batch is written once into ``batch=<id>/attempt=<uuid>``; an attempt is
-    complete when it holds the writer's ``_SUCCESS`` marker. Nothing is ever
-    overwritten or deleted; an attempt cut short by a failure is ignored.
-    """
-    jvm, path, fs = _fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not name.startswith("batch="):
-            continue
-        done = sorted(
-            a.getPath().toString()
-            for a in fs.listStatus(status.getPath())
-            if a.getPath().getName().startswith("attempt=") and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-        )
-        if done:
-            out.append((int(name.split("=", 1)[1]), done[0]))
-    return sorted(out)
-
-
-def write_batch_once(spark: SparkSession, df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write a micro-batch output unless a complete attempt of it already exists
-    (a replayed batch after a restart), so the write is idempotent."""
-    if any(b == batch_id for b, _ in complete_batches(spark, folder)):
-        return
-    df.write.mode("errorifexists").format(fmt).save(os.path.join(folder, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}"))
-
-
 def _batch_writer(spark: SparkSession, outputs):
     """foreachBatch writer: each output ``(folder, fn, fmt)`` is written once per batch id."""
 
@@ -119,14 +83,6 @@ def _batch_writer(spark: SparkSession, outputs):
     return write
 
 
-def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Union of the complete micro-batch outputs under ``path``."""
-    paths = [p for _, p in complete_batches(spark, path)]
-    if not paths:
-        raise FileNotFoundError(f"no complete batch under {path}")
-    return spark.read.format(fmt).load(paths)
-
-
 def publish(df: DataFrame, key: str) -> DataFrame:
     """Messages keyed by ``key`` with the row as a JSON value."""
     return df.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*df.columns)).alias("value"))
@@ -147,29 +103,37 @@ def run_calibration_ingest(spark: SparkSession, root: str, out: str, max_files:
     return paths
 
 
-def run_health(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> dict[str, str]:
-    """The live health processor: rolling, window, alert and drift outputs, with
-    alert and drift transitions published as messages keyed by backend."""
-    h = live.health_stream(valid_probes(read_stream(spark, root, "probe_results", max_files)))
+def run_health(spark: SparkSession, root: str, out: str, max_files: int | None = MAX_FILES, **limits) -> dict[str, str]:
+    """The live health stream: rolling, window, alert and drift outputs, with
+    alert and drift transitions published as messages keyed by backend.
+
+    The state of every backend after a micro-batch is written into the stream's
+    checkpoint folder and read by the next one. A micro-batch repeated after a
+    failure starts from the same state, so it writes the same rows."""
+    checkpoint = os.path.join(out, "_cp", "health")
     paths = {
         "health": os.path.join(out, "health"),
+        "state": os.path.join(checkpoint, "backends"),
         "alerts": os.path.join(out, "calibration_alerts"),
         "drifts": os.path.join(out, "calibration_drift_alerts"),
         "alert_messages": os.path.join(out, "topics", "calibration-alerts"),
         "drift_messages": os.path.join(out, "topics", "calibration-drift-alerts"),
     }
-    writer = _batch_writer(
-        spark,
-        [
-            (paths["health"], lambda b: b, "parquet"),
-            (paths["alerts"], live.alert_transitions, "parquet"),
-            (paths["drifts"], live.drift_transitions, "parquet"),
-            (paths["alert_messages"], lambda b: publish(live.alert_transitions(b), "backend_name"), "json"),
-            (paths["drift_messages"], lambda b: publish(live.drift_transitions(b), "backend_name"), "json"),
-        ]
-    )
-    q = h.writeStream.foreachBatch(writer).option("checkpointLocation", os.path.join(out, "_cp", "health")).trigger(availableNow=True).start()
-    _drain(q)
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        earlier = previous_snapshot(spark, paths["state"], batch_id)
+        state = spark.read.parquet(earlier) if earlier else None
+        write_batch_once(spark, health.arrival_health(batch_df, state=state, **limits).select(*live.HEALTH_COLUMNS), paths["health"], batch_id)
+        rows = spark.read.parquet(dict(complete_batches(spark, paths["health"]))[batch_id])
+        alerts, drifts = live.alert_transitions(rows), live.drift_transitions(rows)
+        write_batch_once(spark, alerts, paths["alerts"], batch_id)
+        write_batch_once(spark, drifts, paths["drifts"], batch_id)
+        write_batch_once(spark, publish(alerts, "backend_name"), paths["alert_messages"], batch_id, "json")
+        write_batch_once(spark, publish(drifts, "backend_name"), paths["drift_messages"], batch_id, "json")
+        write_batch_once(spark, health.next_health_state(rows, state), paths["state"], batch_id)
+
+    valid = valid_probes(read_stream(spark, root, "probe_results", max_files))
+    _drain(valid.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return paths
 
 
@@ -222,23 +186,20 @@ def run_vqe_window_metrics(spark: SparkSession, root: str, out: str, max_files:
 
 # --- ledger ------------------------------------------------------------------------------
 
-def previous_snapshot(spark: SparkSession, folder: str, batch_id: int | None = None) -> str | None:
-    """The newest complete snapshot written before ``batch_id`` (or the newest of all)."""
-    done = [p for n, p in complete_batches(spark, folder) if batch_id is None or n < batch_id]
-    return done[-1] if done else None
-
+def run_apply_results(spark: SparkSession, root: str, out: str, max_files: int | None = MAX_FILES) -> dict[str, str]:
+    """Fold the result-message stream into the ledger, publishing the full record of
+    every completed or failed update.
 
-def run_apply_results(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> dict[str, str]:
-    """Fold the result-message stream into the ledger, one new ledger snapshot per
-    micro-batch, publishing the full record of every completed or failed update."""
-    initial = table_path(root, "experiments")
+    The ledger is kept in buckets by id; a micro-batch writes only those anew that
+    hold experiments it names. Messages that change nothing touch no bucket."""
     paths = {"ledger": os.path.join(out, "ledger"), "published": os.path.join(out, "topics", "experiment-completed")}
+    initial = spark.read.parquet(table_path(root, "experiments")).select(*ledger.LEDGER_COLUMNS)
+    write_buckets_once(spark, initial, "id", paths["ledger"], -1)
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        prev = previous_snapshot(spark, paths["ledger"], batch_id)
-        current = spark.read.parquet(prev or initial).select(*ledger.LEDGER_COLUMNS)
         msgs = batch_df.select("seq", "received_at", "experiment_id", "status", "result", "error")
-        updated = ledger.apply_results(current, msgs)
+        keys = msgs.where(F.col("status").isin(*ledger.APPLIED_STATUSES)).select("experiment_id")
+        current = update_buckets(spark, paths["ledger"], batch_id, initial.schema, "id", keys, lambda rows: ledger.apply_results(rows, msgs))
         applied = msgs.filter(F.col("status").isin(*ledger.TERMINAL_STATUSES)).join(
             current.select(F.col("id").alias("experiment_id"), "algorithm", "submitted_at", "parameters"), "experiment_id"
         )
@@ -246,45 +207,66 @@ def run_apply_results(spark: SparkSession, root: str, out: str, max_files: int |
             F.col("experiment_id").alias("id"), "algorithm", "status", "submitted_at",
             F.col("received_at").alias("completed_at"), "parameters", "result", "error",
         )
-        write_batch_once(spark, updated, paths["ledger"], batch_id)
         write_batch_once(spark, publish(records, "id"), paths["published"], batch_id, "json")
 
-    q = (
-        read_stream(spark, root, "result_messages", max_files)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", os.path.join(out, "_cp", "results"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(q)
+    stream = read_stream(spark, root, "result_messages", max_files)
+    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out, "_cp", "results")).trigger(availableNow=True).start())
     return paths
 
 
-def run_index_experiments(spark: SparkSession, root: str, out: str, encoder=None, max_files: int | None = None) -> dict[str, str]:
+def run_index_experiments(spark: SparkSession, root: str, out: str, encoder=None, max_files: int | None = MAX_FILES) -> dict[str, str]:
     """Keep the similarity index current from the stream of finished experiment
-    records: canonical text, embedding, upsert; the offset commits after the write."""
-    initial = table_path(root, "run_vectors")
+    records: canonical text, embedding, upsert into the buckets they fall into."""
     paths = {"index": os.path.join(out, "experiment_embeddings")}
+    initial = spark.read.parquet(table_path(root, "run_vectors")).select(*search.INDEX_COLUMNS)
+    write_buckets_once(spark, initial, "experiment_id", paths["index"], -1)
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        current = spark.read.parquet(previous_snapshot(spark, paths["index"], batch_id) or initial)
         done = batch_df.filter(F.col("status").isin(*ledger.TERMINAL_STATUSES))
         canon = search.canonical_text(done)
         rows = search.index_rows(done, search.embed_text(canon, encoder), canon)
-        updated = search.upsert_embeddings(current, rows, F.current_timestamp())
-        write_batch_once(spark, updated, paths["index"], batch_id)
+        upsert = lambda current: search.upsert_embeddings(current, rows, F.current_timestamp())
+        update_buckets(spark, paths["index"], batch_id, initial.schema, "experiment_id", done.select("id"), upsert)
 
-    q = (
-        read_stream(spark, root, "experiments", max_files)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", os.path.join(out, "_cp", "index"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(q)
+    stream = read_stream(spark, root, "experiments", max_files)
+    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out, "_cp", "index")).trigger(availableNow=True).start())
     return paths
 
 
+def run_reindex(spark: SparkSession, root: str, out: str, version: int, encoder=None) -> str:
+    """Build version ``version`` of the whole index from both ledger generations; returns the index folder.
+
+    Readers take ``previous_snapshot`` of that folder, the newest complete version,
+    so they keep the old index until the last file of the new one is written."""
+    folder = os.path.join(out, "index_versions")
+    current = read_ledger(spark, [table_path(root, "experiments")])
+    older = read_ledger(spark, [table_path(root, "experiments_v1")]).join(current.select("id"), "id", "left_anti")
+    runs = ledger.terminal_experiments(current.unionByName(older))
+    ensure_checkpoint_dir(spark)
+    canon = search.canonical_text(runs, stored_results=True).checkpoint()
+    write_batch_once(spark, search.index_rows(runs, search.embed_text(canon, encoder), canon), folder, version)
+    return folder
+
+
+# --- mixed subscription -------------------------------------------------------------------
+
+def run_telemetry_sink(spark: SparkSession, root: str, out: str, max_files: int | None = MAX_FILES) -> str:
+    """Store one subscription of several topics: a table per topic and a quarantine,
+    committed together for every micro-batch (see ``read_tables``)."""
+    folder = os.path.join(out, "telemetry")
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        judged = topics.judge_messages(batch_df).persist()
+        try:
+            write_tables_once(spark, topics.destination_tables(judged), folder, batch_id)
+        finally:
+            judged.unpersist()
+
+    stream = read_stream(spark, root, "topic_messages", max_files)
+    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out, "_cp", "telemetry")).trigger(availableNow=True).start())
+    return folder
+
+
 # --- submissions and the task queue ---------------------------------------------------------
 
 def run_submission_intake(spark: SparkSession, root: str, out: str, failures: DataFrame | None = None) -> dict[str, str]:

@@ -2,9 +2,11 @@
 
 import json
 import os
+import random
+import statistics
 import tempfile
 import time
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from qpulse.operators import health, ledger
 from qpulse.plans import streams
 from qpulse.sources.probes import valid_probes
-from qpulse.streaming import jobs
+from qpulse.sources.tables import LEDGER_SCHEMA
+from qpulse.streaming import batches, jobs
 
 
 def _split_copy(spark, src_root, dst_root, name, parts, key="seq"):
@@ -43,7 +46,7 @@ def split_root(spark, data_dir):
 
 def _health_rows(spark, root, max_files, out):
     paths = jobs.run_health(spark, root, out, max_files=max_files)
-    return jobs.read_batches(spark, paths["health"])
+    return batches.read_batches(spark, paths["health"])
 
 
 def test_health_stream_equals_batch_across_splits(spark, split_root):
@@ -77,9 +80,59 @@ def test_health_stream_restart_neither_loses_nor_repeats(spark, split_root):
     for p in parts[1:]:
         os.symlink(os.path.join(src, p), os.path.join(dst, p))
     paths = jobs.run_health(spark, work, out)
-    rows = jobs.read_batches(spark, paths["health"])
+    rows = batches.read_batches(spark, paths["health"])
     total = valid_probes(spark.read.parquet(src)).count()
     assert rows.count() == total and rows.select("seq").distinct().count() == total
+    got = health.state_snapshot(spark.read.parquet(batches.previous_snapshot(spark, paths["state"]))).collect()
+    want = {r.backend_name: r for r in health.backend_state(valid_probes(spark.read.parquet(src))).collect()}
+    assert len(got) == len(want)
+    for row in got:
+        for name, value in row.asDict().items():
+            other = want[row.backend_name][name]
+            assert value == (pytest.approx(other, rel=1e-9, abs=1e-12) if isinstance(other, float) else other), (row.backend_name, name)
+
+
+def test_health_scans_go_on_from_the_state_of_earlier_probes(spark, tmp_path):
+    """Made-up probes of two backends, one of them busy, against one plain loop over all of them."""
+
+    def stored(rows, name):
+        rows.write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    rng = random.Random(9)
+    start, rows = datetime(2026, 6, 1, tzinfo=UTC), []
+    for seq in range(600):
+        rate = rng.choice([0.01, 0.04, 0.05, 0.3]) if seq % 97 < 60 else 0.02
+        rows.append((seq, "busy" if seq % 10 else "calm", start, rate, 100, start + timedelta(seconds=7 * seq)))
+    schema = "seq long, backend_name string, time timestamp, error_rate double, shots int, received_at timestamp"
+    state, got = None, {}
+    for lo, hi in ((0, 1), (1, 130), (130, 130), (130, 600)):
+        found = stored(health.arrival_health(spark.createDataFrame(rows[lo:hi], schema), state=state, chunk_rows=37), f"rows{lo}-{hi}")
+        state = stored(health.next_health_state(found, state), f"state{lo}-{hi}")
+        got |= {r.seq: r for r in found.collect()}
+    assert set(got) == set(range(600)) and state.count() == 2
+    step = lambda level, run, bad, limits: "alert" if bad and run == limits[0] else "ok" if not bad and run == limits[1] else level
+    for name in ("busy", "calm"):
+        rates, window, alert, drift = [], [], ["ok", 0, None], ["ok", 0, None]
+        for seq, backend, _, rate, _, at in rows:
+            if backend != name:
+                continue
+            row, minute = got[seq], int(at.timestamp()) // 60
+            z = None
+            if len(rates) > 1 and statistics.stdev(rates) > 0:
+                z = (rate - statistics.fmean(rates)) / statistics.stdev(rates)
+            rates.append(rate)
+            window = [x for x in window if x[0] == minute] + [(minute, rate)]
+            mean = statistics.fmean(x for _, x in window)
+            for track, bad, limits in ((alert, mean > 0.05, (3, 3)), (drift, None if z is None else abs(z) > 3, (2, 2))):
+                if bad is not None:
+                    track[1:] = [track[1] + 1 if bad == track[2] else 1, bad]
+                    track[0] = step(track[0], track[1], bad, limits)
+            assert row.rolling_mean == pytest.approx(statistics.fmean(rates[-10:])) and row.rolling_count == min(len(rates), 10)
+            assert row.window_mean == pytest.approx(mean) and row.window_count == len(window)
+            assert (row.alert_level, row.alert_breaches + row.alert_oks) == (alert[0], alert[1]), seq
+            assert (row.zscore is None) == (z is None) and (z is None or row.zscore == pytest.approx(z, abs=1e-9))
+            assert z is None or (row.drift_level, row.drift_breaches + row.drift_oks) == (drift[0], drift[1]), seq
 
 
 def test_vqe_window_stream_equals_batch(spark, split_root):
@@ -87,7 +140,7 @@ def test_vqe_window_stream_equals_batch(spark, split_root):
     from qpulse.sources.messages import usable_iterations
 
     out = tempfile.mkdtemp(prefix="qpulse-win-")
-    snaps = jobs.read_batches(spark, jobs.run_vqe_window_metrics(spark, split_root, out, max_files=1)["snapshots"])
+    snaps = batches.read_batches(spark, jobs.run_vqe_window_metrics(spark, split_root, out, max_files=1)["snapshots"])
     usable = usable_iterations(spark.read.parquet(os.path.join(split_root, "iteration_events.parquet")))
     batch = telemetry.vqe_window_metrics(usable, time_col="received_at", order=("seq",))
     a = {r.seq: r for r in snaps.collect()}
@@ -101,7 +154,7 @@ def test_vqe_window_stream_equals_batch(spark, split_root):
 def test_apply_results_stream_equals_batch(spark, split_root, data_dir):
     out = tempfile.mkdtemp(prefix="qpulse-ledger-")
     paths = jobs.run_apply_results(spark, split_root, out, max_files=1)
-    streamed = spark.read.parquet(jobs.previous_snapshot(spark, paths["ledger"]))
+    streamed = batches.read_buckets(spark, paths["ledger"], LEDGER_SCHEMA)
     exps = spark.read.parquet(os.path.join(split_root, "experiments.parquet"))
     msgs = spark.read.parquet(os.path.join(split_root, "result_messages.parquet"))
     batch = ledger.apply_results(exps, msgs)
@@ -120,17 +173,63 @@ def test_ingest_exactly_once(spark, split_root):
     assert events.select("seq").distinct().count() == events.count()
 
 
+def test_a_micro_batch_writes_only_the_buckets_it_touches(spark, tmp_path):
+    folder, schema = str(tmp_path), "id string, v int"
+    batches.write_buckets_once(spark, spark.createDataFrame([(str(i), 0) for i in range(300)], schema), "id", folder, -1)
+    first = batches.bucket_paths(spark, folder)
+    keys = spark.createDataFrame([("7",), ("new",)], "id string")
+    put = lambda rows: rows.join(keys, "id", "left_anti").unionByName(keys.selectExpr("id", "1 as v"))
+    batches.update_buckets(spark, folder, 0, schema, "id", keys, put)
+    batches.update_buckets(spark, folder, 0, schema, "id", keys, lambda rows: rows.limit(0))
+    second = batches.bucket_paths(spark, folder)
+    assert sum(first[b] != second[b] for b in first) == 2
+    # An attempt cut short has files but no marker, and readers go on with what was there.
+    half = spark.createDataFrame([("7", 9)], schema)
+    batches.write_buckets_once(spark, half, "id", folder, 1)
+    (attempt,) = (tmp_path / "batch=1").iterdir()
+    (attempt / "_SUCCESS").unlink()
+    got = {r.id: r.v for r in batches.read_buckets(spark, folder, schema).collect()}
+    assert len(got) == 301 and {k for k, v in got.items() if v} == {"7", "new"}
+
+
+def test_telemetry_sink_judges_stores_and_commits(spark, tmp_path):
+    """Made-up messages; the stream is stopped and started again between two files."""
+    probe = '{"timestamp": "2026-06-01T10:00:00+02:00", "backend_name": "b", "shots": 10, "error_rate": 0.5}'
+    run = '{"timestamp": "2026-06-01T10:00:00Z", "experiment_id": "e", "energy": -1, "params": "odd", "extra": 1}'
+    rows = [
+        ("calibration-results", probe, "calibration_events", 0.5), ("other", f" {probe}\n", "calibration_events", 0.5),
+        ("vqe-iteration-metrics", run, "iteration_metrics", -1.0), ("vqe-window-metrics", run.replace("energy", "avg_energy"), "window_metrics", -1.0),
+        ("vqe-window-metrics", run, "quarantine", None), ("vqe-iteration-metrics", run.replace("-1", '"-1"'), "quarantine", None),
+        ("vqe-iteration-metrics", run.replace("-1", "NaN"), "quarantine", None), ("vqe-iteration-metrics", run.replace('"e"', "5"), "quarantine", None),
+        ("calibration-results", f"[{probe}]", "quarantine", None), ("calibration-results", probe + " }", "quarantine", None),
+        ("calibration-results", probe[:-5], "quarantine", None), ("calibration-results", probe.replace("10,", "0,"), "quarantine", None),
+        ("calibration-results", probe.replace("10,", "10.0,"), "quarantine", None), ("calibration-results", probe.replace("0.5", "1.5"), "quarantine", None),
+        ("calibration-results", probe.replace("2026-06", "2026-13"), "quarantine", None), ("calibration-results", "", "quarantine", None),
+    ]
+    now = datetime(2026, 6, 1, tzinfo=UTC)
+    data = spark.createDataFrame([(i, now, t, None, v) for i, (t, v, _, _) in enumerate(rows)], "seq long, received_at timestamp, topic string, key string, value string")
+    for part in (data.where("seq < 5"), data.where("seq >= 5")):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic_messages.parquet")
+        folder = jobs.run_telemetry_sink(spark, str(tmp_path), f"{tmp_path}/out")
+    stored = batches.read_tables(spark, folder)
+    got = {r.seq: (name, r) for name, table in stored.items() for r in table.collect()}
+    assert sum(table.count() for table in stored.values()) == len(rows)
+    assert {i: name for i, (name, _) in got.items()} == {i: want for i, (_, _, want, _) in enumerate(rows)}
+    assert got[0][1].time.hour == 8 and got[0][1].error_rate == 0.5 and got[2][1].energy == -1 and got[2][1].params is None
+    assert got[8][1].reason == "not_one_json_object" and got[8][1].value == f"[{probe}]"
+
+
 def test_replayed_batch_writes_nothing(spark):
     out = tempfile.mkdtemp(prefix="qpulse-once-")
     df = spark.createDataFrame([(1, "a")], "seq long, v string")
-    jobs.write_batch_once(spark, df, out, 7)
-    jobs.write_batch_once(spark, df.limit(0), out, 7)
-    assert [b for b, _ in jobs.complete_batches(spark, out)] == [7]
-    assert jobs.read_batches(spark, out).count() == 1
+    batches.write_batch_once(spark, df, out, 7)
+    batches.write_batch_once(spark, df.limit(0), out, 7)
+    assert [b for b, _ in batches.complete_batches(spark, out)] == [7]
+    assert batches.read_batches(spark, out).count() == 1
 
 
 def _json_rows(spark, folder):
-    return [json.loads(r.value) for r in jobs.read_batches(spark, folder, "json").select("value").collect()]
+    return [json.loads(r.value) for r in batches.read_batches(spark, folder, "json").select("value").collect()]
 
 
 def test_task_gate_quarantines_decides_and_publishes(spark, tmp_path):
@@ -144,9 +243,9 @@ def test_task_gate_quarantines_decides_and_publishes(spark, tmp_path):
     spark.createDataFrame(tasks, jobs.SCHEMAS["task_messages"]).write.parquet(f"{root}/task_messages.parquet")
     spark.createDataFrame(probes, jobs.SCHEMAS["probe_results"]).write.parquet(f"{root}/probe_results.parquet")
     paths = jobs.run_task_gate(spark, root, str(tmp_path / "out"))
-    decided = {r.experiment_id: r.decision for r in jobs.read_batches(spark, paths["decisions"]).collect()}
+    decided = {r.experiment_id: r.decision for r in batches.read_batches(spark, paths["decisions"]).collect()}
     assert decided == {"a": "allow", "b": "reject", "c": "wait_for_calibration", "d": "bypass"}
-    assert {(r.seq, r.body) for r in jobs.read_batches(spark, paths["quarantine"]).collect()} == {(i, bodies[i][1]) for i in (4, 5)}
+    assert {(r.seq, r.body) for r in batches.read_batches(spark, paths["quarantine"]).collect()} == {(i, bodies[i][1]) for i in (4, 5)}
     assert {r["experiment_id"]: r["status"] for r in _json_rows(spark, paths["results"])} == {"b": "failed", "c": "waiting_for_calibration"}
 
 
