@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +52,24 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.select(F.col("b").alias("node"), F.col("b").alias("component"))
     )
+
+
+def matrix_groups(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the rows and columns of a matrix of links, the first row of their group; -1 for columns without links.
+
+    Joining every member to that row keeps all connections of a block of links
+    with one edge per member instead of one per link.
+    """
+    rows, columns = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)
+    for first in range(len(rows)):
+        waiting = [first] if rows[first] < 0 else []
+        while waiting:
+            row = waiting.pop()
+            rows[row] = first
+            new = np.flatnonzero(linked[row] & (columns < 0))
+            columns[new] = first
+            if len(new):
+                more = np.flatnonzero(linked[:, new].any(axis=1) & (rows < 0))
+                rows[more] = first
+                waiting += more.tolist()
+    return rows, columns

@@ -131,6 +131,26 @@ def gate_history(
     )
 
 
+def calibration_effect(checked: DataFrame, tasks: DataFrame, valid_probes: DataFrame, **limits) -> DataFrame:
+    """Whether runs started on badly or stale calibrated backends give worse results.
+
+    ``checked`` has ``experiment_id, algorithm, passed`` of finished runs. A run started
+    with its newest task message, and the gate's rule is applied to that message for
+    every algorithm, also where no gate stood. Returns per ``algorithm`` and
+    ``decision``: ``runs``, ``passed_runs``, ``pass_rate`` and ``mean_error_rate`` of the
+    probes found. Runs without a task message are left out.
+    """
+    latest = F.max_by(F.struct("seq", "backend_name", "delivery_attempt", "received_at"), "seq").alias("_m")
+    started = tasks.join(checked.select("experiment_id"), "experiment_id", "left_semi").groupBy("experiment_id").agg(latest)
+    decided = gate_history(started.select("experiment_id", "_m.*"), valid_probes, **limits).select("experiment_id", "decision", "error_rate")
+    return (
+        checked.join(decided, "experiment_id")
+        .groupBy("algorithm", "decision")
+        .agg(F.count(F.lit(1)).alias("runs"), F.count_if("passed").alias("passed_runs"), F.avg("error_rate").alias("mean_error_rate"))
+        .select("algorithm", "decision", "runs", "passed_runs", F.try_divide("passed_runs", "runs").alias("pass_rate"), "mean_error_rate")
+    )
+
+
 def _arriving(waiting: DataFrame, valid_probes: DataFrame, budget_us: int) -> DataFrame:
     """Probes of each waiting task's backend within the budget after it: ``seq``, ``_r``, ``_p``.
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from qpulse.operators.components import connected_components, matrix_groups
 from qpulse.operators.ledger import molecule_of
 
 DEFAULT_DIMENSION = 384
@@ -286,21 +287,12 @@ def _score_blocks(k: int, exclude_self: bool):
     return run
 
 
-def blocked_top_k(
-    vectors: DataFrame,
-    group_cols: Sequence[str],
-    k: int,
-    exclude_self: bool = True,
-    block_rows: int = 1024,
-    queries: DataFrame | None = None,
-) -> DataFrame:
-    """Top-``k`` cosine neighbours of every query among the vectors of its group.
+def block_pairs(vectors: DataFrame, group_cols: Sequence[str], block_rows: int, queries: DataFrame | None = None) -> DataFrame:
+    """All pairs of blocks of a group's queries and vectors, one row each: ``q_ids, q_vecs, c_ids, c_vecs``.
 
-    ``vectors`` has ``id`` and ``vec`` plus the group columns; ``queries`` (the
-    same shape) defaults to the vectors themselves. Returns
-    ``query_id, experiment_id, similarity`` with at most ``k`` rows per query
-    and block, best first; the caller ranks across blocks. Every pair of blocks
-    has a join key of its own, so the pairs of one large group spread over tasks.
+    ``vectors`` has ``id`` and ``vec`` plus the group columns; ``queries`` (the same
+    shape) defaults to the vectors themselves. Every pair has a join key of its own
+    (``_qb``, ``_cb``), so the pairs of one large group spread over tasks.
     """
     queries = vectors if queries is None else queries
     sizes = vectors.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -313,11 +305,55 @@ def blocked_top_k(
         )
         return packed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))).drop("_blocks")
 
-    pairs = blocks(queries, "q", "_qb", "_cb").join(blocks(vectors, "c", "_cb", "_qb"), [*group_cols, "_qb", "_cb"])
-    pairs = pairs.select("q_ids", "q_vecs", "c_ids", "c_vecs")
+    return blocks(queries, "q", "_qb", "_cb").join(blocks(vectors, "c", "_cb", "_qb"), [*group_cols, "_qb", "_cb"])
+
+
+def blocked_top_k(
+    vectors: DataFrame,
+    group_cols: Sequence[str],
+    k: int,
+    exclude_self: bool = True,
+    block_rows: int = 1024,
+    queries: DataFrame | None = None,
+) -> DataFrame:
+    """Top-``k`` cosine neighbours of every query among the vectors of its group.
+
+    Returns ``query_id, experiment_id, similarity`` with at most ``k`` rows per query
+    and block, best first; the caller ranks across blocks (see ``block_pairs``).
+    """
+    pairs = block_pairs(vectors, group_cols, block_rows, queries).select("q_ids", "q_vecs", "c_ids", "c_vecs")
     return pairs.mapInPandas(_score_blocks(k, exclude_self), _PAIR_SCHEMA)
 
 
+def _link_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pandas function: joins the members of each group of similar vectors within a block pair to one of them."""
+    unit = lambda vectors: (lambda m: m / np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 1e-300))(np.stack(vectors).astype(np.float64))
+    for frame in frames:
+        for pair in frame.itertuples():
+            rows, columns = matrix_groups(unit(pair.q_vecs) @ unit(pair.c_vecs).T >= pair.floor)
+            linked = columns >= 0
+            members = np.concatenate([pair.q_ids, pair.c_ids[linked]])
+            roots = pair.q_ids[np.concatenate([rows, columns[linked]])]
+            yield pd.DataFrame({"src": members, "dst": roots})[members != roots]
+
+
+def review_groups(index: DataFrame, vqe_floor: float = 0.75, floor: float = 0.90, block_rows: int = 1024) -> DataFrame:
+    """Group near-duplicate runs, directly alike or through others, so that people review one result per group.
+
+    Runs are linked within their algorithm and embedding model when their cosine is
+    at least the floor. Blocks of vectors are compared pairwise in separate tasks,
+    and each block pair hands on one edge per linked run, not one per link, so a
+    large group of equal runs stays small. Returns ``experiment_id``, ``group_id``
+    (smallest id of the group) and ``group_size``.
+    """
+    pairs = block_pairs(_vectors(index, True), ["embedding_model", "_alg"], block_rows).where("_qb <= _cb")
+    pairs = pairs.select("q_ids", "q_vecs", "c_ids", "c_vecs", F.when(F.col("_alg") == "vqe", vqe_floor).otherwise(floor).alias("floor"))
+    groups = connected_components(pairs.mapInPandas(_link_blocks, "src string, dst string"))
+    named = index.select(F.col("experiment_id").alias("node")).join(groups, "node", "left")
+    named = named.select(F.col("node").alias("experiment_id"), F.coalesce("component", "node").alias("group_id"))
+    return named.join(named.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select("experiment_id", "group_id", "group_size")
+
+
 def _rank(pairs: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("experiment_id").asc())
     return pairs.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)

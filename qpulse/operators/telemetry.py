@@ -209,6 +209,42 @@ def dedupe_iterations(usable: DataFrame) -> DataFrame:
     return d.select(RUN, "iteration", *[F.col("_m." + f).alias(f) for f in fields], "duplicates")
 
 
+def vqe_run_features(points: DataFrame, experiments: DataFrame, molecules: DataFrame, accuracy: float = 0.0016, tail: int = 20) -> DataFrame:
+    """How each optimizer run converged, for comparing runs.
+
+    ``points`` are the rows of ``dedupe_iterations``. A point's error is the distance
+    of its total energy from the molecule's reference energy; ``accurate_at`` is the
+    first iteration with an error of at most ``accuracy`` (chemical accuracy), and
+    ``time_to_accuracy_s`` the time spent up to it. ``final_slope`` is the change of
+    energy per iteration over the last ``tail`` points (least squares).
+    ``oscillation`` is how far the energy moved per step beyond its net change: 0
+    for a run that only fell. Errors are null without a known molecule and reference.
+    """
+    run = Window.partitionBy(RUN)
+    ledger = experiments.select(F.col("id").alias(RUN), molecule_of("result", "parameters").alias("molecule"))
+    offset = F.col("inactive_energy") + F.col("nuclear_repulsion") - F.col("reference_ground_energy")
+    known = small_dimension(molecules.select(F.col("name").alias("molecule"), offset.alias("_offset")))
+    d = points.join(ledger, RUN, "left").join(known, "molecule", "left").withColumn("_error", F.abs(F.col("energy") + F.col("_offset")))
+    d = d.withColumn("accurate_at", F.min(F.when(F.col("_error") <= accuracy, F.col("iteration"))).over(run))
+    d = d.withColumn("_step", F.col("energy") - F.lag("energy").over(run.orderBy("iteration")))
+    d = d.withColumn("_last", F.row_number().over(run.orderBy(F.desc("iteration"))) <= tail)
+    moved = F.coalesce(F.avg(F.abs("_step")) - F.abs(F.avg("_step")), F.lit(0.0))
+    slope = F.regr_slope(F.when(F.col("_last"), F.col("energy")), F.when(F.col("_last"), F.col("iteration")))
+    level = F.min("energy") == F.max("energy")
+    return d.groupBy(RUN).agg(
+        F.first("molecule").alias("molecule"),
+        F.count(F.lit(1)).alias("point_count"),
+        F.min("energy").alias("best_energy"),
+        F.min_by("_error", "energy").alias("energy_error"),
+        F.first("accurate_at").alias("accurate_at"),
+        F.sum(F.when(F.col("iteration") <= F.col("accurate_at"), F.col("quantum_time_s") + F.col("classical_time_s"))).alias("time_to_accuracy_s"),
+        F.sum("retry_count").alias("retry_count"),
+        F.sum("circuit_breaker_trips").alias("circuit_breaker_trips"),
+        F.when(level, 0.0).otherwise(F.coalesce(slope, F.lit(0.0))).alias("final_slope"),
+        F.when(level, 0.0).otherwise(F.greatest(moved, F.lit(0.0))).alias("oscillation"),
+    )
+
+
 def failed_run_costs(experiments: DataFrame, calls: DataFrame, walls: DataFrame) -> DataFrame:
     """What each failed optimizer run had cost when it broke off.
 

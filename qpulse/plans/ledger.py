@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qpulse.operators import gate, ledger, telemetry
+from qpulse.operators.measurements import check_results
 from qpulse.plans.health import VALID_PROBES_SQL
 from qpulse.plans.telemetry import USABLE_ITERATIONS_SQL
 from qpulse.sources.messages import usable_iterations, well_formed_tasks
@@ -109,6 +110,11 @@ def gate_history(spark: SparkSession, root: str) -> DataFrame:
     return gate.gate_history(vqe, valid_probes(probes(spark, root))).drop("received_at")
 
 
+def calibration_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Pass rates of finished runs by how well their backend was calibrated when they started."""
+    return gate.calibration_effect(check_results(experiments(spark, root)), tasks(spark, root), valid_probes(probes(spark, root)))
+
+
 def read_evolved_experiments(spark: SparkSession, root: str) -> DataFrame:
     """Both generations of the ledger's files; the first had no ``parameters``."""
     return read_ledger(spark, [table_path(root, "experiments_v1"), table_path(root, "experiments")])

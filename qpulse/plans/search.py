@@ -51,6 +51,11 @@ def neighbours_of_runs(spark: SparkSession, root: str) -> DataFrame:
     return search.neighbours_of(index(spark, root), read_table(spark, root, "result_messages"))
 
 
+def review_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate runs, of which people need to review only one."""
+    return search.review_groups(index(spark, root))
+
+
 def filtered_vector_search(spark: SparkSession, root: str) -> DataFrame:
     idx = index(spark, root)
     first = idx.join(idx.agg(F.min("experiment_id").alias("experiment_id")), "experiment_id", "left_semi")

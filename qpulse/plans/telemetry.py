@@ -57,6 +57,11 @@ def dedupe_iterations(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.dedupe_iterations(usable(spark, root))
 
 
+def vqe_run_features(spark: SparkSession, root: str) -> DataFrame:
+    """How each optimizer run converged: best energy, error, accuracy and its cost, slope, oscillation."""
+    return telemetry.vqe_run_features(dedupe_iterations(spark, root), read_table(spark, root, "experiments"), read_table(spark, root, "molecules"))
+
+
 def iteration_costs(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.iteration_costs(read_table(spark, root, "term_calls"), read_table(spark, root, "iteration_walls"))
 
