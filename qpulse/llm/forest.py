@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qpulse.operators.components import connected_components
+from qpulse.operators.components import connected_components, matrix_groups
 from qpulse.session import ensure_checkpoint_dir
 
 LEAF = 1_500
@@ -170,23 +170,6 @@ def _met_before(forest: Forest, leaf: int, a: np.ndarray, b: np.ndarray) -> np.n
     return sides[0] @ sides[1].T > 0
 
 
-def _roots(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the rows and columns of a matrix of links, the first row of their group; -1 for columns without links."""
-    rows, columns = np.full(near.shape[0], -1), np.full(near.shape[1], -1)
-    for first in range(len(rows)):
-        waiting = [first] if rows[first] < 0 else []
-        while waiting:
-            row = waiting.pop()
-            rows[row] = first
-            new = np.flatnonzero(near[row] & (columns < 0))
-            columns[new] = first
-            if len(new):
-                more = np.flatnonzero(near[:, new].any(axis=1) & (rows < 0))
-                rows[more] = first
-                waiting += more.tolist()
-    return rows, columns
-
-
 def _compare(forest: Forest, min_cosine: float):
     """Arrow function: links within one block pair of a leaf, each pair counted in its first common leaf only."""
 
@@ -211,7 +194,7 @@ def _compare(forest: Forest, min_cosine: float):
         column_links = np.array([copies[here[x]].sum() for x in counted.T], np.int64)
         if not two_blocks:  # the matrix is symmetric, and a row is joined to the column that is itself
             np.fill_diagonal(near, True)
-        row_roots, column_roots = _roots(near)
+        row_roots, column_roots = matrix_groups(near)
         found = [ids[here], ids[here[row_roots]], row_links]
         if two_blocks:
             found = [np.concatenate(x) for x in zip(found, (ids[there], ids[here[column_roots]], column_links), strict=True)]
