@@ -465,10 +465,10 @@ def workload_metrics(
 ) -> DataFrame:
     """Per molecule, backend and time window: runs, mean final energy, mean
     absolute error of the total energy against the reference, mean slope, mean
-    duration, retry rate per iteration and failure rate."""
-    per_run = usable.groupBy(RUN).agg(
+    duration, retry rate per iteration and failure rate. Redelivered iterations count once."""
+    per_run = dedupe_iterations(usable).groupBy(RUN).agg(
         F.min("time").alias("_first"),
-        F.max_by("energy", F.struct("iteration", (-F.col("seq")).alias("_s"))).alias("final_energy"),
+        F.max_by("energy", "iteration").alias("final_energy"),
         F.coalesce(F.regr_slope("energy", F.col("iteration").cast("double")), F.lit(0.0)).alias("slope"),
         F.count(F.lit(1)).alias("iterations"),
         F.sum("retry_count").alias("retries"),

@@ -1,13 +1,16 @@
-"""Review groups, run features, calibration effects and the rebuilt index against plain Python."""
+"""Review groups, run features, enriched messages, calibration effects and the rebuilt index against plain Python."""
 
+import bisect
 import json
 import os
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
 
 from qpulse.operators import search
+from qpulse.operators import telemetry as operators
 from qpulse.plans import ledger, measurements, streams, telemetry
 from qpulse.plans import search as search_jobs
 
@@ -130,3 +133,41 @@ def test_rebuilt_index_reads_the_fields_that_results_have(spark, root):
             assert lines["Estimated phase"] == str(outcomes[top]["phi_estimate"])
             assert json.loads(lines["Measurement counts"]) == {bits: x["count"] for bits, x in outcomes.items()}
         assert np.linalg.norm(row.embedding) == pytest.approx(1, abs=1e-6)
+
+
+def test_messages_get_their_runs_metadata_and_calibration(spark, root):
+    backends = {}
+    for r in sorted(ledger.tasks(spark, root).collect(), key=lambda r: -r.seq):
+        backends[r.experiment_id] = r.backend_name
+    parameters = {r.id: json.loads(r.parameters) for r in ledger.experiments(spark, root).collect() if r.parameters}
+    probes = defaultdict(list)
+    for r in ledger.valid_probes(ledger.probes(spark, root)).collect():
+        probes[r.backend_name].append((r.time, r.seq, r.error_rate))
+    probes = {name: sorted(rows) for name, rows in probes.items()}
+    messages = telemetry.usable(spark, root).collect()
+    described = {r.seq: r for r in ledger.enrich_with_metadata(spark, root).collect()}
+    calibrated = {r.seq: r for r in ledger.enrich_with_calibration(spark, root).collect()}
+    assert set(described) == set(calibrated) == {m.seq for m in messages}
+    for m in messages:
+        fields, backend = parameters.get(m.experiment_id, {}), backends.get(m.experiment_id)
+        row = described[m.seq]
+        assert (row.molecule, row.shots, row.max_iterations, row.backend_name) == (*map(fields.get, ("molecule", "shots", "max_iterations")), backend)
+        rows = probes.get(backend, [])
+        at = bisect.bisect_right(rows, (m.time, float("inf")))
+        row = calibrated[m.seq]
+        assert (row.probe_seq, row.probe_error_rate) == (rows[at - 1][1:] if at else (None, None))
+        assert row.calibration_age_s == (pytest.approx((m.time - rows[at - 1][0]).total_seconds()) if at else None)
+
+
+def test_redelivered_iterations_count_once_in_workloads(spark):
+    """Made-up telemetry of one run whose second iteration arrived twice."""
+    at = datetime(2026, 6, 1, tzinfo=UTC)
+    rows = [(1, at, "r", 1, [0.0], -1.0, 1.0, 1.0, 0, 0), (2, at, "r", 2, [0.0], -2.0, 1.0, 1.0, 3, 0), (3, at, "r", 2, [0.0], -2.0, 1.0, 1.0, 3, 0)]
+    schema = "seq long, time timestamp, experiment_id string, iteration int, params array<double>, energy double, quantum_time_s double, "
+    usable = spark.createDataFrame(rows, schema + "classical_time_s double, retry_count int, circuit_breaker_trips int")
+    runs = spark.createDataFrame([("r", "failed", at, at, None, None)], "id string, status string, submitted_at timestamp, completed_at timestamp, parameters string, result string")
+    tasks = spark.createDataFrame([(1, "r", "b")], "seq long, experiment_id string, backend_name string")
+    molecules = spark.createDataFrame([("h2", 0.0, 0.5, -1.6)], "name string, inactive_energy double, nuclear_repulsion double, reference_ground_energy double")
+    (row,) = operators.workload_metrics(usable, runs, tasks, molecules).collect()
+    assert (row.molecule, row.backend_name, row.runs, row.retry_rate, row.mean_slope, row.failure_rate) == ("h2", "b", 1, 1.5, -1.0, 1.0)
+    assert row.mean_abs_error == pytest.approx(0.1)
