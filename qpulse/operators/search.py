@@ -5,9 +5,9 @@ Exact top-k for every indexed run is a blocked similarity join: runs of one
 (embedding model, algorithm) group are split into blocks of at most
 ``block_rows`` vectors; each pair of blocks is scored with one matrix product
 inside a task and only the best ``k`` candidates per query and block pair leave
-it. No row-level pairs are materialised. The approximate variant bands
-random-hyperplane signatures (Charikar, 2002) and runs the same blocked scoring
-inside each band bucket, followed by an exact re-rank.
+it. No row-level pairs are materialised. The approximate variant runs the same
+scoring within the lists of a coarse index: runs are listed by their nearest
+centre, and a query looks into the few lists nearest to it.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from qpulse.operators.components import connected_components, matrix_groups
@@ -325,12 +326,17 @@ def blocked_top_k(
     return pairs.mapInPandas(_score_blocks(k, exclude_self), _PAIR_SCHEMA)
 
 
+def _units(vectors: Sequence) -> np.ndarray:
+    """Vectors as rows of length 1; a zero vector stays zero."""
+    rows = np.stack(list(vectors)).astype(np.float64)
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
+
+
 def _link_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pandas function: joins the members of each group of similar vectors within a block pair to one of them."""
-    unit = lambda vectors: (lambda m: m / np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 1e-300))(np.stack(vectors).astype(np.float64))
     for frame in frames:
         for pair in frame.itertuples():
-            rows, columns = matrix_groups(unit(pair.q_vecs) @ unit(pair.c_vecs).T >= pair.floor)
+            rows, columns = matrix_groups(_units(pair.q_vecs) @ _units(pair.c_vecs).T >= pair.floor)
             linked = columns >= 0
             members = np.concatenate([pair.q_ids, pair.c_ids[linked]])
             roots = pair.q_ids[np.concatenate([rows, columns[linked]])]
@@ -417,43 +423,73 @@ def neighbours_of(index: DataFrame, ids: DataFrame, k: int = 10, same_algorithm:
     )
 
 
-def _signature_batch(hyperplanes: np.ndarray, bands: int, bits: int):
-    def run(vecs: pd.Series) -> pd.Series:
-        m = np.stack([np.asarray(v, dtype=np.float64) for v in vecs]) if len(vecs) else np.zeros((0, hyperplanes.shape[1]))
-        signs = (m @ hyperplanes.T) >= 0
-        weights = 1 << np.arange(bits)
-        keys = [(signs[:, b * bits : (b + 1) * bits] * weights).sum(axis=1) for b in range(bands)]
-        return pd.Series([list(map(int, row)) for row in np.stack(keys, axis=1)] if len(vecs) else [])
+#: Bounds of the coarse index: lists per group of runs, and sampled vectors that their centres are fitted to.
+MOST_LISTS, SAMPLED = 4_096, 20_000
 
-    return run
+
+def fit_centres(sample: np.ndarray, n_lists: int, k: int, recall: float, rounds: int = 8) -> tuple[np.ndarray, int]:
+    """Centres of ``n_lists`` lists of unit vectors, and how many lists a query must look into.
+
+    That number is measured: up to 500 sampled vectors look for their ``k`` nearest
+    among the sample, and must find the share ``recall`` of them.
+    """
+    centres = sample[:n_lists]
+    for _ in range(rounds):
+        nearest = np.argmax(sample @ centres.T, axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, sample)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-300), centres)
+    nearest = np.argmax(sample @ centres.T, axis=1)
+    queries = sample[:500]
+    scores = queries @ sample.T
+    np.fill_diagonal(scores, -np.inf)
+    wanted = nearest[np.argsort(-scores, axis=1)[:, : min(k, len(sample) - 1)]]
+    place = np.argsort(np.argsort(-(queries @ centres.T), axis=1), axis=1)
+    needed = np.sort(np.take_along_axis(place, wanted, axis=1), axis=None)
+    return centres, int(needed[int(np.ceil(recall * len(needed))) - 1]) + 1 if len(needed) else 1
+
+
+def coarse_lists(vectors: DataFrame, group_cols: Sequence[str], k: int, recall: float = 0.95) -> tuple[DataFrame, DataFrame]:
+    """``vectors`` (``id``, ``vec`` and group columns) with the ``_list`` each belongs to, and once per list it must be looked for in.
+
+    Every group is cut into about as many lists as the root of its size. Centres come
+    from a bounded sample of the group; every vector is put into a list.
+    """
+    by_hash = Window.partitionBy(*group_cols).orderBy(F.xxhash64("id"))
+    sampled = vectors.withColumn("_place", F.row_number().over(by_hash)).where(F.col("_place") <= SAMPLED)
+    sizes = {tuple(r)[:-1]: r["count"] for r in vectors.groupBy(*group_cols).count().collect()}
+    fitted = {}
+    for group, n in sizes.items():  # one round per embedding model and algorithm
+        own = sampled.where(F.struct(*group_cols) == F.struct(*map(F.lit, group))).select("vec").toPandas()["vec"]
+        unit = _units(own)
+        fitted[group] = fit_centres(unit, min(MOST_LISTS, int(np.ceil(np.sqrt(n)))), k, recall)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for group, part in frame.groupby(list(group_cols)):
+                centres, n_probes = fitted[tuple(group)]
+                order = np.argsort(-(_units(part["vec"]) @ centres.T), axis=1, kind="stable")[:, :n_probes]
+                yield part.assign(_lists=list(order))
+
+    placed = vectors.mapInPandas(run, T.StructType([*vectors.schema.fields, T.StructField("_lists", T.ArrayType(T.LongType()))]))
+    own = placed.withColumn("_list", F.get("_lists", F.lit(0))).drop("_lists")
+    return own, placed.withColumn("_list", F.explode("_lists")).drop("_lists")
 
 
 def similar_experiments_approx(
-    index: DataFrame,
-    k: int = 10,
-    same_algorithm: bool = True,
-    bands: int = 16,
-    bits: int = 3,
-    seed: int = 7,
-    block_rows: int = 1024,
-    dimension: int = DEFAULT_DIMENSION,
+    index: DataFrame, k: int = 10, same_algorithm: bool = True, recall: float = 0.95, block_rows: int = 1024
 ) -> DataFrame:
-    """Approximate top-k: runs that share a banded hyperplane signature are
-    scored exactly (blocked, per band bucket), then merged and re-ranked.
+    """Approximate top-k through a coarse index: every run is compared only with the
+    runs in the lists nearest to it (``coarse_lists``), and those are scored exactly.
 
-    The hyperplanes are fixed by ``seed``; ``bands`` x ``bits`` trades recall
-    for work (more bands, fewer bits: more candidates and higher recall).
+    ``recall`` is the share of true neighbours to find, as measured on a sample; it
+    decides how many lists are looked into.
     """
-    vec = _vectors(index, same_algorithm)
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((bands * bits, dimension))
-    sig = pandas_udf(_signature_batch(planes, bands, bits), "array<long>")
-    banded = vec.withColumn("_sig", sig(F.col("vec"))).select(
-        "id", "vec", "embedding_model", "_alg", F.posexplode("_sig").alias("_band", "_bucket")
-    )
-    pairs = blocked_top_k(banded, ["embedding_model", "_alg", "_band", "_bucket"], k, True, block_rows)
-    best = pairs.groupBy("query_id", "experiment_id").agg(F.max("similarity").alias("similarity"))
-    return _with_candidate(_rank(best, k), index)
+    groups = ["embedding_model", "_alg"]
+    lists, queries = coarse_lists(_vectors(index, same_algorithm), groups, k, recall)
+    pairs = blocked_top_k(lists, [*groups, "_list"], k, True, block_rows, queries)
+    return _with_candidate(_rank(pairs, k), index)
 
 
 def index_coverage(experiments: DataFrame, index: DataFrame) -> DataFrame:

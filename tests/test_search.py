@@ -46,6 +46,24 @@ def test_approximate_recall(spark, data_dir, sf):
     assert recall >= 0.9, recall
 
 
+def test_coarse_index_compares_fewer_pairs_and_finds_the_neighbours(spark, data_dir):
+    rng = np.random.default_rng(1)
+    centres = rng.standard_normal((60, 16))
+    made_up = [(f"r{i:04d}", "vqe", None, "", (centres[i % 60] + rng.standard_normal(16) * 0.5).tolist(), "m") for i in range(1500)]
+    schema = "experiment_id string, algorithm string, molecule string, content string, embedding array<float>, embedding_model string"
+    for idx, share in ((spark.createDataFrame(made_up, schema), 0.5), (jobs.index(spark, os.path.join(data_dir, "sf0.1")), 1.0)):
+        vectors = idx.selectExpr("experiment_id as id", "embedding as vec", "embedding_model", "algorithm as _alg")
+        keys = ["embedding_model", "_alg"]
+        lists, queries = search.coarse_lists(vectors, keys, 10)
+        assert lists.count() == vectors.count()
+        pairs = lists.groupBy(*keys, "_list").count().join(queries.groupBy(*keys, "_list").agg(F.count("*").alias("q")), [*keys, "_list"])
+        compared = pairs.agg(F.sum(F.col("count") * F.col("q"))).first()[0]
+        assert compared < share * sum(r["count"] ** 2 for r in vectors.groupBy(*keys).count().collect())
+    found = {(r.query_id, r.experiment_id) for r in search.similar_experiments_approx(spark.createDataFrame(made_up, schema)).collect()}
+    exact = {(r.query_id, r.experiment_id) for r in search.similar_experiments(spark.createDataFrame(made_up, schema)).collect()}
+    assert len(found & exact) >= 0.9 * len(exact)
+
+
 def test_blocked_search_matches_single_block(spark, data_dir):
     idx = jobs.index(spark, os.path.join(data_dir, "sf0.01"))
     a = {(r.query_id, r.rank): r.experiment_id for r in search.similar_experiments(idx, block_rows=4).collect()}
