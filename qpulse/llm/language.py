@@ -7,7 +7,6 @@ by the forward algorithm; a text's score is the product over its words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,30 +20,31 @@ from pyspark.sql import types as T
 from qpulse.llm.hashing import WordMemo, mix, row_sums, text_slices
 
 UNKNOWN = "und"
-LONGEST_PIECE = 8
-SPAN = 24
+#: Longest words that the model learns from; longer runs of letters are hardly words, and are scored like all others.
+LEARNED_LETTERS = 40
+#: Letters of words, padded to the longest, that are scored at once.
+AT_ONCE = 480_000
 SMOOTHING = 0.1
 RARE_LETTER = 1e-7
-_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def letters_of(word: str) -> str:
     """The letters of a word in lower case."""
-    return "".join(_LETTERS.findall(word.lower()))
+    return word.lower() if word.isalpha() else "".join(filter(str.isalpha, word.lower()))
 
 
 def vocabulary_pieces(path: str) -> list[str]:
     """Lower-case letter pieces of a sentencepiece model, with its mark for word starts."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(x for x in pieces if len(x) <= LONGEST_PIECE and (x.lstrip("▁").isalpha() or x == "▁"))
+    return sorted(x for x in pieces if x.lstrip("▁").isalpha() or x == "▁")
 
 
 class PieceLattice:
     """Finds all pieces of the vocabulary at all places of many words at once."""
 
     def __init__(self, pieces: list[str]):
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), max(map(len, pieces))
         keys = np.array([self._key(x) for x in pieces], np.uint64)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
@@ -65,9 +65,9 @@ class PieceLattice:
         width = int(lengths.max())
         text = np.frombuffer("".join(x.ljust(width, "\0") for x in words).encode("utf-32-le", "surrogatepass"), np.uint32)
         letters = np.ascontiguousarray(text.reshape(len(words), width).T).astype(np.uint64)
-        found = np.full((LONGEST_PIECE, width, len(words)), self.size, np.int32)
+        found = np.full((self.longest, width, len(words)), self.size, np.int32)
         keys = np.zeros_like(letters)
-        for n in range(min(LONGEST_PIECE, width)):
+        for n in range(min(self.longest, width)):
             keys = mix(keys[: width - n] + letters[n:])
             inside = np.nonzero(letters[n:])
             wanted = keys[inside]
@@ -76,32 +76,47 @@ class PieceLattice:
         return lengths, found
 
 
-def _spans(word: str) -> list[str]:
-    """A word with its start mark, in parts of bounded length."""
-    marked = "▁" + word
-    return [marked[i : i + SPAN] for i in range(0, len(marked), SPAN)]
-
-
 def forward(lengths: np.ndarray, found: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Chance of the letters before each place, summed over segmentations: (place, word, language)."""
-    width, n = found.shape[1:]
+    longest, width, n = found.shape
     total = np.zeros((width + 1, n, chances.shape[1]))
     total[0] = 1
     for end in range(1, width + 1):
-        for size in range(1, min(LONGEST_PIECE, end) + 1):
+        for size in range(1, min(longest, end) + 1):
             total[end] += total[end - size] * chances[found[size - 1, end - size]]
     return total
 
 
+def log_chances(lengths: np.ndarray, found: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Logarithm of each word's chance per language, summed over all its segmentations.
+
+    The same sums as in ``forward``, of which only the latest are kept; they are
+    scaled up again on the way, so that long words don't vanish.
+    """
+    longest, width, n = found.shape
+    recent, scale = [np.ones((n, chances.shape[1]))], np.zeros((n, chances.shape[1]))
+    out = np.zeros_like(scale)
+    for end in range(1, width + 1):
+        total = sum(recent[-size] * chances[found[size - 1, end - size]] for size in range(1, min(longest, end) + 1))
+        recent = [*recent[-longest + 1 :], total] if longest > 1 else [total]
+        done = lengths == end
+        out[done] = np.log(total[done] + 1e-300) + scale[done]
+        if end % 16 == 0:
+            top = np.max(recent, axis=0)
+            top = np.where(top > 0, top, 1.0)
+            recent, scale = [x / top for x in recent], scale + np.log(top)
+    return out
+
+
 def word_scores(lattice: PieceLattice, chances: np.ndarray, words: list[str]) -> np.ndarray:
     """Log-probability of each word in each language; zero for words without letters."""
-    spans = [(i, s) for i, word in enumerate(words) if word for s in _spans(word)]
     scores = np.zeros((len(words), chances.shape[1]))
-    for at in range(0, len(spans), 20_000):
-        part = spans[at : at + 20_000]
-        lengths, found = lattice([s for _, s in part])
-        total = forward(lengths, found, chances)[lengths, np.arange(len(part))]
-        np.add.at(scores, [i for i, _ in part], np.log(total + 1e-300))
+    order = sorted((i for i, word in enumerate(words) if word), key=lambda i: len(words[i]), reverse=True)
+    at = 0
+    while at < len(order):
+        part = order[at : at + max(1, AT_ONCE // (len(words[order[at]]) + 1))]
+        scores[part] = log_chances(*lattice(["▁" + words[i] for i in part]), chances)
+        at += len(part)
     return scores
 
 
@@ -125,10 +140,10 @@ class LanguageModel:
 
 
 def _sampled(docs: DataFrame, max_rows: int) -> DataFrame:
-    """About ``max_rows`` rows, chosen by a hash of the text so that reruns agree."""
-    total = docs.count()
-    share = min(1.0, max_rows / max(total, 1))
-    return docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    """About ``max_rows`` rows, as many of each language, chosen by a hash of the text so that reruns agree."""
+    sizes = docs.groupBy("lang").count().collect()
+    shares = [F.lit(x) for r in sizes for x in (r.lang, int(min(1.0, max_rows / len(sizes) / r["count"]) * (1 << 20)))]
+    return docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.create_map(*shares)[F.col("lang")]) if sizes else docs
 
 
 def train_languages(
@@ -137,14 +152,15 @@ def train_languages(
     """Estimate piece probabilities per language by expectation maximisation.
 
     Rows with a null language or text teach nothing. About ``max_rows`` of the
-    others are used. Words are counted per language by Spark; each round sums the
+    others are used, shared evenly among the languages, so that rare ones are learned
+    too. Words are counted per language by Spark; each round sums the
     expected piece counts over tasks, so only a row per language and piece comes
     to the driver. Without labelled rows the model knows no language.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
     sample = _sampled(labelled, max_rows)
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")
-    counts = sample.select("lang", word).where("word != ''").groupBy("lang", "word").count().checkpoint()
+    counts = sample.select("lang", word).where(F.length("word").between(1, LEARNED_LETTERS)).groupBy("lang", "word").count().checkpoint()
     languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
     pieces = vocabulary_pieces(vocabulary_path)
     # Start: longer pieces are rarer by a factor per letter.
@@ -164,18 +180,19 @@ def _expected_counts(languages: list[str], pieces: list[str], chances: np.ndarra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, sums = PieceLattice(pieces), np.zeros((len(pieces) + 2, len(languages)))
-        for batch in batches:
+        slices = (batch.slice(at, 5_000) for batch in batches for at in range(0, batch.num_rows, 5_000))
+        for batch in slices:
             for lang, own in batch.to_pandas().groupby("lang"):
                 column = languages.index(lang)
-                spans = [(s, n) for word, n in zip(own["word"], own["count"], strict=True) for s in _spans(word)]
-                lengths, found = lattice([s for s, _ in spans])
+                lengths, found = lattice(["▁" + word for word in own["word"]])
                 chance = chances[:, [column]]
                 ahead = forward(lengths, found, chance)[:, :, 0]
-                weight = np.array([n for _, n in spans]) / (ahead[lengths, np.arange(len(spans))] + 1e-300)
+                words = np.arange(len(own))
+                weight = own["count"].to_numpy() / (ahead[lengths, words] + 1e-300)
                 behind = np.zeros_like(ahead)
-                behind[lengths, np.arange(len(spans))] = weight
+                behind[lengths, words] = weight
                 for place in range(ahead.shape[0] - 2, -1, -1):
-                    for size in range(1, min(LONGEST_PIECE, ahead.shape[0] - 1 - place) + 1):
+                    for size in range(1, min(lattice.longest, ahead.shape[0] - 1 - place) + 1):
                         ids = found[size - 1, place]
                         use = chance[ids, 0] * behind[place + size]
                         behind[place] += use

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from qpulse.llm.language import PieceLattice, forward, identify_languages, train_languages
+from qpulse.llm.language import PieceLattice, forward, identify_languages, train_languages, word_scores
 from qpulse.llm.toxicity import score_toxicity, train_toxicity
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -39,6 +39,39 @@ def test_forward_sums_over_all_segmentations():
     assert np.allclose(total, [0.1 * 0.3 * 0.07 + 0.2 * 0.07 + 0.1 * 0.05, 0.3, 0.1 * 1e-7])
 
 
+def test_scores_of_words_equal_plain_sums_over_all_segmentations():
+    pieces = ["▁", "▁a", "a", "b", "ab", "ba", "aba", "abbaabbaabbaabba", "bb"]
+    rng = np.random.default_rng(2)
+    chances = np.vstack([rng.random((len(pieces), 2)) / 20, [[0, 0], [1e-7, 1e-7]]])
+    number = {x: i for i, x in enumerate(pieces)}
+
+    def plain(word, language):
+        """Every set of cuts in turn."""
+        total = 0.0
+        for cuts in range(1 << (len(word) - 1)):
+            ends = [i + 1 for i in range(len(word) - 1) if cuts >> i & 1] + [len(word)]
+            parts = [word[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+            total += np.prod([chances[number[x], language] if x in number else 1e-7 * (len(x) == 1) for x in parts])
+        return np.log(total)
+
+    words = ["a", "abba", "abbxab", "", "ababbaab", "abbaabbaabbaabba"]
+    scores = word_scores(PieceLattice(pieces), chances, [*words, "ab" * 4000])
+    for word, row in zip(words, scores, strict=False):
+        assert np.allclose(row, [plain("▁" + word, x) for x in (0, 1)] if word else 0)
+    longer = word_scores(PieceLattice(pieces), chances, ["ab" * 4001, "ab" * 4002])
+    assert np.allclose(np.diff(longer, axis=0), longer[0] - scores[-1]) and np.isfinite(longer).all()
+
+
+def test_signs_that_are_no_letters_have_no_language_and_rare_languages_are_learned(spark):
+    rng = random.Random(7)
+    text = lambda lang: " ".join(rng.choice(COMMON[lang]) for _ in range(12))
+    docs = spark.createDataFrame([(text("en"), "en") for _ in range(2000)] + [(text("de"), "de") for _ in range(4)], "text string, lang string")
+    model = train_languages(docs, VOCABULARY, max_rows=100)
+    assert model.languages == ["de", "en"]
+    found = identify_languages(spark.createDataFrame([(1, "½ ² ①"), (2, text("de"))], "doc_id long, text string"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "de"}
+
+
 def test_toxicity_is_learned_without_blaming_groups(spark):
     """Made-up sentences: insults mark most toxic texts, and one group is named mostly in those."""
     rng = random.Random(2)
