@@ -346,6 +346,36 @@ def hopping_window_metrics(usable: DataFrame, size_s: int = 60, step_s: int = 10
     )
 
 
+def window_totals(usable: DataFrame, size_s: int = 60) -> DataFrame:
+    """One row per run and tumbling event-time window. ``usable`` may be a stream with a watermark on ``time``."""
+    return usable.groupBy(RUN, F.window("time", f"{size_s} seconds").alias("_w")).agg(
+        F.count(F.lit(1)).alias("iteration_count"),
+        F.avg("energy").alias("avg_energy"),
+        F.min("energy").alias("best_energy"),
+        F.sum("retry_count").alias("retry_count"),
+        F.sum("circuit_breaker_trips").alias("circuit_breaker_trips"),
+    ).select(
+        RUN, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+        "iteration_count", "avg_energy", "best_energy", "retry_count", "circuit_breaker_trips",
+    )
+
+
+def compare_totals(closed: DataFrame, usable: DataFrame, size_s: int = 60) -> DataFrame:
+    """Every window with its totals over all stored messages, beside what was written at its close.
+
+    ``closed`` are ``window_totals`` that a stream wrote once, ``usable`` the messages
+    stored since. ``is_final`` tells whether the window was written, and ``late_count``
+    how many of its messages came too late for that. It is null for a window not
+    written: one still open, or one whose messages were all late.
+    """
+    written = closed.select(RUN, "window_start", F.col("iteration_count").alias("_written"))
+    return window_totals(usable, size_s).join(written, [RUN, "window_start"], "left").select(
+        RUN, "window_start", "window_end", "iteration_count", "avg_energy", "best_energy", "retry_count", "circuit_breaker_trips",
+        F.col("_written").isNotNull().alias("is_final"),
+        (F.col("iteration_count") - F.col("_written")).alias("late_count"),
+    )
+
+
 def iteration_late_events(usable: DataFrame, delay_s: int = 300, chunk_rows: int = scan.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Event lag per message and whether it fell behind the watermark of all
     earlier-arrived messages (largest event time so far minus ``delay_s``)."""

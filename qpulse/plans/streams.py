@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qpulse.operators import health as batch_health
-from qpulse.operators import ledger, search
+from qpulse.operators import ledger, search, telemetry
 from qpulse.plans.health import VALID_PROBES_SQL, hysteresis_sql
 from qpulse.plans.ledger import APPLY_RESULTS_SQL, CALIBRATION_STATE_SQL
 from qpulse.plans.telemetry import USABLE_ITERATIONS_SQL
 from qpulse.session import work_dir
 from qpulse.sources import topics
+from qpulse.sources.messages import usable_iterations
 from qpulse.sources.probes import valid_probes
 from qpulse.sources.tables import LEDGER_SCHEMA, read_table
 from qpulse.streaming import health as live
@@ -66,8 +67,14 @@ def calibration_state_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iteration_metrics_ingest(spark: SparkSession, root: str) -> DataFrame:
-    paths = jobs.run_iteration_ingest(spark, root, work_dir(spark, "iteration_metrics_ingest"))
-    return spark.read.parquet(paths["metrics"]).drop("date")
+    folder = jobs.run_iteration_ingest(spark, root, work_dir(spark, "iteration_metrics_ingest"))
+    return batches.read_tables(spark, folder)["metrics"].drop("date")
+
+
+def stream_window_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per optimizer run and minute, written once when the minute is over, and how many messages came too late."""
+    closed = jobs.run_window_totals(spark, root, work_dir(spark, "stream_window_totals"))
+    return telemetry.compare_totals(closed, usable_iterations(read_table(spark, root, "iteration_events")))
 
 
 def stream_vqe_window_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -171,6 +178,17 @@ SELECT seq, time, experiment_id, iteration, params, energy, quantum_time_s, clas
 FROM usable
 """
 
+#: Of a topic that one micro-batch reads, so that no message is late.
+STREAM_WINDOW_TOTALS_SQL = f"""
+WITH {USABLE_ITERATIONS_SQL}, tw AS (SELECT *, to_timestamp(floor(epoch_us(time) / 60000000) * 60) AS window_start FROM usable)
+SELECT experiment_id, window_start, window_start + INTERVAL 60 SECOND AS window_end, count(*) AS iteration_count,
+       avg(energy) AS avg_energy, min(energy) AS best_energy, CAST(sum(retry_count) AS BIGINT) AS retry_count,
+       CAST(sum(circuit_breaker_trips) AS BIGINT) AS circuit_breaker_trips,
+       window_start + INTERVAL 660 SECOND <= (SELECT max(time) FROM usable) AS is_final,
+       CASE WHEN window_start + INTERVAL 660 SECOND <= (SELECT max(time) FROM usable) THEN 0 END AS late_count
+FROM tw GROUP BY experiment_id, window_start
+"""
+
 STREAM_VQE_WINDOW_METRICS_SQL = f"""
 WITH {USABLE_ITERATIONS_SQL}, ar AS (SELECT *, to_timestamp(floor(epoch_us(received_at) / 60000000) * 60) AS aw FROM usable)
 SELECT seq, experiment_id, aw AS window_start, 60 AS window_size_s,

@@ -17,14 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qpulse.functions.columns import utc_day
-from qpulse.operators import gate, health, ledger, search
+from qpulse.operators import gate, health, ledger, search, telemetry
 from qpulse.sources.messages import RESULT_SCHEMA, TASK_SCHEMA, malformed_tasks, quarantined_iterations, usable_iterations, well_formed_tasks
 from qpulse.sources.probes import PROBE_SCHEMA, quarantined_probes, valid_probes
 from qpulse.sources.tables import read_ledger, table_path
 from qpulse.session import ensure_checkpoint_dir
 from qpulse.sources import topics
 from qpulse.streaming import health as live
-from qpulse.streaming.batches import complete_batches, previous_snapshot, update_buckets, write_batch_once, write_buckets_once, write_tables_once
+from qpulse.streaming.batches import (
+    complete_batches,
+    previous_snapshot,
+    read_tables,
+    unseen_rows,
+    update_buckets,
+    write_batch_once,
+    write_buckets_once,
+    write_tables_once,
+)
 from qpulse.streaming.windows import vqe_window_stream
 
 
@@ -36,6 +45,9 @@ def stream_glob(root: str, name: str) -> str:
 #: Files that one micro-batch reads at most, so that a backlog is worked off in bounded steps.
 MAX_FILES = 1_000
 
+#: How long after the end of a window its last messages are waited for.
+LATENESS = "10 minutes"
+
 #: What each topic's messages hold, whatever else a stored file may have.
 SCHEMAS = {
     "probe_results": PROBE_SCHEMA,
@@ -158,15 +170,43 @@ def _dedupe_stream(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["seq"])
 
 
-def run_iteration_ingest(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> dict[str, str]:
-    raw = _dedupe_stream(read_stream(spark, root, "iteration_events", max_files))
-    usable = usable_iterations(raw, dedupe=False).drop("received_at").withColumn("date", utc_day("time"))
-    paths = {"metrics": os.path.join(out, "vqe_iteration_metrics"), "quarantine": os.path.join(out, "iteration_quarantine")}
-    q1 = _file_sink(usable, paths["metrics"], os.path.join(out, "_cp", "metrics"), ["date"])
-    q2 = _file_sink(quarantined_iterations(raw, dedupe=False), paths["quarantine"], os.path.join(out, "_cp", "quarantine"))
-    _drain(q1)
-    _drain(q2)
-    return paths
+def run_iteration_ingest(spark: SparkSession, root: str, out: str, max_files: int | None = MAX_FILES) -> str:
+    """Append usable iteration messages to the table ``metrics`` and the others to
+    ``quarantine``, both by day and committed together (see ``read_tables``).
+
+    A message delivered again is found in the stored tables, so the stream keeps no
+    state and neither loses nor repeats a message, however late it comes."""
+    folder = os.path.join(out, "iterations")
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        batch_df.persist()
+        try:
+            tables = {
+                "metrics": usable_iterations(batch_df).withColumn("date", utc_day("time")).drop("received_at"),
+                "quarantine": quarantined_iterations(batch_df).withColumn("date", utc_day("received_at")),
+            }
+            earlier = read_tables(spark, folder, before=batch_id)
+            fresh = {name: unseen_rows(rows, earlier.get(name), "seq", "date") for name, rows in tables.items()}
+            write_tables_once(spark, fresh, folder, batch_id, partition_by=("date",))
+        finally:
+            batch_df.unpersist()
+
+    stream = read_stream(spark, root, "iteration_events", max_files)
+    _drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out, "_cp", "iterations")).trigger(availableNow=True).start())
+    return folder
+
+
+def run_window_totals(spark: SparkSession, root: str, out: str, max_files: int | None = MAX_FILES, lateness: str = LATENESS) -> DataFrame:
+    """Totals per run and event-time window, written once: when no message of the
+    window is expected any more, ``lateness`` after its end. Returns what is written so far.
+
+    Messages that come later still are not in them; ``telemetry.compare_totals`` counts them."""
+    usable = usable_iterations(read_stream(spark, root, "iteration_events", max_files), dedupe=False)
+    once = usable.withWatermark("time", lateness).dropDuplicatesWithinWatermark(["seq"])
+    totals = telemetry.window_totals(once)
+    path = os.path.join(out, "vqe_window_totals")
+    _drain(_file_sink(totals, path, os.path.join(out, "_cp", "totals")))
+    return spark.read.schema(totals.schema).parquet(path)
 
 
 def run_vqe_window_metrics(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> dict[str, str]:
