@@ -1,9 +1,9 @@
 """Personal data in texts: certain patterns, and candidates judged by boosted trees.
 
 Wide patterns for several kinds propose candidates. Trees over the form of a
-candidate tell personal data from other numbers. They learn from candidates that
-a rule or the word before them decides; all others teach nothing, whichever way
-they are judged. A threshold is set on a fold left out.
+candidate and the text before it tell personal data from other numbers. They learn
+from candidates that a rule or the word right before them decides; all others teach
+nothing, whichever way they are judged. A threshold is set on a fold left out.
 """
 
 from __future__ import annotations
@@ -22,11 +22,13 @@ CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}(?![\x20-]?[0-9
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A word before a candidate, which may say what it is.
 LEAD = r"(?:[A-Za-zÀ-ÿ]{2,12}[.:#]{0,2}\x20)?"
+#: Digits in groups without spaces; what ends a sentence is left out.
+DIGITS = r"[0-9]++(?:[().-]{1,2}+[0-9]++)*+"
 #: Candidates by kind. They may overlap; of those judged alike the first kind is kept.
 CANDIDATES = {
     "social": LEAD + r"(?<![0-9A-Za-z.+-])[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}(?![0-9-])",
     "account": LEAD + r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
-    "number": LEAD + r"(?<![0-9A-Za-z.+-])[+(]?[0-9][0-9().-]*+(?:\x20[0-9(][0-9().-]*+){0,5}+",
+    "number": LEAD + r"(?<![0-9A-Za-z.+-])[+(]?" + DIGITS + r"(?:\)?\x20\(?" + DIGITS + "){0,5}+",
 }
 BYTES = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 CONTEXT = r"(?i)^(tel|phone|call|fax|mobile|cell|card|visa|account|acct|iban|ssn|telefon|móvil|numéro|nummer|konto|compte|cuenta)[.:#]{0,2} "
@@ -36,6 +38,16 @@ HARMLESS = (
     r"|^[0-9]+\.[0-9]+\.?$|^[0-9]{1,3}(\.[0-9]{3})+\.?$"
 )
 VERSION = r"(?i)^(version|release|build|v)[.:#]{0,2} "
+#: Characters before a candidate, and the word that may lead it, in which the trees look for context.
+AROUND = 40
+#: What the text before a candidate may tell: it is about people and how to reach them, about
+#: things that carry numbers, or about amounts; or the candidate begins a line.
+SURROUNDINGS = (
+    r"(?i)\b(contact|reach|write|ring|dial|name|born|address|customer|patient|employee|mr|mrs|ms|dr|herr|frau|señora?|madame|monsieur|kontakt|contacto|contacter)\b",
+    r"(?i)\b(order|invoice|ticket|part|model|serial|item|batch|isbn|article|page|section|figure|rechnung|artikel|pedido|factura|commande|facture)\b",
+    r"(?i)([$€£¥%]|\b(total|price|cost|sum|amount|usd|eur|gbp|preis|precio|prix))[^A-Za-z]*$",
+    r"(^|\n)\s*$",
+)
 PRECISION = 0.95
 ROUNDS = 40
 
@@ -78,8 +90,8 @@ def _harmless(value: Column) -> Column:
     return number.rlike(HARMLESS) | value.rlike(VERSION) | card | address
 
 
-def _features(number: Column) -> Column:
-    """Form of a candidate as a bit mask."""
+def _features(number: Column, before: Column) -> Column:
+    """Form of a candidate and, in the highest bits, its surroundings as a bit mask."""
     size = F.length(_digits(number))
     tests = [
         number.rlike(r"^[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}"),
@@ -93,11 +105,13 @@ def _features(number: Column) -> Column:
         size >= 14,
         size > 15,
         number.rlike(r"[0-9]{3}[ .-][0-9]{4}$"),
+        *[before.rlike(pattern) for pattern in SURROUNDINGS],
     ]
     return sum((F.when(test, 1 << bit).otherwise(0) for bit, test in enumerate(tests)), F.lit(0))
 
 
-N_FEATURES = 11
+N_FORMS = 11
+N_FEATURES = N_FORMS + len(SURROUNDINGS)
 
 
 def boost_trees(masks: np.ndarray, good: np.ndarray, bad: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
@@ -144,6 +158,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``phone`` are added whatever their form. Those that a rule calls harmless (dates,
     versions, failed checksums) never are.
 
+    What stands before a candidate (see ``SURROUNDINGS``) can decide between candidates
+    of the same form. The words that label a candidate are not among these features.
+
     The text is scanned once and only spans are kept. Training needs one count
     per feature mask, label and fold, over all candidates of the corpus.
     """
@@ -152,23 +169,26 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
         "id",
         _certain(F.col("text")).alias("certain"),
-        F.concat(*[find_spans(F.col("text"), kind, 4 + i, p, lambda m, _: F.length(_digits(m)) >= 7) for i, (kind, p) in enumerate(CANDIDATES.items())]).alias("numbers"),
+        F.concat(*[find_spans(F.col("text"), kind, 4 + i, p, lambda m, _: F.length(_digits(m)) >= 7, lead=AROUND) for i, (kind, p) in enumerate(CANDIDATES.items())]).alias("numbers"),
     )
     inside = lambda n: F.exists("certain", lambda c: (c["start"] < n["end"]) & (n["start"] < c["end"]))
     # 1: personal data by the base patterns, 2: by the word before, 0: harmless by a rule, -1: not known.
-    label = lambda n: F.when(inside(n), 1).when(_harmless(n["value"]), 0).when(n["value"].rlike(CONTEXT), 2).otherwise(-1)
-    judged = F.transform(
-        "numbers",
-        lambda n: F.struct(
-            (n["end"] - F.length(_bare(n["value"]))).alias("start"),
+    label = lambda n, match: F.when(inside(n), 1).when(_harmless(match), 0).when(match.rlike(CONTEXT), 2).otherwise(-1)
+
+    def judge(n: Column) -> Column:
+        match = F.right(n["value"], n["end"] - n["start"])
+        number = _bare(match)
+        return F.struct(
+            (n["end"] - F.length(number)).alias("start"),
             n["rank"],
             n["end"],
             n["kind"],
-            _features(_bare(n["value"])).alias("mask"),
-            label(n).alias("label"),
-            (F.crc32(n["value"].cast("binary")) % 5 == 0).alias("left_out"),
-        ),
-    )
+            _features(number, F.left(n["value"], F.length(n["value"]) - F.length(number))).alias("mask"),
+            label(n, match).alias("label"),
+            (F.crc32(match.cast("binary")) % 5 == 0).alias("left_out"),
+        )
+
+    judged = F.transform("numbers", judge)
     bare = F.transform("certain", lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"]))
     rows = rows.select("id", bare.alias("base"), judged.alias("numbers")).checkpoint()
 
@@ -176,9 +196,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     size = 1 << N_FEATURES
     count = lambda labels, out: np.bincount(*cells[cells["label"].isin(labels) & (cells["left_out"] == out)][["mask", "count"]].to_numpy().T, size)
     good, bad = count((1, 2), False), count((0,), False)
-    chances = boost_trees(np.arange(size), good, bad)
-    # Forms without any labelled case are not judged.
-    seen = np.flatnonzero(good + bad)
+    known = np.flatnonzero(good + bad)
+    chances = boost_trees(known, good[known], bad[known])
+    # Forms without any labelled case are not judged, whatever their surroundings.
+    form = (1 << N_FORMS) - 1
+    open_masks = np.unique(cells.loc[cells["label"] == -1, "mask"].to_numpy(dtype=np.int64))
+    seen = open_masks[np.isin(open_masks & form, known & form)]
     bound = _threshold(chances, count((1, 2), True), count((0,), True))
     chosen = [int(mask) for mask in seen if chances[mask] >= bound]
     alike = lambda n: (n["label"] == -1) & F.array_contains(F.lit(chosen) if chosen else F.array(F.lit(-1)), n["mask"])

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
 
-def find_spans(text: Column, kind: str, rank: int, pattern: str, valid: Callable[[Column, Column], Column] | None = None, group: int = 0) -> Column:
+def find_spans(text: Column, kind: str, rank: int, pattern: str, valid: Callable[[Column, Column], Column] | None = None, group: int = 0, lead: int = 0) -> Column:
     """All matches of ``pattern``, leftmost first and without overlaps, that are ``valid``.
 
     ``valid`` gets the match and its ``group``. Places count code points, and
     the end is exclusive. The text between matches gives their places: each one
-    starts where the texts and matches before it end.
+    starts where the texts and matches before it end. The ``value`` of a span is the
+    match, after up to ``lead`` characters of the text between it and the match before.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(
@@ -27,7 +28,8 @@ def find_spans(text: Column, kind: str, rank: int, pattern: str, valid: Callable
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["before"])
         end = begin + F.length(part["found"])
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["found"].alias("value"))
+        value = F.concat(F.right(part["before"], F.lit(lead)), part["found"]) if lead else part["found"]
+        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"))
         kept = F.array(span) if valid is None else F.when(valid(part["found"], part["inner"]), F.array(span)).otherwise(F.array().cast(f"array<{SPAN}>"))
         return F.when(part["found"].isNull(), state).otherwise(F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans")))
 
