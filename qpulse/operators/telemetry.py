@@ -245,6 +245,34 @@ def vqe_run_features(points: DataFrame, experiments: DataFrame, molecules: DataF
     )
 
 
+def warm_start_parameters(experiments: DataFrame, points: DataFrame, molecules: DataFrame) -> DataFrame:
+    """Starting parameters for every optimizer run that has not finished.
+
+    They are those of the lowest energy among ``points`` (rows of ``dedupe_iterations``)
+    of the same molecule, ties to the smallest run id and iteration. Only points with two
+    numbers per qubit count, as the optimizer takes no others. A molecule without such a
+    point starts from zeros; without a known molecule the parameters are null.
+    """
+    sizes = molecules.select(F.col("name").alias("molecule"), (2 * F.col("num_qubits")).alias("_size"))
+    runs = experiments.select(F.col("id").alias(RUN), molecule_of("result", "parameters").alias("molecule"))
+    fits = (F.size("params") == F.col("_size")) & ~F.exists("params", lambda p: p.isNull() | F.isnan(p))
+    source = F.struct("params", F.col(RUN).alias("id"), "iteration", "energy")
+    best = points.join(runs, RUN).join(small_dimension(sizes), "molecule").where(fits).groupBy("molecule").agg(
+        F.min_by(source, F.struct("energy", RUN, "iteration")).alias("_best")
+    )
+    own = F.get_json_object("parameters", "$.molecule")
+    waiting = experiments.where("algorithm = 'vqe' AND status NOT IN ('completed', 'failed')")
+    waiting = waiting.select(F.col("id").alias(RUN), F.when(own != "", own).alias("molecule"))
+    return waiting.join(sizes.join(best, "molecule", "left"), "molecule", "left").select(
+        RUN,
+        "molecule",
+        F.coalesce("_best.params", F.when(F.col("_size").isNotNull(), F.array_repeat(F.lit(0.0), F.col("_size")))).alias("initial_params"),
+        F.col("_best.id").alias("source_id"),
+        F.col("_best.iteration").alias("source_iteration"),
+        F.col("_best.energy").alias("source_energy"),
+    )
+
+
 def failed_run_costs(experiments: DataFrame, calls: DataFrame, walls: DataFrame) -> DataFrame:
     """What each failed optimizer run had cost when it broke off.
 

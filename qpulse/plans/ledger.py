@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qpulse.operators import gate, ledger, telemetry
+from qpulse.operators import gate, health, ledger, runs, telemetry
 from qpulse.operators.measurements import check_results
-from qpulse.plans.health import VALID_PROBES_SQL
+from qpulse.plans.health import ALERT_EPISODES_SQL, VALID_PROBES_SQL
 from qpulse.plans.telemetry import USABLE_ITERATIONS_SQL
 from qpulse.sources.messages import usable_iterations, well_formed_tasks
 from qpulse.sources.probes import valid_probes
@@ -115,6 +115,20 @@ def calibration_effect(spark: SparkSession, root: str) -> DataFrame:
     return gate.calibration_effect(check_results(experiments(spark, root)), tasks(spark, root), valid_probes(probes(spark, root)))
 
 
+def run_periods(spark: SparkSession, root: str) -> DataFrame:
+    return runs.run_periods(experiments(spark, root), tasks(spark, root))
+
+
+def alert_affected_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Completed runs whose backend was in alert meanwhile, so that people can distrust or repeat them."""
+    return runs.alert_affected_runs(run_periods(spark, root), health.alert_episodes(valid_probes(probes(spark, root))))
+
+
+def backend_load(spark: SparkSession, root: str) -> DataFrame:
+    """How busy each backend was, hour by hour, for deciding where workers or backends are short."""
+    return runs.backend_load(run_periods(spark, root))
+
+
 def read_evolved_experiments(spark: SparkSession, root: str) -> DataFrame:
     """Both generations of the ledger's files; the first had no ``parameters``."""
     return read_ledger(spark, [table_path(root, "experiments_v1"), table_path(root, "experiments")])
@@ -366,3 +380,21 @@ SELECT m.seq, m.experiment_id, m.backend_name, p.probe_seq, p.error_rate AS prob
        (epoch_us(m.time) - epoch_us(p.probe_time)) / 1e6 AS calibration_age_s
 FROM m LEFT JOIN (SELECT * FROM p WHERE rk = 1) p ON p.mseq = m.seq
 """
+
+RUN_PERIODS_SQL = f"""
+WITH {WELL_FORMED_TASKS_SQL}
+SELECT e.id AS experiment_id, any_value(e.algorithm) AS algorithm, any_value(e.status) AS status, arg_max(t.backend_name, t.seq) AS backend_name,
+       arg_max(t.received_at, t.seq) AS run_started_at, any_value(e.completed_at) AS completed_at
+FROM experiments e JOIN wf t ON t.experiment_id = e.id AND t.received_at <= e.completed_at
+WHERE e.status IN ('completed', 'failed') GROUP BY e.id
+"""
+
+ALERT_AFFECTED_RUNS_SQL = f"""
+WITH r AS ({RUN_PERIODS_SQL}), a AS ({ALERT_EPISODES_SQL}),
+b AS (SELECT r.*, start_seq AS episode_seq, epoch_us(completed_at) - epoch_us(run_started_at) AS length,
+             least(epoch_us(completed_at), coalesce(epoch_us(ended_at), epoch_us(completed_at)))
+               - greatest(epoch_us(run_started_at), epoch_us(started_at)) AS shared
+      FROM r JOIN a USING (backend_name) WHERE status = 'completed')
+SELECT experiment_id, algorithm, backend_name, run_started_at, completed_at, episode_seq, shared / 1e6 AS overlap_s, shared / length AS overlap_share
+FROM b WHERE shared > 0
+"""

@@ -62,6 +62,11 @@ def vqe_run_features(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.vqe_run_features(dedupe_iterations(spark, root), read_table(spark, root, "experiments"), read_table(spark, root, "molecules"))
 
 
+def warm_start_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """Where every optimizer run still to come should start: at the lowest energy measured so far for its molecule."""
+    return telemetry.warm_start_parameters(read_table(spark, root, "experiments"), dedupe_iterations(spark, root), read_table(spark, root, "molecules"))
+
+
 def iteration_costs(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.iteration_costs(read_table(spark, root, "term_calls"), read_table(spark, root, "iteration_walls"))
 
@@ -220,6 +225,19 @@ SELECT experiment_id, iteration, min(seq) AS seq, arg_min(time, seq) AS time, ar
 FROM usable GROUP BY experiment_id, iteration
 """
 
+WARM_START_PARAMETERS_SQL = f"""
+WITH t AS ({DEDUPE_ITERATIONS_SQL}),
+e AS (SELECT *, nullif(parameters ->> '$.molecule', '') AS own, coalesce(nullif(result ->> '$.molecule', ''), own) AS measured FROM experiments),
+p AS (SELECT measured AS molecule, t.*, row_number() OVER (PARTITION BY measured ORDER BY energy, experiment_id, iteration) AS place
+      FROM t JOIN e ON e.id = experiment_id JOIN molecules m ON m.name = measured
+      WHERE len(params) = 2 * num_qubits AND len(list_filter(params, lambda x: x IS NULL OR isnan(x))) = 0)
+SELECT e.id AS experiment_id, own AS molecule,
+       coalesce(params, list_transform(range(2 * num_qubits), lambda x: 0.0::DOUBLE)) AS initial_params,
+       p.experiment_id AS source_id, iteration AS source_iteration, energy AS source_energy
+FROM e LEFT JOIN molecules m ON m.name = own LEFT JOIN p ON p.molecule = own AND place = 1
+WHERE algorithm = 'vqe' AND status NOT IN ('completed', 'failed')
+"""
+
 FAILED_RUN_COSTS_SQL = """
 WITH c AS (SELECT experiment_id, iteration, count(*) AS calls, sum(wait_s) AS wait, sum(retries) AS retries,
                   count(*) FILTER (breaker_tripped) AS trips FROM term_calls GROUP BY ALL),
