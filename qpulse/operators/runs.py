@@ -1,7 +1,9 @@
-"""When finished experiments ran, on which backend, and what that backend was like meanwhile."""
+"""When experiments ran, on which backend, what that backend was like meanwhile, and all that happened to them."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,3 +84,58 @@ def backend_load(periods: DataFrame, size_s: int = 3_600) -> DataFrame:
         seconds(F.when(F.col("_now") > 0, F.col("_next") - F.col("at")).otherwise(0)).alias("busy_s"),
         F.max("_now").alias("peak_runs"),
     ).select("backend_name", F.timestamp_micros(F.col("_hour") * size).alias("hour"), "runs", "started_runs", "run_s", "busy_s", "peak_runs")
+
+
+#: What can happen to an experiment, in the order that events of the same moment are listed.
+EVENTS = ("submitted", "delivered", "telemetry_began", "telemetry_ended", "result", "finished", "indexed")
+
+
+def experiment_timeline(
+    experiments: DataFrame, tasks: DataFrame, usable: DataFrame, messages: DataFrame, index: DataFrame, chunk_s: int = DAY_S
+) -> DataFrame:
+    """Everything known to have happened to each experiment, in time order.
+
+    Ids that only a queue, the telemetry or the index knows are listed too. Messages
+    delivered again are events of their own; rows without an id or a time are none.
+    Events are numbered within a day first and then moved on by what the days before
+    hold, so an experiment with very many messages is not sorted in one task.
+    """
+
+    def events(rows: DataFrame, event: str, run: str, time: str, detail: str | None = None, seq: str | None = None) -> DataFrame:
+        return rows.select(
+            F.col(run).alias(RUN),
+            F.lit(EVENTS.index(event)).alias("_kind"),
+            (F.col(seq) if seq else F.lit(0)).cast("long").alias("_seq"),
+            F.col(time).alias("time"),
+            (F.col(detail) if detail else F.lit(None)).cast("string").alias("detail"),
+        )
+
+    telemetry = usable.groupBy(RUN).agg(F.min("received_at").alias("began"), F.max("received_at").alias("ended"))
+    parts = [
+        events(experiments, "submitted", "id", "submitted_at", "algorithm"),
+        events(tasks, "delivered", RUN, "received_at", "backend_name", "seq"),
+        events(telemetry, "telemetry_began", RUN, "began"),
+        events(telemetry, "telemetry_ended", RUN, "ended"),
+        events(messages, "result", RUN, "received_at", "status", "seq"),
+        events(experiments, "finished", "id", "completed_at", "status"),
+        events(index, "indexed", RUN, "created_at", "embedding_model"),
+    ]
+    d = reduce(DataFrame.unionAll, parts).where(F.col(RUN).isNotNull() & F.col("time").isNotNull())
+    d = d.withColumn("_chunk", time_bucket("time", chunk_s))
+    chunks = Window.partitionBy(RUN).orderBy("_chunk")
+    before = d.groupBy(RUN, "_chunk").agg(F.count(F.lit(1)).alias("_n"), F.max("time").alias("_last")).select(
+        RUN,
+        "_chunk",
+        (F.sum("_n").over(chunks) - F.col("_n")).alias("_earlier"),
+        F.lag("_last").over(chunks).alias("_previous"),
+    )
+    own = Window.partitionBy(RUN, "_chunk").orderBy("time", "_kind", "_seq")
+    d = d.withColumn("_place", F.row_number().over(own)).withColumn("_lag", F.lag("time").over(own)).join(before, [RUN, "_chunk"])
+    return d.select(
+        RUN,
+        (F.col("_earlier") + F.col("_place")).cast("int").alias("position"),
+        F.element_at(F.array(*[F.lit(e) for e in EVENTS]), F.col("_kind") + 1).alias("event"),
+        "time",
+        "detail",
+        seconds_between("time", F.coalesce("_lag", "_previous")).alias("since_previous_s"),
+    )

@@ -129,6 +129,12 @@ def backend_load(spark: SparkSession, root: str) -> DataFrame:
     return runs.backend_load(run_periods(spark, root))
 
 
+def experiment_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """All events of every experiment across ledger, queues, telemetry and index, for tracing slow or lost runs."""
+    usable = usable_iterations(read_table(spark, root, "iteration_events"))
+    return runs.experiment_timeline(experiments(spark, root), tasks(spark, root), usable, messages(spark, root), read_table(spark, root, "run_vectors"))
+
+
 def read_evolved_experiments(spark: SparkSession, root: str) -> DataFrame:
     """Both generations of the ledger's files; the first had no ``parameters``."""
     return read_ledger(spark, [table_path(root, "experiments_v1"), table_path(root, "experiments")])
@@ -398,3 +404,19 @@ b AS (SELECT r.*, start_seq AS episode_seq, epoch_us(completed_at) - epoch_us(ru
 SELECT experiment_id, algorithm, backend_name, run_started_at, completed_at, episode_seq, shared / 1e6 AS overlap_s, shared / length AS overlap_share
 FROM b WHERE shared > 0
 """
+
+EXPERIMENT_TIMELINE_SQL = f"""
+WITH {USABLE_ITERATIONS_SQL}, {WELL_FORMED_TASKS_SQL},
+ev AS (
+  SELECT id AS experiment_id, 1 AS kind, 'submitted' AS event, 0 AS seq, submitted_at AS time, algorithm AS detail FROM experiments
+  UNION ALL SELECT experiment_id, 2, 'delivered', seq, received_at, backend_name FROM wf
+  UNION ALL SELECT experiment_id, 3, 'telemetry_began', 0, min(received_at), NULL FROM usable GROUP BY experiment_id
+  UNION ALL SELECT experiment_id, 4, 'telemetry_ended', 0, max(received_at), NULL FROM usable GROUP BY experiment_id
+  UNION ALL SELECT experiment_id, 5, 'result', seq, received_at, status FROM result_messages
+  UNION ALL SELECT id, 6, 'finished', 0, completed_at, status FROM experiments
+  UNION ALL SELECT experiment_id, 7, 'indexed', 0, created_at, embedding_model FROM run_vectors)
+SELECT experiment_id, CAST(row_number() OVER w AS INTEGER) AS position, event, time, detail,
+       (epoch_us(time) - epoch_us(lag(time) OVER w)) / 1e6 AS since_previous_s
+FROM ev WHERE experiment_id IS NOT NULL AND time IS NOT NULL
+WINDOW w AS (PARTITION BY experiment_id ORDER BY time, kind, seq)
+"""

@@ -70,6 +70,7 @@ def test_runs_meet_alerts_once_however_many_days_they_share(spark):
     [
         (ledger.run_periods, ledger.RUN_PERIODS_SQL, ["experiment_id"]),
         (ledger.alert_affected_runs, ledger.ALERT_AFFECTED_RUNS_SQL, ["experiment_id", "episode_seq"]),
+        (ledger.experiment_timeline, ledger.EXPERIMENT_TIMELINE_SQL, ["experiment_id", "position"]),
         (telemetry.warm_start_parameters, telemetry.WARM_START_PARAMETERS_SQL, ["experiment_id"]),
     ],
 )
