@@ -10,6 +10,8 @@ into time chunks (``chunk_s``) so a dominant backend is spread over many tasks;
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ ALERT_RECOVERY = 3
 DRIFT_Z = 3.0
 DRIFT_BREACH = 2
 DRIFT_RECOVERY = 2
+#: Probes that one task of a scan sorts at a time, about 200 MB of memory.
+TASK_ROWS = 500_000
 
 
 def _check_chunk(chunk_s: int, size_s: int) -> None:
@@ -33,9 +37,14 @@ def _check_chunk(chunk_s: int, size_s: int) -> None:
         raise ValueError(f"chunk_s={chunk_s} must be a multiple of the window size {size_s}")
 
 
-def prepare(valid: DataFrame, chunk_s: int = scan.DEFAULT_CHUNK_S, materialize: bool = False) -> DataFrame:
+def prepare(
+    valid: DataFrame, chunk_s: int = scan.DEFAULT_CHUNK_S, materialize: bool = False, rows: int | None = None
+) -> DataFrame:
     """Valid probes chunked by time and hash-partitioned on (backend, chunk).
 
+    With ``rows``, about how many probes there are, the number of partitions grows
+    with them, so that a task holds about ``TASK_ROWS`` however long the history is.
+
     Operators given a prepared frame reuse its partitioning. A two-level scan
     reads its base twice (for the chunk summaries and for the rows they are
     joined back to); with ``materialize`` the prepared probes are written once
@@ -45,7 +54,11 @@ def prepare(valid: DataFrame, chunk_s: int = scan.DEFAULT_CHUNK_S, materialize:
     """
     if "_chunk" in valid.columns:
         return valid
-    d = scan.time_chunks(valid, "time", chunk_s).repartition(KEY, "_chunk")
+    d = scan.time_chunks(valid, "time", chunk_s)
+    if rows is None:
+        d = d.repartition(KEY, "_chunk")
+    else:
+        d = d.repartition(max(d.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS)), KEY, "_chunk")
     if materialize:
         ensure_checkpoint_dir(d.sparkSession)
         d = d.checkpoint(eager=True)

@@ -23,16 +23,21 @@ def valid(spark: SparkSession, root: str) -> DataFrame:
     return valid_probes(probes(spark, root))
 
 
+def prepared(spark: SparkSession, root: str) -> DataFrame:
+    """Valid probes dealt out for scans; the number of stored probes comes from the files' metadata."""
+    return health.prepare(valid(spark, root), rows=probes(spark, root).count())
+
+
 def parity_error_rate(spark: SparkSession, root: str) -> DataFrame:
     return health.parity_error_rate(probes(spark, root))
 
 
 def rolling_error_rate(spark: SparkSession, root: str) -> DataFrame:
-    return health.rolling_error_rate(valid(spark, root))
+    return health.rolling_error_rate(prepared(spark, root))
 
 
 def rolling_breaches(spark: SparkSession, root: str) -> DataFrame:
-    return health.rolling_breaches(health.rolling_error_rate(valid(spark, root)))
+    return health.rolling_breaches(health.rolling_error_rate(prepared(spark, root)))
 
 
 def window_error_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -42,23 +47,23 @@ def window_error_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_states(spark: SparkSession, root: str) -> DataFrame:
-    return health.alert_states(valid(spark, root))
+    return health.alert_states(prepared(spark, root))
 
 
 def threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return health.threshold_alerts(valid(spark, root))
+    return health.threshold_alerts(prepared(spark, root))
 
 
 def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
-    return health.alert_episodes(valid(spark, root))
+    return health.alert_episodes(prepared(spark, root))
 
 
 def drift_zscores(spark: SparkSession, root: str) -> DataFrame:
-    return health.drift_zscores(valid(spark, root))
+    return health.drift_zscores(prepared(spark, root))
 
 
 def drift_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return health.drift_alerts(valid(spark, root))
+    return health.drift_alerts(prepared(spark, root))
 
 
 def baseline_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -78,12 +83,12 @@ def latest_calibration_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_transitions(spark: SparkSession, root: str) -> DataFrame:
-    v = health.prepare(valid(spark, root))
+    v = prepared(spark, root)
     return health.recent_transitions(health.threshold_alerts(v), health.drift_alerts(v))
 
 
 def daily_backend_health(spark: SparkSession, root: str) -> DataFrame:
-    v = health.prepare(valid(spark, root))
+    v = prepared(spark, root)
     return health.daily_backend_health(
         v,
         health.rolling_breaches(health.rolling_error_rate(v)),
@@ -93,7 +98,7 @@ def daily_backend_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backend_health_states(spark: SparkSession, root: str) -> DataFrame:
-    return health.backend_health_states(valid(spark, root))
+    return health.backend_health_states(prepared(spark, root))
 
 
 def probe_quarantine(spark: SparkSession, root: str) -> DataFrame:

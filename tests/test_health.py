@@ -85,3 +85,12 @@ def test_materialized_base_gives_same_alerts(spark, data_dir):
     plain = {tuple(r) for r in health.threshold_alerts(health.prepare(v)).collect()}
     stored = {tuple(r) for r in health.threshold_alerts(health.prepare(v, materialize=True)).collect()}
     assert plain == stored
+
+
+def test_a_long_history_is_dealt_to_more_tasks(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.01")
+    expected = {tuple(r) for r in health.drift_alerts(jobs.valid(spark, root)).collect()}
+    monkeypatch.setattr(health, "TASK_ROWS", 500)
+    probes = jobs.prepared(spark, root)
+    assert probes.rdd.getNumPartitions() >= jobs.probes(spark, root).count() / 500 > 8
+    assert {tuple(r)[:4] for r in health.drift_alerts(probes).collect()} == {r[:4] for r in expected}
