@@ -12,7 +12,7 @@ centre, and a query looks into the few lists nearest to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -253,60 +253,84 @@ def index_rows(experiments: DataFrame, embedded: DataFrame, canonical: DataFrame
 # --- blocked exact top-k ------------------------------------------------------------
 
 _PAIR_SCHEMA = "query_id string, experiment_id string, similarity double"
+#: Vectors of a block, and how many of them are scored against another block at a time.
+BLOCK_ROWS, SCORED_ROWS = 4096, 512
 
+#: Takes the key of a pair of blocks (group columns and block numbers) and the rows of both.
+BlockFunction = Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
-def _score_blocks(k: int, exclude_self: bool):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            out_q, out_c, out_s = [], [], []
-            for q_ids, q_vecs, c_ids, c_vecs in zip(frame["q_ids"], frame["q_vecs"], frame["c_ids"], frame["c_vecs"]):
-                q_ids = np.asarray(q_ids, dtype=object)
-                c_ids = np.asarray(c_ids, dtype=object)
-                q = np.stack([np.asarray(v, dtype=np.float64) for v in q_vecs])
-                c = np.stack([np.asarray(v, dtype=np.float64) for v in c_vecs])
-                q /= np.maximum(np.linalg.norm(q, axis=1, keepdims=True), 1e-300)
-                c /= np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300)
-                # Equal vectors share one column, so that they tie exactly.
-                distinct, column = np.unique(c, axis=0, return_inverse=True)
-                sims = (q @ distinct.T)[:, column.ravel()]
-                id_rank = np.argsort(np.argsort(c_ids.astype(str), kind="stable"), kind="stable")
-                for r in range(len(q_ids)):
-                    row = sims[r].copy()
-                    allowed = np.ones(len(c_ids), dtype=bool)
-                    if exclude_self:
-                        allowed &= c_ids != q_ids[r]
-                    idx = np.nonzero(allowed)[0]
-                    if idx.size == 0:
-                        continue
-                    order = idx[np.lexsort((id_rank[idx], -row[idx]))][:k]
-                    out_q.extend([q_ids[r]] * len(order))
-                    out_c.extend(c_ids[order].tolist())
+
+def _units(vectors: Sequence) -> np.ndarray:
+    """Vectors as rows of length 1; a zero vector stays zero."""
+    rows = np.stack(list(vectors)).astype(np.float64)
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
+
+
+def _best_of_block(k: int, exclude_self: bool) -> BlockFunction:
+    """The ``k`` best candidates of a block for each query, ties to the smaller id."""
+
+    def run(key: tuple, queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        found = [np.empty((0, 2), dtype=int)]
+        scores = [np.empty(0)]
+        if len(queries) and len(candidates):
+            q, c = _units(queries["vec"]), _units(candidates["vec"])
+            # Equal vectors share one column, so that they tie exactly.
+            distinct, column = np.unique(c, axis=0, return_inverse=True)
+            names, ids = np.unique(np.concatenate([queries["id"], candidates["id"]]).astype(str), return_inverse=True)
+            q_ids, c_ids = ids[: len(q)], ids[len(q) :]
+            for start in range(0, len(q), SCORED_ROWS):
+                part = slice(start, start + SCORED_ROWS)
+                cost = -(q[part] @ distinct.T)[:, column.ravel()]
+                barred = (q_ids[part, None] == c_ids) & exclude_self
+                cost[barred] = np.inf
+                bound = np.partition(cost, min(k, len(c)) - 1, axis=1)[:, min(k, len(c)) - 1]
+                near = ~(cost > bound[:, None]) & ~barred
+                for r, row in enumerate(near):
+                    columns = np.flatnonzero(row)
+                    best = columns[np.lexsort((c_ids[columns], cost[r, columns]))][:k]
+                    found.append(np.column_stack([np.full(len(best), start + r), best]))
                     # Summed in a fixed order: equal vectors of different blocks tie too.
-                    out_s.extend((q[r] * c[order]).sum(axis=1).tolist())
-            yield pd.DataFrame({"query_id": out_q, "experiment_id": out_c, "similarity": np.asarray(out_s, dtype=np.float64)})
+                    scores.append((q[start + r] * c[best]).sum(axis=1))
+        at = np.concatenate(found)
+        pairs = {"query_id": queries["id"].to_numpy()[at[:, 0]], "experiment_id": candidates["id"].to_numpy()[at[:, 1]]}
+        return pd.DataFrame(pairs | {"similarity": np.concatenate(scores)})
 
     return run
 
 
-def block_pairs(vectors: DataFrame, group_cols: Sequence[str], block_rows: int, queries: DataFrame | None = None) -> DataFrame:
-    """All pairs of blocks of a group's queries and vectors, one row each: ``q_ids, q_vecs, c_ids, c_vecs``.
+def block_pairs(
+    vectors: DataFrame, group_cols: Sequence[str], block_rows: int = BLOCK_ROWS, queries: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Rows of queries and of vectors, each once per pair of blocks it belongs to (``_qb``, ``_cb``).
 
     ``vectors`` has ``id`` and ``vec`` plus the group columns; ``queries`` (the same
-    shape) defaults to the vectors themselves. Every pair has a join key of its own
-    (``_qb``, ``_cb``), so the pairs of one large group spread over tasks.
+    shape) defaults to the vectors themselves. Every pair has a key of its own, so
+    the pairs of one large group spread over tasks.
     """
+
+    def blocks(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*group_cols).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("long").alias(name))
+
     queries = vectors if queries is None else queries
-    sizes = vectors.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.withColumn("_blocks", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("long")).drop("_n")
+    sizes = blocks(queries, "_q").join(blocks(vectors, "_c"), list(group_cols))
+
+    def dealt(df: DataFrame, own: str, n: str, other: str, others: str) -> DataFrame:
+        d = df.where("id is not null and vec is not null").join(sizes, list(group_cols))
+        numbers = F.sequence(F.lit(0).cast("long"), F.col(others) - 1)
+        kept = [F.col(c).alias(c) for c in (*group_cols, "id", "vec")]  # columns of their own: both sides come from one table
+        return d.select(*kept, F.pmod(F.xxhash64("id"), F.col(n)).alias(own), F.explode(numbers).alias(other))
+
+    return dealt(queries, "_qb", "_q", "_cb", "_c"), dealt(vectors, "_cb", "_c", "_qb", "_q")
 
-    def blocks(df, prefix, own, other):
-        d = df.join(sizes, list(group_cols)).withColumn(own, F.pmod(F.xxhash64("id"), F.col("_blocks")))
-        packed = d.groupBy(*group_cols, own, "_blocks").agg(
-            F.collect_list("id").alias(f"{prefix}_ids"), F.collect_list("vec").alias(f"{prefix}_vecs")
-        )
-        return packed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))).drop("_blocks")
 
-    return blocks(queries, "q", "_qb", "_cb").join(blocks(vectors, "c", "_cb", "_qb"), [*group_cols, "_qb", "_cb"])
+def compare_blocks(queries: DataFrame, vectors: DataFrame, group_cols: Sequence[str], compare: BlockFunction, schema: str) -> DataFrame:
+    """Apply ``compare`` to each pair of blocks (see ``block_pairs``).
+
+    Vectors travel as single rows and a task holds one pair at a time, so its memory
+    depends neither on the size of a group nor on how many pairs the task is given.
+    """
+    keys = [*group_cols, "_qb", "_cb"]
+    return queries.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInPandas(compare, schema)
 
 
 def blocked_top_k(
@@ -314,7 +338,7 @@ def blocked_top_k(
     group_cols: Sequence[str],
     k: int,
     exclude_self: bool = True,
-    block_rows: int = 1024,
+    block_rows: int = BLOCK_ROWS,
     queries: DataFrame | None = None,
 ) -> DataFrame:
     """Top-``k`` cosine neighbours of every query among the vectors of its group.
@@ -322,28 +346,27 @@ def blocked_top_k(
     Returns ``query_id, experiment_id, similarity`` with at most ``k`` rows per query
     and block, best first; the caller ranks across blocks (see ``block_pairs``).
     """
-    pairs = block_pairs(vectors, group_cols, block_rows, queries).select("q_ids", "q_vecs", "c_ids", "c_vecs")
-    return pairs.mapInPandas(_score_blocks(k, exclude_self), _PAIR_SCHEMA)
+    pairs = block_pairs(vectors, group_cols, block_rows, queries)
+    return compare_blocks(*pairs, group_cols, _best_of_block(k, exclude_self), _PAIR_SCHEMA)
 
 
-def _units(vectors: Sequence) -> np.ndarray:
-    """Vectors as rows of length 1; a zero vector stays zero."""
-    rows = np.stack(list(vectors)).astype(np.float64)
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
+def _link_block(floors: dict[str, float], floor: float) -> BlockFunction:
+    """Joins the members of each group of similar vectors within a pair of blocks to one of them."""
 
+    def run(key: tuple, q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or c.empty:
+            return pd.DataFrame({"src": [], "dst": []}, dtype=object)
+        rows, columns = matrix_groups(_units(q["vec"]) @ _units(c["vec"]).T >= floors.get(key[1], floor))
+        linked = columns >= 0
+        q_ids, c_ids = q["id"].to_numpy(), c["id"].to_numpy()
+        members = np.concatenate([q_ids, c_ids[linked]])
+        roots = q_ids[np.concatenate([rows, columns[linked]])]
+        return pd.DataFrame({"src": members, "dst": roots})[members != roots]
 
-def _link_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pandas function: joins the members of each group of similar vectors within a block pair to one of them."""
-    for frame in frames:
-        for pair in frame.itertuples():
-            rows, columns = matrix_groups(_units(pair.q_vecs) @ _units(pair.c_vecs).T >= pair.floor)
-            linked = columns >= 0
-            members = np.concatenate([pair.q_ids, pair.c_ids[linked]])
-            roots = pair.q_ids[np.concatenate([rows, columns[linked]])]
-            yield pd.DataFrame({"src": members, "dst": roots})[members != roots]
+    return run
 
 
-def review_groups(index: DataFrame, vqe_floor: float = 0.75, floor: float = 0.90, block_rows: int = 1024) -> DataFrame:
+def review_groups(index: DataFrame, vqe_floor: float = 0.75, floor: float = 0.90, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Group near-duplicate runs, directly alike or through others, so that people review one result per group.
 
     Runs are linked within their algorithm and embedding model when their cosine is
@@ -352,9 +375,9 @@ def review_groups(index: DataFrame, vqe_floor: float = 0.75, floor: float = 0.90
     large group of equal runs stays small. Returns ``experiment_id``, ``group_id``
     (smallest id of the group) and ``group_size``.
     """
-    pairs = block_pairs(_vectors(index, True), ["embedding_model", "_alg"], block_rows).where("_qb <= _cb")
-    pairs = pairs.select("q_ids", "q_vecs", "c_ids", "c_vecs", F.when(F.col("_alg") == "vqe", vqe_floor).otherwise(floor).alias("floor"))
-    groups = connected_components(pairs.mapInPandas(_link_blocks, "src string, dst string"))
+    keys = ["embedding_model", "_alg"]
+    once = [side.where("_qb <= _cb") for side in block_pairs(_vectors(index, True), keys, block_rows)]
+    groups = connected_components(compare_blocks(*once, keys, _link_block({"vqe": vqe_floor}, floor), "src string, dst string"))
     named = index.select(F.col("experiment_id").alias("node")).join(groups, "node", "left")
     named = named.select(F.col("node").alias("experiment_id"), F.coalesce("component", "node").alias("group_id"))
     return named.join(named.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select("experiment_id", "group_id", "group_size")
@@ -382,7 +405,7 @@ def _with_candidate(ranked: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def similar_experiments(
-    index: DataFrame, k: int = 10, same_algorithm: bool = True, block_rows: int = 1024, ids: DataFrame | None = None
+    index: DataFrame, k: int = 10, same_algorithm: bool = True, block_rows: int = BLOCK_ROWS, ids: DataFrame | None = None
 ) -> DataFrame:
     """Exact cosine top-k for every indexed run within its model (and algorithm).
 
@@ -478,7 +501,7 @@ def coarse_lists(vectors: DataFrame, group_cols: Sequence[str], k: int, recall:
 
 
 def similar_experiments_approx(
-    index: DataFrame, k: int = 10, same_algorithm: bool = True, recall: float = 0.95, block_rows: int = 1024
+    index: DataFrame, k: int = 10, same_algorithm: bool = True, recall: float = 0.95, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Approximate top-k through a coarse index: every run is compared only with the
     runs in the lists nearest to it (``coarse_lists``), and those are scored exactly.

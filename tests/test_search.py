@@ -5,6 +5,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +135,17 @@ def test_upsert_embeddings_keeps_created_at(spark):
     assert got["a"].updated_at.replace(tzinfo=None) == t1.replace(tzinfo=None)
     assert got["b"].content == "keep" and got["b"].updated_at.replace(tzinfo=None) == t0.replace(tzinfo=None)
     assert got["c"].created_at.replace(tzinfo=None) == t1.replace(tzinfo=None)
+
+
+def _sizes_of_pairs(spark, n_vectors, n_queries, block_rows):
+    """Rows of queries and vectors in each pair of blocks that a task is given."""
+    rows = lambda n: spark.range(n).selectExpr("cast(id as string) as id", "array(1.0f, cast(id as float)) as vec", "'m' as model")
+    pairs = search.block_pairs(rows(n_vectors), ["model"], block_rows, rows(n_queries))
+    sizes = lambda key, q, c: pd.DataFrame({"q": [len(q)], "c": [len(c)]})
+    return [tuple(r) for r in search.compare_blocks(*pairs, ["model"], sizes, "q long, c long").collect()]
+
+
+def test_a_task_holds_one_pair_of_blocks_at_a_time(spark):
+    sizes = _sizes_of_pairs(spark, 1000, 1000, 100)
+    assert len(sizes) == 100 and sum(q * c for q, c in sizes) == 1000 * 1000
+    assert max(max(s) for s in sizes) < 200
