@@ -492,8 +492,10 @@ def coarse_lists(vectors: DataFrame, group_cols: Sequence[str], k: int, recall:
         for frame in frames:
             for group, part in frame.groupby(list(group_cols)):
                 centres, n_probes = fitted[tuple(group)]
-                order = np.argsort(-(_units(part["vec"]) @ centres.T), axis=1, kind="stable")[:, :n_probes]
-                yield part.assign(_lists=list(order))
+                for start in range(0, len(part), SCORED_ROWS):
+                    some = part.iloc[start : start + SCORED_ROWS]
+                    order = np.argsort(-(_units(some["vec"]) @ centres.T), axis=1, kind="stable")[:, :n_probes]
+                    yield some.assign(_lists=list(order))
 
     placed = vectors.mapInPandas(run, T.StructType([*vectors.schema.fields, T.StructField("_lists", T.ArrayType(T.LongType()))]))
     own = placed.withColumn("_list", F.get("_lists", F.lit(0))).drop("_lists")

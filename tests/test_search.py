@@ -149,3 +149,9 @@ def test_a_task_holds_one_pair_of_blocks_at_a_time(spark):
     sizes = _sizes_of_pairs(spark, 1000, 1000, 100)
     assert len(sizes) == 100 and sum(q * c for q, c in sizes) == 1000 * 1000
     assert max(max(s) for s in sizes) < 200
+
+
+def test_many_queries_for_a_short_list_are_cut_into_blocks_too(spark):
+    sizes = _sizes_of_pairs(spark, 50, 1000, 100)
+    assert len(sizes) == 10 and sum(q * c for q, c in sizes) == 50 * 1000
+    assert max(q for q, _ in sizes) < 200
