@@ -254,7 +254,7 @@ def index_rows(experiments: DataFrame, embedded: DataFrame, canonical: DataFrame
 
 _PAIR_SCHEMA = "query_id string, experiment_id string, similarity double"
 #: Vectors of a block, and how many of them are scored against another block at a time.
-BLOCK_ROWS, SCORED_ROWS = 4096, 512
+BLOCK_ROWS, SCORED_ROWS = 4096, 256
 
 #: Takes the key of a pair of blocks (group columns and block numbers) and the rows of both.
 BlockFunction = Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame]

@@ -155,3 +155,15 @@ def test_many_queries_for_a_short_list_are_cut_into_blocks_too(spark):
     sizes = _sizes_of_pairs(spark, 50, 1000, 100)
     assert len(sizes) == 10 and sum(q * c for q, c in sizes) == 50 * 1000
     assert max(q for q, _ in sizes) < 200
+
+
+def test_slices_of_a_block_give_the_same_best_candidates(monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((15, 3))[rng.integers(0, 15, 60)]  # several equal ones, which tie
+    block = pd.DataFrame({"id": [f"r{i:02d}" for i in range(60)], "vec": list(vectors)})
+    monkeypatch.setattr(search, "SCORED_ROWS", 7)
+    found = search._best_of_block(4, True)(("m", 0, 0), block, block).groupby("query_id")["experiment_id"].agg(list)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for i in range(60):
+        scores = np.round(unit @ unit[i], 12)
+        assert found[f"r{i:02d}"] == [f"r{j:02d}" for j in sorted(set(range(60)) - {i}, key=lambda j: (-scores[j], j))[:4]]
