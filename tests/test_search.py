@@ -167,3 +167,9 @@ def test_slices_of_a_block_give_the_same_best_candidates(monkeypatch):
     for i in range(60):
         scores = np.round(unit @ unit[i], 12)
         assert found[f"r{i:02d}"] == [f"r{j:02d}" for j in sorted(set(range(60)) - {i}, key=lambda j: (-scores[j], j))[:4]]
+
+
+def test_few_queries_need_every_vector_only_once(spark):
+    vectors = spark.range(1000).selectExpr("cast(id as string) as id", "array(1.0f) as vec", "'m' as model")
+    _, sent = search.block_pairs(vectors, ["model"], 100, vectors.where("id < '10'"))
+    assert sent.count() == 1000
