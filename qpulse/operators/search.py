@@ -312,7 +312,8 @@ def block_pairs(
         return df.groupBy(*group_cols).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("long").alias(name))
 
     queries = vectors if queries is None else queries
-    sizes = blocks(queries, "_q").join(blocks(vectors, "_c"), list(group_cols))
+    # One short row per group. A shuffle join on so few values would gather most vectors in one task.
+    sizes = F.broadcast(blocks(queries, "_q").join(blocks(vectors, "_c"), list(group_cols)))
 
     def dealt(df: DataFrame, own: str, n: str, other: str, others: str) -> DataFrame:
         d = df.where("id is not null and vec is not null").join(sizes, list(group_cols))

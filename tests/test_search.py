@@ -173,3 +173,16 @@ def test_few_queries_need_every_vector_only_once(spark):
     vectors = spark.range(1000).selectExpr("cast(id as string) as id", "array(1.0f) as vec", "'m' as model")
     _, sent = search.block_pairs(vectors, ["model"], 100, vectors.where("id < '10'"))
     assert sent.count() == 1000
+
+
+def test_vectors_of_one_large_group_stay_spread_over_tasks(spark):
+    vectors = spark.range(0, 1000, 1, 6).selectExpr("cast(id as string) as id", "array(1.0f) as vec", "if(id % 10 = 0, 'qpe', 'vqe') as alg")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # as with tables too large to be broadcast by themselves
+    try:
+        for sent in search.block_pairs(vectors, ["alg"], 5000):
+            held = sent.where("alg = 'vqe'").groupBy(F.spark_partition_id()).count().collect()
+            assert sum(r["count"] for r in held) == 900 and max(r["count"] for r in held) < 200
+    finally:
+        spark.conf.set(limit, before)
